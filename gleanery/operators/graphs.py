@@ -1,8 +1,10 @@
 """Components, chain ends and co-occurrence, for graphs with long paths and very large hubs."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,13 +12,16 @@ from gleanery.operators.joins import lookup
 from gleanery.runtime.parallel import shuffle_width
 from gleanery.runtime.scratch import stage
 
-# Contraction ends when the remaining edges are so few that they take a few MB in one task.
+# Merging ends when the remaining edges are so few that they take a few MB in one task.
 MAX_EDGES_PER_TASK = 250_000
+JUMPS_PER_STEP = 3
 # A set's members are paired in tiles of this side, which bounds what one row expands to.
 MEMBERS_PER_TILE = 128
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns of non-null ids.
 
     Returns ``node``, ``component`` (its smallest node) and ``component_size`` for every node that
@@ -46,23 +51,23 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
+    a, b = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)" for end in "ab")
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    table = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    return lookup(rows, table, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+    table = leaders.selectExpr(f"node AS {column}", "leader AS _next")
+    joined = lookup(rows, table, column, "left")
+    return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def _label_remainder(batches):
+def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Label a small graph: hook larger roots under smaller ones until no edge joins two roots."""
     frames = list(batches)
     if not frames:
@@ -83,57 +88,61 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Returns ``node``, ``target``, ``end`` and ``hops``. A chain ends at an id that has no entry or
     maps to itself. ``end`` and ``hops`` are null for nodes in or before a cycle.
 
-    Every step doubles the distance that unfinished walks have covered. Chain lengths have no gaps,
-    so when a step finishes no walk, the remaining ones never end.
+    An unfinished walk jumps to wherever the walk from its current end has got, so every step
+    multiplies the distance covered. Chain lengths have no gaps: when a step finishes no walk, the
+    remaining ones never end.
     """
-    stays = F.col("node") == F.col("target")
     walks = stage(
-        links.toDF("node", "target").withColumns(
-            {"end": F.col("target"), "hops": (~stays).cast("long"), "done": stays}
+        links.toDF("node", "target").selectExpr(
+            "*", "target AS end", "bigint(node != target) AS hops", "node = target AS done"
         )
     )
     finished, walking = walks.where("done"), walks.where("NOT done")
     while True:
-        onward = finished.unionByName(walking).selectExpr(
-            "node AS end", "end AS next_end", "hops AS next_hops", "done AS next_done"
-        )
-        walks = stage(
-            lookup(walking, onward, "end", "left").selectExpr(
-                "node",
-                "target",
-                "coalesce(next_end, end) AS end",
-                "hops + coalesce(next_hops, 0) AS hops",
-                "coalesce(next_done, true) AS done",
-            )
-        )
+        known = finished.unionByName(walking)
+        for _ in range(JUMPS_PER_STEP):
+            walking = _jump(walking, known)
+        walks = stage(walking)
         finished, walking = finished.unionByName(walks.where("done")), walks.where("NOT done")
-        n_done, n_walking = walks.selectExpr("count_if(done)", "count_if(NOT done)").first()
-        if not n_done or not n_walking:
-            break
-    return finished.drop("done").unionByName(walking.select("node", "target"), allowMissingColumns=True)
+        n_finished, n_walking = walks.selectExpr("count_if(done)", "count_if(NOT done)").first()
+        if not n_finished or not n_walking:
+            endless = walking.select("node", "target")
+            return finished.drop("done").unionByName(endless, allowMissingColumns=True)
+
+
+def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
+    onward = known.selectExpr("node AS end", "end AS _end", "hops AS _hops", "done AS _done")
+    return lookup(walks, onward, "end", "left").selectExpr(
+        "node",
+        "target",
+        "coalesce(_end, end) AS end",
+        "hops + coalesce(_hops, 0) AS hops",
+        "coalesce(_done, true) AS done",
+    )
 
 
 def cooccurrence(sets: DataFrame, column: str, tile: int = MEMBERS_PER_TILE) -> DataFrame:
-    """For members ``a < b`` that share an array of distinct values: ``n``, how many arrays they share.
+    """For members ``a < b`` of arrays of distinct values: ``n``, the number of arrays with both.
 
-    Equal sets are counted first and expanded once. A large set is cut into tiles that are dealt
-    out over all tasks, so its quadratic share of the answer never falls to a single one.
+    Small sets are expanded where they lie. Equal large sets are counted first and expanded once,
+    in tiles that are dealt out over all tasks, so that no task does a quadratic share of the work.
     """
-    distinct_sets = sets.where(F.size(column) > 1).groupBy(F.sort_array(column).alias("members")).count()
+    sets = sets.selectExpr(f"{column} AS members")
+    small = sets.where(F.size("members").between(2, tile))
     tiles = (
-        distinct_sets.withColumn("i", F.explode(_tile_starts(F.lit(1), tile)))
-        .withColumn("j", F.explode(_tile_starts(F.col("i"), tile)))
-        .select(F.slice("members", F.col("i"), tile).alias("lower"), F.slice("members", F.col("j"), tile).alias("upper"), "count")
-        .repartition(shuffle_width(sets.sparkSession), "lower", "upper")
+        sets.where(F.size("members") > tile)
+        .groupBy(F.sort_array("members").alias("members"))
+        .agg(F.count("*").alias("n"))
+        .selectExpr("*", f"explode(sequence(1, size(members), {tile})) AS i")
+        .selectExpr("*", f"explode(sequence(i, size(members), {tile})) AS j")
+        .selectExpr(f"slice(members, i, {tile}) AS low", f"slice(members, j, {tile}) AS high", "n")
+        .repartition(shuffle_width(sets.sparkSession), "low", "high")
     )
     return (
-        tiles.select(F.explode("lower").alias("a"), "upper", "count")
-        .select("a", F.explode("upper").alias("b"), "count")
-        .where(F.col("a") < F.col("b"))
+        tiles.unionByName(small.selectExpr("members AS low", "members AS high", "1L AS n"))
+        .selectExpr("explode(low) AS a", "high", "n")
+        .selectExpr("a", "explode(high) AS b", "n")
+        .where("a < b")
         .groupBy("a", "b")
-        .agg(F.sum("count").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
-
-
-def _tile_starts(first: Column, tile: int) -> Column:
-    return F.sequence(first, F.size("members"), F.lit(tile))

@@ -1,5 +1,7 @@
 """Joining many rows to a table that grows with the data, when a few keys hold most of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
 from gleanery.functions.hashing import hash_below
+from gleanery.operators.sketches import frequent_values
 from gleanery.runtime.parallel import shuffle_width
 from gleanery.runtime.scratch import stage
 
 # A size that was measured, not estimated, may be broadcast up to this bound.
 MAX_MEASURED_BROADCAST_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 32
-# The smallest share of the rows at which Spark's frequent-items count can find a key.
-MIN_HOT_SHARE = 1e-4
+# The size of a hot key's pieces: against an average partition, and at least against all rows.
+PIECES_PER_PARTITION = 16
+MIN_PIECE_SHARE = 5e-5
 
 
 def lookup(
@@ -41,23 +45,33 @@ def lookup(
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that deals the rows of each hot key out over all partitions.
+    """A shuffle join that cuts each hot key into pieces that are small beside a partition.
 
-    A key is hot if it would fill a quarter of an average partition by itself, so there are few
-    such keys, and only their table rows are copied. The salt comes from a row's values and its
-    input partition: equal rows are spread too, and a retried task draws the same salts.
+    Only the table rows of hot keys are copied, once per piece. A row's piece comes from its values
+    and its input partition: equal rows are spread too, and a retried task deals them out the same.
     """
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"The keys {keys} must have the same types on both sides.")
-    n_salts = shuffle_width(rows.sparkSession)
+    n_pieces = _pieces_per_key(rows, keys)
+    salt = hash_below(n_pieces, F.spark_partition_id(), *rows.columns)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    joined = rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _pieces_per_key(rows: DataFrame, keys: list[str]) -> Column:
+    """How many pieces a row's key needs, from a sketch of the key frequencies.
+
+    Taking powers of two makes this a few set lookups, however many keys are hot.
+    """
     fingerprint = f"xxhash64({', '.join(keys)})"
-    hot_share = max(MIN_HOT_SHARE, 0.25 / n_salts)
-    hot = rows.selectExpr(f"{fingerprint} AS key").stat.freqItems(["key"], hot_share).first()[0]
-    is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot))})" if hot else "false")
-    salt = F.when(is_hot, hash_below(n_salts, F.spark_partition_id(), *rows.columns)).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(salts)).hint("merge")
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    piece = max(MIN_PIECE_SHARE, 1 / (PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)))
+    hot = frequent_values(rows.selectExpr(f"{fingerprint} AS key"), "key", piece, piece / 2)
+    tiers = defaultdict(list)
+    for key, n_rows, n_total in hot.collect():
+        tiers[2 ** math.ceil(math.log2(n_rows / n_total / piece))].append(str(key))
+    needs = (F.when(F.expr(f"{fingerprint} IN ({', '.join(tiers[n])})"), n) for n in tiers)
+    return F.coalesce(*needs, F.lit(1))
 
 
 def _estimated_bytes(table: DataFrame) -> int:

@@ -49,7 +49,8 @@ def ranked(rows: DataFrame, order: Order) -> DataFrame:
 
 def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows with their ``place``. Each task passes on only its own first ``n``."""
-    return rows.orderBy(*order).limit(n).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(n).withColumn("place", place)
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -74,7 +75,8 @@ def running_totals(
     The sums restart for each group of the non-null keys ``by``. ``order`` must tell the rows of a
     group apart.
     """
-    so_far = Window.partitionBy(BLOCK, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(BLOCK, *by).orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     blocks = stage(
         in_range_blocks(rows, [*by, *order]).withColumns(
             {name: F.sum(column).over(so_far) for name, column in totals.items()}
@@ -111,12 +113,14 @@ def exact_quantile(rows: DataFrame, column: str, share: float) -> float | None:
     """
     values = stage(rows.select(F.col(column).alias("value")))
     margin = 5 / BRACKET_ACCURACY
-    bracket = [max(0.0, share - margin), min(1.0, share + margin)]
-    n, bounds = values.agg(F.count("value"), F.percentile_approx("value", bracket, BRACKET_ACCURACY)).first()
+    shares = [max(0.0, share - margin), min(1.0, share + margin)]
+    bracket = F.percentile_approx("value", shares, BRACKET_ACCURACY)
+    n, bounds = values.agg(F.count("value"), bracket).first()
     if not n:
         return None
     low, high = bounds
-    counts = values.where(F.col("value") <= high).groupBy(F.greatest("value", F.lit(low)).alias("value")).count()
+    raised = F.greatest("value", F.lit(low)).alias("value")
+    counts = values.where(F.col("value") <= high).groupBy(raised).count()
     needed = math.ceil(Fraction(str(share)) * n)
     reached = running_totals(counts, ["value"], {"reached": "count"})
     return reached.where(F.col("reached") >= needed).agg(F.min("value")).first()[0]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.arrays import finite, long_array
+from gleanery.functions.arrays import array_sql, double_array, finite, long_array
 from gleanery.operators.metrics import class_counts
 
 # 2^13 HyperLogLog buckets: a relative standard error of 1.2%, and nearly none on small sets.
@@ -32,23 +32,27 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     # The sketch errs by at most 3.5 / slots and fills three quarters of its slots.
     tracked = math.ceil(0.75 * 3.5 / error)
     most = math.ceil(1 / (share - error))
-    parts = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group").agg(
+    grouped = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+    parts = grouped.agg(
         F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"),
         F.count("*").alias("n"),
     )
-    merged = parts.agg(
+    # Grouping by a constant gives no row for no input; Spark cannot estimate from no sketch.
+    merged = parts.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n").alias("n_total"),
     )
-    found = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "n_total")
-    return found.toDF(column, "n_estimate", "n_total").where(F.col("n_estimate") / F.col("n_total") >= share)
+    found = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {most})) AS ({column}, n_estimate)", "n_total"
+    )
+    return found.where(F.col("n_estimate") / F.col("n_total") >= share)
 
 
 def feature_percentiles(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Per group, ``feature`` and ``percent``: ``n`` finite values and an ``estimate`` among them."""
-    shares = F.lit([percent / 100 for percent in percents])
+    """Per group, ``feature`` and ``percent``: ``n`` finite values, one of them the ``estimate``."""
+    shares = double_array(percent / 100 for percent in percents)
     summaries = [
         F.struct(
             F.count(name).alias("n"),
@@ -60,9 +64,9 @@ def feature_percentiles(
         rows.select(*by, *(finite(name).alias(name) for name in columns))
         .groupBy(*by)
         .agg(F.array(*summaries).alias("summaries"))
-        .select(*by, F.posexplode("summaries").alias("feature", "summary"))
-        .select(*by, "feature", "summary.n", F.posexplode("summary.estimates").alias("at", "estimate"))
-        .select(*by, "feature", F.lit(list(percents))[F.col("at")].alias("percent"), "n", "estimate")
+        .selectExpr(*by, "posexplode(summaries) AS (feature, summary)")
+        .selectExpr(*by, "feature", "summary.n", "posexplode(summary.estimates) AS (i, estimate)")
+        .selectExpr(*by, "feature", f"{array_sql(percents)}[i] AS percent", "n", "estimate")
     )
 
 
@@ -74,7 +78,7 @@ def equal_size_bins(
     Edges come from a sketch, the counts are exact. A bin reaches from above the previous edge up
     to and including its ``upper_edge``.
     """
-    shares = F.expr(f"array({', '.join(f'{i / n_bins}D' for i in range(1, n_bins + 1))})")
+    shares = double_array(i / n_bins for i in range(1, n_bins + 1))
     edge_columns = [
         F.array_append(F.percentile_approx(name, shares, QUANTILE_ACCURACY), F.max(name))
         for name in columns

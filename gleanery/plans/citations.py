@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators import topics
 from gleanery.runtime.scratch import scratch_path
+from gleanery.sources.citations import land_citations, parse_citations
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import CITATION_FILES
-from gleanery.sources.xml_records import land_citations, parse_citations, read_records
+from gleanery.sources.xml_records import read_records
 
 
 def run_major_topics(

@@ -14,10 +14,11 @@ from gleanery.plans.ingest import run_load_aliases
 from gleanery.plans.listening import read_ratings
 from gleanery.runtime.scratch import scratch_path, stage
 from gleanery.sources import layouts, tables
+from gleanery.sources.citations import land_citations
 from gleanery.sources.lines import read_lines
 from gleanery.sources.parsing import land_lines
 from gleanery.sources.store import LANDED, Commit, Store, StoredTable
-from gleanery.sources.xml_records import land_citations, read_xml_files, split_records
+from gleanery.sources.xml_records import read_xml_files, split_records
 
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from gleanery.functions.arrays import array_sql
 from gleanery.operators.linkage import N_SCORES
 from gleanery.sources.tables import CONNECTION_MEASURES, N_COVER_TYPES, PLOT_FEATURES
 
@@ -76,7 +77,12 @@ def _numbers_fit(array: str) -> dict[str, str]:
 
 def numeric_layout(width: int) -> Layout:
     """Headerless, comma-separated lines of ``width`` numbers, read into the array ``features``."""
-    return Layout(",", (NUMBER,) * width, {"features": _numbers(0, width)}, _numbers_fit("features"))
+    return Layout(
+        separator=",",
+        fields=(NUMBER,) * width,
+        columns={"features": _numbers(0, width)},
+        rules=_numbers_fit("features"),
+    )
 
 
 def labelled_layout(n_features: int, n_classes: int) -> Layout:
@@ -89,7 +95,10 @@ def labelled_layout(n_features: int, n_classes: int) -> Layout:
             "label": f"int(array_position({known}, double(fields[{n_features}]))) - 1",
             "features": _numbers(0, n_features),
         },
-        rules={f"the class is not one of 1 to {n_classes}": "label >= 0", **_numbers_fit("features")},
+        rules={
+            f"the class is not one of 1 to {n_classes}": "label >= 0",
+            **_numbers_fit("features"),
+        },
     )
 
 
@@ -99,7 +108,7 @@ PAIRS = Layout(
     columns={
         "id_1": _id(0),
         "id_2": _id(1),
-        "scores": f"array({', '.join(_score(2 + i) for i in range(N_SCORES))})",
+        "scores": array_sql(_score(2 + i) for i in range(N_SCORES)),
         "is_match": f"boolean(fields[{2 + N_SCORES}])",
     },
     rules={**_ids_fit("id_1", "id_2"), **_numbers_fit("scores")},
@@ -132,6 +141,7 @@ PLAYS = Layout(
     },
 )
 
+_AFTER_FIRST_TAB = "substr(raw_line, len(fields[0]) + 2)"
 # Control characters and spaces at either end of a name; other white space belongs to it.
 _NAME_PADDING = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 
@@ -140,7 +150,7 @@ ARTIST_NAMES = Layout(
     fields=(INTEGER, NAME),
     columns={
         "artist_id": _id(0),
-        "artist_name": f"regexp_replace(substr(raw_line, len(fields[0]) + 2), r'{_NAME_PADDING}', '')",
+        "artist_name": f"regexp_replace({_AFTER_FIRST_TAB}, r'{_NAME_PADDING}', '')",
     },
     rules=_ids_fit("artist_id"),
     extra_fields=True,

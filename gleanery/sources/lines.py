@@ -53,5 +53,5 @@ def number_lines(lines: DataFrame, first: int = 1) -> DataFrame:
     shifts = running_totals(splits, split, {"so_far": "n"}).select(
         *split, (F.col("so_far") + (first - 1) - F.col("last")).alias("shift")
     )
-    shifted = lookup(scanned, shifts, split).withColumn("line_id", F.col("line_id") + F.col("shift"))
+    shifted = lookup(scanned, shifts, split).withColumn("line_id", F.expr("line_id + shift"))
     return shifted.select(*LINE_COLUMNS)

@@ -47,8 +47,8 @@ def parse_lines(lines: DataFrame, layout: Layout, strict: bool = False) -> DataF
 
 def malformed_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every malformed line with its file and the ``reason``."""
-    checked = check_lines(lines, layout)
-    return checked.where(F.col("status") == MALFORMED).select("line_id", "file_name", "raw_line", "reason")
+    malformed = check_lines(lines, layout).where(F.col("status") == MALFORMED)
+    return malformed.select("line_id", "file_name", "raw_line", "reason")
 
 
 def land_lines(lines: DataFrame, layout: Layout, path: str, strict: bool = False) -> DataFrame:

@@ -16,7 +16,11 @@ PLOT_MEASURES = (
     "shade_pm",
     "fire_dist",
 )
-PLOT_FEATURES = (*PLOT_MEASURES, *(f"wild_{i}" for i in range(4)), *(f"soil_{i}" for i in range(40)))
+PLOT_FEATURES = (
+    *PLOT_MEASURES,
+    *(f"wild_{i}" for i in range(4)),
+    *(f"soil_{i}" for i in range(40)),
+)
 N_COVER_TYPES = 7
 CONNECTION_MEASURES = tuple(f"f{i}" for i in range(38))
 
@@ -59,9 +63,15 @@ PLAY_LINES = Table("play_lines", LINE_SCHEMA)
 ARTIST_LINES = Table("artist_lines", LINE_SCHEMA)
 ALIAS_LINES = Table("alias_lines", LINE_SCHEMA)
 CITATION_FILES = Table("citation_files", "file_id bigint, file_name string, xml_text string")
-PLAYS = Table("plays", "user_id bigint, artist_id bigint, play_count int, reported_at timestamp_ntz")
-COMPARED_PAIRS = Table("compared_pairs", "id_1 bigint, id_2 bigint, scores array<double>, is_match boolean")
-COVER_PLOTS = Table("cover_plots", f"plot_id bigint, {_typed(PLOT_FEATURES, 'int')}, cover_type int")
+PLAYS = Table(
+    "plays", "user_id bigint, artist_id bigint, play_count int, reported_at timestamp_ntz"
+)
+COMPARED_PAIRS = Table(
+    "compared_pairs", "id_1 bigint, id_2 bigint, scores array<double>, is_match boolean"
+)
+COVER_PLOTS = Table(
+    "cover_plots", f"plot_id bigint, {_typed(PLOT_FEATURES, 'int')}, cover_type int"
+)
 NET_CONNECTIONS = Table(
     "net_connections",
     "conn_id bigint, seen_at timestamp_ntz, protocol string, service_name string, end_flag string, "

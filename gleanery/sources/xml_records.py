@@ -1,15 +1,20 @@
-"""Cutting XML files into records, and citation records into ids and topics."""
+"""Cutting XML files into records that run from a start tag through the first end tag after it."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gleanery.functions.xml import ID_ELEMENT, citation_fields
-from gleanery.sources.sinks import MALFORMED, SET_ASIDE, VALID, write_by_status
+from gleanery.operators.joins import lookup
+from gleanery.operators.ordering import running_totals
+from gleanery.runtime.scratch import stage
 from gleanery.sources.tables import CITATION_FILES, is_table_path
 
 RECORD_KEY = ("file_id", "file_name", "record_no")
+# A larger file is read in pieces by many tasks, unless it is compressed.
+MAX_WHOLE_FILE_BYTES = 64 * 2**20
+COMPRESSED_NAME = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+BYTE_CHARSET = "ISO-8859-1"
 
 
 @dataclass(frozen=True)
@@ -24,18 +29,29 @@ class Tags:
 CITATION_TAGS = Tags("<MedlineCitation ", "</MedlineCitation>")
 
 
+def read_records(
+    spark: SparkSession,
+    path: str,
+    tags: Tags = CITATION_TAGS,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """The records of XML files of any size, or of a ``.parquet`` table; see ``split_records``."""
+    if is_table_path(path):
+        return split_records(read_xml_files(spark, path), tags)
+    compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+    large = (F.col("_metadata.file_size") > max_whole_file_bytes) & ~compressed
+    records = split_records(whole_files(spark.read.text(path, wholetext=True).where(~large)), tags)
+    pieces = spark.read.text(path, lineSep=tags.end).where(large)
+    return records if pieces.isEmpty() else records.unionByName(_assemble_records(pieces, tags))
+
+
 def read_xml_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id``, ``file_name``, ``file_path`` and ``xml_text`` of files or a ``.parquet`` table."""
+    """``file_id``, ``file_name``, ``file_path`` and ``xml_text`` of files, or of a file table."""
     if is_table_path(path):
         return table_files(CITATION_FILES.read_path(spark, path))
     return whole_files(spark.read.text(path, wholetext=True))
 
 
-def read_records(spark: SparkSession, path: str, tags: Tags = CITATION_TAGS) -> DataFrame:
-    """The records of XML files or of a ``.parquet`` table of them; see ``split_records``."""
-    return split_records(read_xml_files(spark, path), tags)
-
-
 def table_files(scan: DataFrame) -> DataFrame:
     """Files from a scan of a file table, in which a file's name is all there is to its path."""
     return scan.withColumn("file_path", F.col("file_name"))
@@ -43,77 +59,78 @@ def table_files(scan: DataFrame) -> DataFrame:
 
 def whole_files(scan: DataFrame) -> DataFrame:
     """Files from a batch or streaming scan of whole texts."""
-    return scan.select(
-        file_number(F.col("_metadata.file_name")).alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("value").alias("xml_text"),
-    )
+    return scan.select(*_file_columns(), F.col("value").alias("xml_text"))
 
 
-def file_number(name: Column) -> Column:
-    """The digits of a file's name, extensions aside, or 0 without any.
+def _file_columns() -> list[Column]:
+    """A file's id is the digits of its name, extensions aside, or 0 without any.
 
-    Unlike a position in a listing, this stays the same from run to run. Files are ordered by this
+    Unlike a position in a listing, that stays the same from run to run. Files are ordered by this
     number and then by name.
     """
+    name = F.col("_metadata.file_name")
     digits = F.regexp_replace(name, r"\.[A-Za-z]\w*+(?=\.|\z)|[^0-9]", "")
-    return F.coalesce(F.right(digits, F.lit(18)).try_cast("long"), F.lit(0))
+    return [
+        F.zeroifnull(F.right(digits, F.lit(18)).try_cast("long")).alias("file_id"),
+        name.alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
+    ]
 
 
 def split_records(files: DataFrame, tags: Tags = CITATION_TAGS) -> DataFrame:
-    """One row per record: ``record_xml`` runs from a start tag through the first end tag after it.
+    """One row per record, with its exact text as ``record_xml``; no shuffle.
 
     ``record_no`` counts from 1 within the file. A start tag inside an open record is content, and
     one that is never closed gives nothing.
     """
     # Every piece but the last was closed by an end tag, and holds a record if it has a start tag.
-    pieces = files.withColumn("pieces", F.split("xml_text", rf"\Q{tags.end}\E"))
+    pieces = files.withColumn("pieces", _cut_at("xml_text", tags.end))
     closed = F.slice("pieces", 1, F.size("pieces") - 1)
     opened = F.filter(closed, lambda piece: piece.contains(tags.start))
     return pieces.select("file_id", "file_name", F.posexplode(opened).alias("at", "piece")).select(
-        "file_id",
-        "file_name",
-        (F.col("at") + 1).alias("record_no"),
-        _record_in("piece", tags).alias("record_xml"),
+        "file_id", "file_name", (F.col("at") + 1).alias("record_no"), _record_in("piece", tags)
     )
 
 
-def _record_in(piece: str, tags: Tags) -> Column:
-    return F.concat(F.substr(piece, F.instr(piece, tags.start)), F.lit(tags.end))
+def _cut_at(text: str, tag: str) -> Column:
+    """Split a text at a tag. Invalid UTF-8 is cut as bytes, because ``split`` would mask it."""
+    as_bytes = F.decode(F.col(text).cast("binary"), BYTE_CHARSET)
+    byte_pieces = F.split(as_bytes, rf"\Q{tag.encode().decode(BYTE_CHARSET)}\E")
+    restored = F.transform(byte_pieces, lambda part: F.encode(part, BYTE_CHARSET).cast("string"))
+    return F.when(F.is_valid_utf8(text), F.split(text, rf"\Q{tag}\E")).otherwise(restored)
 
 
-def check_citations(records: DataFrame, strict: bool = False, need_id: bool = False) -> DataFrame:
-    """Each citation record with its ``pmid``, major ``topics``, ``status`` and ``reason``.
-
-    With ``strict``, a record that isn't well-formed fails the job. With ``need_id``, records that
-    have no id are set aside.
-    """
-    # Filters cannot sink below a generator, so later ones don't parse each record again.
-    parsed = records.select("*", F.inline(F.array(citation_fields("record_xml"))))
-
-    message = F.format_string("Malformed record %d in %s (%s)", "record_no", "file_name", "reason")
-    broken = F.raise_error(message) if strict else F.lit(MALFORMED)
-    anonymous = F.lit(need_id) & (F.coalesce("pmid", F.lit("")) == "")
-    return parsed.withColumns(
-        {
-            "status": F.when(F.col("reason").isNotNull(), broken).when(anonymous, SET_ASIDE).otherwise(VALID),
-            "reason": F.coalesce("reason", F.when(anonymous, f"the record has no {ID_ELEMENT}")),
-        }
+def _record_in(piece: str, tags: Tags) -> Column:
+    from_start = F.substr(piece, F.instr(piece, tags.start))
+    return F.concat(from_start, F.lit(tags.end)).alias("record_xml")
+
+
+def _assemble_records(scan: DataFrame, tags: Tags) -> DataFrame:
+    """The same records from a scan that has cut the files at their end tags."""
+    pieces = stage(
+        scan.select(
+            *_file_columns(),
+            "_metadata.file_size",
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("row"),
+            (F.octet_length("value") + len(tags.end.encode())).alias("closed_size"),
+            F.col("value").contains(tags.start).alias("opened"),
+            "value",
+        )
     )
-
-
-def parse_citations(records: DataFrame) -> DataFrame:
-    """``pmid`` and major ``topics`` of every well-formed record."""
-    checked = check_citations(records)
-    return checked.where(F.col("status") == VALID).select(*RECORD_KEY, "pmid", "topics")
-
-
-def land_citations(
-    records: DataFrame, path: str, strict: bool = False, need_id: bool = False
-) -> DataFrame:
-    """Write topic lists and quarantine in one pass, and return the topic lists."""
-    checked = check_citations(records, strict, need_id)
-    rejected_text = F.when(F.col("status") != VALID, F.col("record_xml"))
-    landed = write_by_status(checked.withColumn("record_xml", rejected_text), path)
-    return landed.select(*RECORD_KEY, "pmid", "topics")
+    # The scan doesn't tell whether a file's last piece was closed, but the sizes do.
+    unclosed = (
+        pieces.groupBy("file_path", "file_size")
+        .agg(F.expr("max(struct(split_start, row)) AS last"), F.expr("sum(closed_size) AS size"))
+        .where("size > file_size")
+        .select("last.row")
+    )
+    records = lookup(pieces.where("opened"), unclosed, "row", "left_anti")
+
+    split = ["file_path", "split_start"]
+    counts = records.groupBy(*split).agg(F.count("*").alias("n"))
+    earlier = running_totals(counts, ["split_start"], {"so_far": "n"}, by=["file_path"])
+    within = F.row_number().over(Window.partitionBy(*split).orderBy("row"))
+    record_no = (F.col("so_far") - F.col("n") + within).cast("int").alias("record_no")
+    numbered = lookup(records, earlier, split)
+    return numbered.select("file_id", "file_name", record_no, _record_in("value", tags))

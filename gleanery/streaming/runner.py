@@ -1,6 +1,7 @@
 """Reading arriving files, and committing each micro-batch exactly once."""
 
 import re
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -30,6 +31,9 @@ POLL_SECONDS = 1
 
 BatchWriter = Callable[[DataFrame, Commit], object]
 
+# A query copies the session's settings when it starts, so jobs must not start at the same moment.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -110,7 +114,7 @@ class StreamJob:
         """Run all sinks until they have caught up or, on a repeating schedule, until one fails."""
         queries: list[StreamingQuery] = []
         try:
-            with _defaults(self.spark, STATE_SETTINGS):
+            with _starting, _defaults(self.spark, STATE_SETTINGS):
                 for name, writer in self._writers.items():
                     queries.append(self._start(name, writer))
             running = queries
