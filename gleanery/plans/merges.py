@@ -1,13 +1,10 @@
 """Merging deliveries into stored tables. Any merge can be stopped, rerun or repeated safely."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.arrays import finite_values
 from gleanery.operators import ratings
-from gleanery.operators.joins import lookup
 from gleanery.operators.linkage import N_SCORES
 from gleanery.operators.topics import latest_revisions
 from gleanery.plans.ingest import run_load_aliases
@@ -15,6 +12,7 @@ from gleanery.plans.listening import read_ratings
 from gleanery.runtime.scratch import scratch_path, stage
 from gleanery.sources import layouts, tables
 from gleanery.sources.citations import land_citations
+from gleanery.sources.ledger import claim_new_files
 from gleanery.sources.lines import read_lines
 from gleanery.sources.parsing import land_lines
 from gleanery.sources.store import LANDED, Commit, Store, StoredTable
@@ -34,7 +32,6 @@ CITATIONS = StoredTable(
     "topics array<string>",
     keys=("pmid",),
 )
-MERGED_FILES = StoredTable("merged_files", "file string, checksum decimal(38, 0)")
 
 
 def run_store_pairs(spark: SparkSession, archive_path: str, store_path: str) -> DataFrame:
@@ -51,9 +48,13 @@ def run_store_pairs(spark: SparkSession, archive_path: str, store_path: str) ->
 def run_merge_pairs(
     spark: SparkSession, input_path: str, store_path: str, strict: bool = False
 ) -> DataFrame:
-    """Upsert delivered comparisons: a pair's last valid line replaces all its stored rows."""
-    store, lines = Store(spark, store_path), read_lines(spark, input_path)
+    """Upsert delivered comparisons: a pair's last valid line replaces all its stored rows.
+
+    A file that was merged before is passed over, so it cannot undo later deliveries.
+    """
+    store, offered = Store(spark, store_path), read_lines(spark, input_path)
     with store.commit() as commit:
+        lines = claim_new_files(commit, offered, ["file_name"], "raw_line", names_recur=True)
         delivered = land_lines(lines, layouts.PAIRS, commit.folder(LANDED), strict)
         latest = (
             delivered.groupBy(*PAIR_ARCHIVE.keys)
@@ -128,31 +129,6 @@ def upsert_citations(
     return before, commit.write(CITATIONS, latest_revisions(versions))
 
 
-def claim_new_files(
-    commit: Commit, offered: DataFrame, identity: Sequence[str], content: str
-) -> DataFrame:
-    """Keep the rows of the files that the store hasn't merged, and note those files as merged.
-
-    A file is known by its ``identity`` columns, wherever it lies. If a known name comes with other
-    content, neither adding nor dropping it is safe, and the merge fails.
-    """
-    offered = offered.withColumn("file", F.concat_ws(" ", *identity))
-    checksum = F.sum(F.xxhash64(content).cast("decimal(28, 0)")).alias("checksum")
-    copies = offered.groupBy("file", "file_path").agg(checksum)
-    conflict = F.raise_error(F.format_string("The file %s came with different contents", "file"))
-    # Merged files are listed without a path, so a group in which every row has one is new.
-    copy_to_merge = F.when(F.min("checksum") != F.max("checksum"), conflict).when(
-        F.count("file_path") == F.count("*"), F.min("file_path")
-    )
-    files = (
-        copies.unionByName(commit.store.read(MERGED_FILES), allowMissingColumns=True)
-        .groupBy("file")
-        .agg(F.min("checksum").alias("checksum"), copy_to_merge.alias("file_path"))
-    )
-    new_files = commit.write(MERGED_FILES, files.where("file_path IS NOT NULL")).drop("checksum")
-    return lookup(offered, new_files, ["file", "file_path"], "left_semi").drop("file")
-
-
 def merge_pair_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of compared pairs after the delivered block files are upserted into it."""
     store_path = scratch_path(spark, "pair-store")

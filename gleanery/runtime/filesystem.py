@@ -30,10 +30,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def create_transient_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder inside ``parent`` that goes away with the application."""
-    path = f"{parent.rstrip('/')}/gleanery-{uuid4().hex}"
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class TransientFolder:
+    """A new, uniquely named folder inside ``parent`` that ends with the application at the latest.
+
+    These are the only paths that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/gleanery-{uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,7 +46,10 @@ def map_concurrently(
 
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each wrapper holds one copy of the caller's job properties, which threads must not share.
-        running = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(run), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

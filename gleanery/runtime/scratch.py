@@ -2,38 +2,60 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.runtime.filesystem import create_transient_folder
+from gleanery.runtime.filesystem import TransientFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_lock = threading.Lock()
-_own_folders: dict[str, str] = {}
+_lock = threading.RLock()
+_application_folders: dict[str, TransientFolder] = {}
+_scope_folder: ContextVar[TransientFolder | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder and not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    folder = folder or create_transient_folder(spark, tempfile.gettempdir())
-    if context.getCheckpointDir() is None:
-        # Spark's own iterative fits cut their lineage only if the context knows the folder too.
-        context.setCheckpointDir(folder)
-    return folder
+    with _lock:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        folder = folder or TransientFolder(spark, tempfile.gettempdir()).path
+        if context.getCheckpointDir() is None:
+            # Spark's own iterative fits cut their lineage only if the context knows the folder.
+            context.setCheckpointDir(folder)
+        return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts until the application ends."""
+    """An unused path that lasts until the enclosing ``scratch_scope``, or the application, ends."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid4().hex[:12]}"
+
+
+def _application_folder(spark: SparkSession) -> TransientFolder:
     with _lock:
         shared = shared_folder(spark)
-        if shared not in _own_folders:
-            _own_folders[shared] = create_transient_folder(spark, shared)
-        return f"{_own_folders[shared]}/{label}-{uuid4().hex[:12]}"
+        if shared not in _application_folders:
+            _application_folders[shared] = TransientFolder(spark, shared)
+        return _application_folders[shared]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is staged inside the block when it ends. Results must be written out by then."""
+    folder = TransientFolder(spark, shared_folder(spark))
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Record linkage as block files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.operators.linkage import LIKELY, score_pairs, unordered_links
 from gleanery.operators.profiling import feature_stats
@@ -17,6 +18,7 @@ PROFILE = StoredTable(
     "mean double, stdev double, min_value double, max_value double",
     keys=("is_match", "feature"),
 )
+MATCHES = StoredTable("matches", "low_id bigint, high_id bigint, published_at timestamp")
 
 
 def _arriving_pairs(job: StreamJob, input_path: str) -> DataFrame:
@@ -30,7 +32,7 @@ def run_pair_profile_stream(
 ) -> DataFrame:
     """Keep the statistics of the nine scores current, for matches and for non-matches."""
     job = StreamJob(spark, output_path, schedule)
-    job.upsert(feature_stats(_arriving_pairs(job, input_path), "scores", ["is_match"]), PROFILE)
+    job.write_changes(feature_stats(_arriving_pairs(job, input_path), "scores", ["is_match"]), PROFILE)
     job.run()
     return job.store.read(PROFILE)
 
@@ -38,13 +40,20 @@ def run_pair_profile_stream(
 def run_pair_match_stream(
     spark: SparkSession, input_path: str, output_path: str, schedule: Schedule = CATCH_UP
 ) -> DataFrame:
-    """Append each likely match to ``matches`` once, however often and whichever way it comes."""
+    """Append each likely match to a table once, however often and whichever way it comes."""
     job = StreamJob(spark, output_path, schedule)
-    links = unordered_links(score_pairs(_arriving_pairs(job, input_path)), LIKELY)
-    matches = links.drop("score").dropDuplicates()
-    job.append(matches, "matches")
+    # Unlike dropDuplicates, an aggregate folds the copies of a pair before the shuffle. A pair is
+    # new if it was first seen at this micro-batch's time, which Spark keeps when it replays one.
+    new_matches = (
+        unordered_links(score_pairs(_arriving_pairs(job, input_path)), LIKELY)
+        .withColumn("published_at", F.current_timestamp())
+        .groupBy("low_id", "high_id")
+        .agg(F.min("published_at").alias("published_at"))
+        .where(F.col("published_at") == F.current_timestamp())
+    )
+    job.write_changes(new_matches, MATCHES)
     job.run()
-    return spark.read.schema(matches.schema).parquet(f"{output_path}/matches")
+    return job.store.read(MATCHES)
 
 
 def stream_pair_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +63,5 @@ def stream_pair_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pair_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published matches once all delivered block files have streamed through."""
-    return run_pair_match_stream(spark, PAIR_LINES.path(data_dir), scratch_path(spark, "matches"))
+    source, target = PAIR_LINES.path(data_dir), scratch_path(spark, "matches")
+    return run_pair_match_stream(spark, source, target).drop("published_at")

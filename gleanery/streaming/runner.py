@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from gleanery.runtime.filesystem import is_file
+from gleanery.runtime.scratch import scratch_scope
 from gleanery.sources.layouts import Layout
 from gleanery.sources.lines import number_lines, table_lines, text_lines
 from gleanery.sources.parsing import land_lines
@@ -89,8 +90,8 @@ class StreamJob:
         writer = stream.writeStream.format("parquet")
         self._writers[name] = writer.option("path", f"{self.output_path}/{name}")
 
-    def upsert(self, aggregate: DataFrame, table: StoredTable) -> None:
-        """Upsert the changed rows of a streaming aggregate into a stored table."""
+    def write_changes(self, aggregate: DataFrame, table: StoredTable) -> None:
+        """Write the rows of a streaming aggregate that each micro-batch changes to a table."""
         self.commit_batches(aggregate, lambda changed, commit: commit.write(table, changed))
 
     def commit_batches(self, stream: DataFrame, write: BatchWriter) -> None:
@@ -105,7 +106,7 @@ class StreamJob:
                 # Replayed after a stop. Stateful operators still have to see it.
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.store.commit(version) as commit:
+            with scratch_scope(self.spark), self.store.commit(version) as commit:
                 write(batch, commit)
 
         self._writers["store"] = stream.writeStream.outputMode("update").foreachBatch(sink)

@@ -15,6 +15,8 @@ from gleanery.plans import (
     traffic_clusters,
 )
 from gleanery.sources import tables
+from gleanery.sources.store import Store
+from gleanery.streaming.linkage import MATCHES
 from tests import odd_tables
 from tests.support import assert_same_rows, text_lines, tuples, write_files
 
@@ -134,7 +136,8 @@ def test_the_command_line_runs_jobs_and_queries(spark, odd_dir, tmp_path, capsys
     assert "block_1.csv" in capsys.readouterr().out
     paths = [f"--input-path={blocks}", f"--output-path={tmp_path}/stream"]
     cli.main(["run-pair-match-stream", *paths, "--files-per-batch=1"])
-    assert tuples(spark.read.parquet(f"{tmp_path}/stream/matches")) == [(1, 2), (3, 4)]
+    matches = Store(spark, f"{tmp_path}/stream").read(MATCHES)
+    assert tuples(matches.select("low_id", "high_id")) == [(1, 2), (3, 4)]
     cli.main(["pair-feature-separation", f"--data-dir={odd_dir}", f"--save={tmp_path}/gaps"])
     assert spark.read.parquet(f"{tmp_path}/gaps").count() == 9
     assert "run-tree-study" in cli.build_parser().format_help()

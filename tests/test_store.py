@@ -57,6 +57,14 @@ def test_a_pair_merge_can_be_stopped_and_repeated(spark, odd_dir, tmp_path, monk
         assert_same_rows(merged, run_sql(odd_dir, merges_sql.MERGED_PAIRS))
 
 
+def test_an_old_pair_delivery_does_not_undo_a_newer_one(spark, tmp_path):
+    for day, flag in enumerate(["false", "true", "false"]):
+        lines = [(1, "block.csv", f"1,2,1,1,1,1,1,1,1,1,1,{flag}")]
+        delivery = odd_tables.write_parquet(tmp_path / f"{day}.parquet", tables.PAIR_LINES, lines)
+        merged = merges.run_merge_pairs(spark, delivery, f"{tmp_path}/store")
+    assert tuples(merged.drop("scores")) == [(1, 2, True, "inserted")]
+
+
 def test_a_play_file_is_added_once_wherever_it_is_offered(spark, tmp_path):
     aliases = odd_tables.write_parquet(tmp_path / "a.parquet", tables.ALIAS_LINES, [(1, "a", "9\t2")])
 

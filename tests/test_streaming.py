@@ -70,7 +70,8 @@ def interrupted(spark, odd_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("job", STATED)
 def test_the_final_state_is_that_of_reading_everything_at_once(interrupted, odd_dir, job):
-    assert_same_rows(interrupted(job)[0], run_sql(odd_dir, STATED[job]))
+    (rows, _), expected = interrupted(job), run_sql(odd_dir, STATED[job])
+    assert_same_rows(([row[name] for name in expected.column_names] for row in rows), expected)
 
 
 def test_revisions_take_back_their_predecessors_topics(spark, interrupted, odd_dir):
