@@ -1,18 +1,24 @@
 """Randomness that depends on a row's keys alone, so that reruns and retried tasks agree."""
 
+import math
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
 
-def unit_hash(*keys: str, seed: int = DEFAULT_SEED) -> Column:
-    """A number in [0, 1): the first 8 hex digits of the MD5 of ``seed:key:...``, over 2^32.
+def hash_interval(keys: Sequence[str], bounds: Iterable[float], seed: int = DEFAULT_SEED) -> Column:
+    """How many of the ``bounds`` a row's draw from [0, 1) reaches.
 
-    Every SQL engine has MD5, so a split made here can be reproduced elsewhere.
+    The draw is the first 8 hex digits of the MD5 of ``seed:key:...``, over 2^32. Every SQL engine
+    has MD5, so a split made here can be reproduced elsewhere. The bounds are turned into hex
+    rather than the digest into a number, which would take as long as the hashing.
     """
-    text = F.concat_ws(":", F.lit(str(seed)), *(F.col(key).cast("string") for key in keys))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") / float(2**32)
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *(F.col(key).cast("string") for key in keys)))
+    reached = (digest >= f"{math.ceil(bound * 2**32):08x}" for bound in bounds if bound < 1)
+    return sum((flag.cast("int") for flag in reached), F.lit(0))
 
 
 def hash_below(bound: Column | int, *keys: Column | str, seed: int = DEFAULT_SEED) -> Column:

@@ -7,7 +7,7 @@ import pyarrow as pa
 MAX_CELLS = 1_000_000
 # Relative slack that covers the rounding of a score to single precision.
 SCORE_SLACK = 1 + 1e-6
-ITEMS_PER_TILE = 256
+MAX_ITEMS_PER_TILE = 256
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -58,8 +58,9 @@ def top_products(
     best_ids = np.zeros((len(queries), n), np.int64)
     best = np.full((len(queries), n), -np.inf, np.float32)
     by_norm = np.argsort(-norms)
-    for start in range(0, len(items), ITEMS_PER_TILE):
-        tile = by_norm[start : start + ITEMS_PER_TILE]
+    step = min(MAX_ITEMS_PER_TILE, max(1, MAX_CELLS // max(1, len(queries))))
+    for start in range(0, len(items), step):
+        tile = by_norm[start : start + step]
         active = np.flatnonzero(reach * norms[tile[0]] >= best[:, -1])
         if not len(active):
             break

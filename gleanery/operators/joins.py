@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, St
 
 from gleanery.functions.hashing import hash_below
 from gleanery.operators.sketches import frequent_values
+from gleanery.runtime.frames import estimated_bytes
 from gleanery.runtime.parallel import shuffle_width
 from gleanery.runtime.scratch import stage
 
@@ -32,9 +33,9 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if _estimated_bytes(table) > threshold:
+    if estimated_bytes(table) > threshold:
         table = stage(table)
-    if _estimated_bytes(table) <= threshold or (
+    if estimated_bytes(table) <= threshold or (
         threshold > 0 and _measured_bytes(table) <= MAX_MEASURED_BROADCAST_BYTES
     ):
         return rows.join(F.broadcast(table), keys, how)
@@ -74,10 +75,6 @@ def _pieces_per_key(rows: DataFrame, keys: list[str]) -> Column:
     return F.coalesce(*needs, F.lit(1))
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _measured_bytes(table: DataFrame) -> int:
     row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(ROW_OVERHEAD_BYTES))
     return table.agg(F.sum(row_bytes)).first()[0] or 0

@@ -3,18 +3,16 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gleanery.functions.arrays import array_sql, double_array, finite, long_array
-from gleanery.operators.metrics import class_counts
+from gleanery.functions.arrays import array_sql, finite
+from gleanery.runtime.parallel import shuffle_width
 
 # 2^13 HyperLogLog buckets: a relative standard error of 1.2%, and nearly none on small sets.
 DISTINCT_PRECISION = 13
-# Quantile sketches place a value within n / QUANTILE_ACCURACY ranks of the one asked for.
-QUANTILE_ACCURACY = 2500
-# Sketches of single tasks are merged in this many groups first, so no task reads all of them.
-MERGE_GROUPS = 100
+# A KLL sketch of this size misses the rank asked for by under 0.04% of the rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8000
 
 
 def distinct_estimate(column: str) -> Column:
@@ -22,6 +20,12 @@ def distinct_estimate(column: str) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, DISTINCT_PRECISION))
 
 
+def _salted_groups(rows: DataFrame, by: Sequence[str] = ()) -> GroupedData:
+    """Groups for a first merge of the tasks' sketches, so that no task has to read them all."""
+    salt = F.spark_partition_id() % shuffle_width(rows.sparkSession)
+    return rows.withColumn("_salt", salt).groupBy(*by, "_salt")
+
+
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """The values that hold at least ``share`` of the rows, with ``n_estimate`` and ``n_total``.
 
@@ -32,8 +36,7 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     # The sketch errs by at most 3.5 / slots and fills three quarters of its slots.
     tracked = math.ceil(0.75 * 3.5 / error)
     most = math.ceil(1 / (share - error))
-    grouped = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
-    parts = grouped.agg(
+    parts = _salted_groups(rows).agg(
         F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"),
         F.count("*").alias("n"),
     )
@@ -52,47 +55,18 @@ def feature_percentiles(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """Per group, ``feature`` and ``percent``: ``n`` finite values, one of them the ``estimate``."""
-    shares = double_array(percent / 100 for percent in percents)
-    summaries = [
-        F.struct(
-            F.count(name).alias("n"),
-            F.percentile_approx(name, shares, QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for name in columns
-    ]
+    size = QUANTILE_SKETCH_SIZE
+    sketches = array_sql(f"kll_sketch_agg_double({name}, {size})" for name in columns)
+    shares = array_sql(f"{percent}D / 100" for percent in percents)
+    estimates = f"kll_sketch_get_quantile_double(sketch, {shares})"
     return (
-        rows.select(*by, *(finite(name).alias(name) for name in columns))
-        .groupBy(*by)
-        .agg(F.array(*summaries).alias("summaries"))
-        .selectExpr(*by, "posexplode(summaries) AS (feature, summary)")
-        .selectExpr(*by, "feature", "summary.n", "posexplode(summary.estimates) AS (i, estimate)")
+        _salted_groups(rows.select(*by, *(finite(name).alias(name) for name in columns)), by)
+        .agg(F.expr(sketches).alias("sketches"))
+        .selectExpr(*by, "posexplode(sketches) AS (feature, sketch)")
+        .groupBy(*by, "feature")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {size})").alias("sketch"))
+        .withColumn("n", F.expr("kll_sketch_get_n_double(sketch)"))
+        .where("n > 0")
+        .selectExpr(*by, "feature", "n", f"posexplode({estimates}) AS (i, estimate)")
         .selectExpr(*by, "feature", f"{array_sql(percents)}[i] AS percent", "n", "estimate")
     )
-
-
-def equal_size_bins(
-    examples: DataFrame, columns: Sequence[str], n_bins: int, n_classes: int
-) -> DataFrame:
-    """Cut whole-number columns into bins of about equal size, and count each ``label`` in each.
-
-    Edges come from a sketch, the counts are exact. A bin reaches from above the previous edge up
-    to and including its ``upper_edge``.
-    """
-    shares = double_array(i / n_bins for i in range(1, n_bins + 1))
-    edge_columns = [
-        F.array_append(F.percentile_approx(name, shares, QUANTILE_ACCURACY), F.max(name))
-        for name in columns
-    ]
-    found = examples.agg(F.array(*edge_columns).alias("edges")).first().edges
-    edges = F.array(*(long_array(sorted(set(values or ()))) for values in found))[F.col("feature")]
-    histogram = (
-        examples.select("label", F.posexplode(F.array(*columns)).alias("feature", "value"))
-        .groupBy("feature", "value", "label")
-        .count()
-    )
-    return (
-        histogram.withColumn("bin_no", F.size(F.filter(edges, lambda edge: edge < F.col("value"))))
-        .groupBy("feature", "bin_no")
-        .agg(class_counts("label", n_classes, F.col("count")).alias("class_counts"))
-        .select("feature", "bin_no", edges[F.col("bin_no")].alias("upper_edge"), "class_counts")
-    )

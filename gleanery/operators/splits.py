@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.hashing import DEFAULT_SEED, unit_hash
+from gleanery.functions.hashing import DEFAULT_SEED, hash_interval
 
 TRAIN, VALIDATION, TEST, HELD_OUT = "train", "validation", "test", "held_out"
 
@@ -22,9 +22,7 @@ def split_rows(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add ``split``, the name of the row's set. Sets are disjoint, complete and not stratified."""
-    draw = unit_hash(*keys, seed=seed)
-    passed = sum(((draw >= bound).cast("int") for bound in list(bounds.values())[:-1]), F.lit(0))
-    return rows.withColumn("split", F.lit(list(bounds))[passed])
+    return rows.withColumn("split", F.lit(list(bounds))[hash_interval(keys, bounds.values(), seed)])
 
 
 def in_splits(rows: DataFrame, *names: str) -> DataFrame:
@@ -41,4 +39,5 @@ def assign_folds(
     rows: DataFrame, keys: Sequence[str], n_folds: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``fold``, from 0, for cross-validation."""
-    return rows.withColumn("fold", F.floor(unit_hash(*keys, seed=seed) * n_folds).cast("int"))
+    bounds = (fold / n_folds for fold in range(1, n_folds))
+    return rows.withColumn("fold", hash_interval(keys, bounds, seed))

@@ -1,8 +1,11 @@
-"""The exact best threshold of every feature, from running class counts along its values."""
+"""Where to cut each feature, from exact running class counts along its values.
+
+One scan folds the examples into counts per feature and value; all else works on those.
+"""
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.ordering import running_totals
@@ -10,32 +13,52 @@ from gleanery.operators.ordering import running_totals
 GAIN_TOLERANCE = 1e-12
 
 
+def _value_counts(examples: DataFrame, n_classes: int) -> DataFrame:
+    """``n`` rows for each ``feature`` and ``value``, of which ``n_0``, ``n_1``, ... per label."""
+    per_label = (F.expr(f"count_if(label = {label}) AS n_{label}") for label in range(n_classes))
+    cells = examples.select("label", F.posexplode("features").alias("feature", "value"))
+    return cells.groupBy("feature", "value").agg(F.count("*").alias("n"), *per_label)
+
+
+def equal_size_bins(examples: DataFrame, n_bins: int, n_classes: int) -> DataFrame:
+    """Cut each feature into at most ``n_bins`` bins, as equal in size as its ties allow.
+
+    A bin reaches from above the previous edge up to and including its ``upper_edge``.
+    """
+    counts = _value_counts(examples, n_classes)
+    counts = running_totals(counts, ["value"], {"so_far": "n"}, by=["feature"])
+    n_rows = counts.agg(F.max("so_far")).first()[0] or 1
+    rising = Window.partitionBy("feature").orderBy("upper_edge")
+    return (
+        counts.groupBy("feature", F.expr(f"(so_far - n) * {n_bins} div {n_rows}"))
+        .agg(
+            F.max("value").alias("upper_edge"),
+            F.array(*(F.sum(f"n_{label}") for label in range(n_classes))).alias("class_counts"),
+        )
+        .withColumn("bin_no", F.row_number().over(rising) - 1)
+        .select("feature", "bin_no", "upper_edge", "class_counts")
+    )
+
+
 def best_splits(examples: DataFrame, n_classes: int) -> DataFrame:
     """Each feature's best ``threshold`` under gini and under entropy, with its ``gain``.
 
     Rows at or below the threshold go left. Of nearly equal gains the smallest threshold wins.
     """
-    labels = range(n_classes)
-    histogram = (
-        examples.select("label", F.posexplode("features").alias("feature", "threshold"))
-        .groupBy("feature", "threshold")
-        .agg(*(F.count_if(F.col("label") == label).alias(f"n_{label}") for label in labels))
-    )
-    left = [f"left_{label}" for label in labels]
-    cumulated = running_totals(
-        histogram, ["threshold"], {left[label]: f"n_{label}" for label in labels}, ["feature"]
-    )
-    totals = [f"{n or 0}L" for n in cumulated.agg(*map(F.max, left)).first()]
+    sums = {f"left_{label}": f"n_{label}" for label in range(n_classes)}
+    counts = running_totals(_value_counts(examples, n_classes), ["value"], sums, by=["feature"])
+    left = list(sums)
+    totals = [f"{n or 0}L" for n in counts.agg(*map(F.max, left)).first()]
     right = [f"({total} - {count})" for total, count in zip(totals, left)]
 
     def gain(impurity: Callable[[Sequence[str]], str]) -> str:
         removed = f"{impurity(totals)} - ({impurity(left)} + {impurity(right)})"
         return f"try_divide({removed}, {_sum(totals)})"
 
-    candidates = cumulated.where(f"{_sum(right)} > 0").selectExpr(
+    candidates = counts.where(f"{_sum(right)} > 0").selectExpr(
         "feature",
         f"stack(2, 'gini', {gain(_gini)}, 'entropy', {gain(_entropy)}) AS (impurity, gain)",
-        "threshold",
+        "value AS threshold",
         f"{_sum(left)} AS n_left",
         f"{_sum(right)} AS n_right",
     )

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from gleanery.functions.arrays import arg_max, array_sql
 from gleanery.operators.features import FeatureSpace, collapse_one_hot
 from gleanery.operators.metrics import class_counts, class_precision_recall, class_priors
-from gleanery.operators.sketches import equal_size_bins
 from gleanery.operators.splits import TRAIN, VALIDATION, split_rows
-from gleanery.operators.thresholds import best_splits
+from gleanery.operators.thresholds import best_splits, equal_size_bins
 from gleanery.runtime.scratch import scratch_path, stage
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import COVER_PLOTS, N_COVER_TYPES, PLOT_FEATURES, PLOT_MEASURES
@@ -125,8 +124,7 @@ def cover_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cover_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to a hundred equally filled bins of each measure, with the cover types in each."""
-    measures = labelled_plots(COVER_PLOTS.read(spark, data_dir)).selectExpr(
-        "label", *(f"int(features[{i}]) AS {name}" for i, name in enumerate(PLOT_MEASURES))
-    )
-    bins = equal_size_bins(measures, PLOT_MEASURES, N_MEASURE_BINS, N_COVER_TYPES)
+    examples = labelled_plots(COVER_PLOTS.read(spark, data_dir))
+    measures = F.expr(array_sql(f"features[{i}]" for i in range(len(PLOT_MEASURES))))
+    bins = equal_size_bins(examples.withColumn("features", measures), N_MEASURE_BINS, N_COVER_TYPES)
     return bins.withColumn("upper_edge", F.col("upper_edge").cast("int"))

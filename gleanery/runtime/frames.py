@@ -1,4 +1,4 @@
-"""Turning model-sized Python values, such as centers or grid scores, into DataFrames."""
+"""Small DataFrames from model-sized Python values, and what Spark knows of a frame's size."""
 
 from collections.abc import Iterable, Sequence
 
@@ -15,3 +15,8 @@ def small_frame(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, which for a plain scan is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

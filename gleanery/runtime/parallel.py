@@ -11,7 +11,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.runtime.frames import estimated_bytes
+
 MAX_CONCURRENT_JOBS = 12
+MIN_BYTES_PER_TASK = 128 * 2**10
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,6 +37,18 @@ def task_count(n_rows: int, cores: int, min_rows: int, max_rows: int) -> int:
     return max(1, math.ceil(n_rows / max_rows), min(cores, n_rows // min_rows))
 
 
+def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan out by a unique ``key`` if it would leave over half of the cores idle.
+
+    Spark gives a task at least 4 MB of a file, which of compressed text is a lot to parse. An
+    input that is large enough to occupy the cores is not shuffled.
+    """
+    n_tasks = min(available_cores(scan.sparkSession), estimated_bytes(scan) // MIN_BYTES_PER_TASK)
+    if n_tasks > 2 and n_tasks > 2 * scan.rdd.getNumPartitions():
+        return scan.repartition(n_tasks, key)
+    return scan
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

@@ -18,7 +18,7 @@ _application_folders: dict[str, TransientFolder] = {}
 _scope_folder: ContextVar[TransientFolder | None] = ContextVar("scratch scope", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
+def ensure_shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
     context = spark.sparkContext
     with _lock:
@@ -40,7 +40,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def _application_folder(spark: SparkSession) -> TransientFolder:
     with _lock:
-        shared = shared_folder(spark)
+        shared = ensure_shared_folder(spark)
         if shared not in _application_folders:
             _application_folders[shared] = TransientFolder(spark, shared)
         return _application_folders[shared]
@@ -49,7 +49,7 @@ def _application_folder(spark: SparkSession) -> TransientFolder:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is staged inside the block when it ends. Results must be written out by then."""
-    folder = TransientFolder(spark, shared_folder(spark))
+    folder = TransientFolder(spark, ensure_shared_folder(spark))
     outer = _scope_folder.set(folder)
     try:
         yield

@@ -13,6 +13,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .appName("gleanery")
         .config("spark.driver.memory", memory)
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", False)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
 from gleanery.operators.ordering import running_totals
+from gleanery.runtime.parallel import spread_if_small
 from gleanery.runtime.scratch import stage
 from gleanery.sources.tables import LINE_SCHEMA, is_table_path
 
@@ -19,7 +20,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     off, which leaves ``line_id`` null.
     """
     if is_table_path(path):
-        return table_lines(spark.read.schema(LINE_SCHEMA).parquet(path))
+        return table_lines(spread_if_small(spark.read.schema(LINE_SCHEMA).parquet(path), "line_id"))
     lines = text_lines(spark.read.text(path))
     return number_lines(lines) if numbered else lines.select(*LINE_COLUMNS)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
 from gleanery.operators.ordering import running_totals
+from gleanery.runtime.parallel import spread_if_small
 from gleanery.runtime.scratch import stage
 from gleanery.sources.tables import CITATION_FILES, is_table_path
 
@@ -48,7 +49,7 @@ def read_records(
 def read_xml_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_id``, ``file_name``, ``file_path`` and ``xml_text`` of files, or of a file table."""
     if is_table_path(path):
-        return table_files(CITATION_FILES.read_path(spark, path))
+        return table_files(spread_if_small(CITATION_FILES.read_path(spark, path), "file_id"))
     return whole_files(spark.read.text(path, wholetext=True))
 
 

@@ -32,7 +32,8 @@ def run_pair_profile_stream(
 ) -> DataFrame:
     """Keep the statistics of the nine scores current, for matches and for non-matches."""
     job = StreamJob(spark, output_path, schedule)
-    job.write_changes(feature_stats(_arriving_pairs(job, input_path), "scores", ["is_match"]), PROFILE)
+    pairs = _arriving_pairs(job, input_path)
+    job.write_changes(feature_stats(pairs, "scores", ["is_match"]), PROFILE)
     job.run()
     return job.store.read(PROFILE)
 

@@ -154,7 +154,7 @@ def connection_lines() -> list[str]:
 
 def net_connections() -> list[tuple]:
     rng = random.Random(5)
-    labels = ["kind0.", "Kind1.", "kind2. ", None, "", "\U0001f600.", "\uff5e a very long label." * 2]
+    labels = ["kind0.", "Kind1.", "kind2. ", None, "", "\U0001f600.", "\uff5e long label." * 3]
     rows = [(*_measures(rng, i % 7), labels[i % 7]) for i in range(210)]
     rows += [rows[0]] * 110
     rows += [_changed(rows[1], {4: bad}) for bad in (None, math.nan, math.inf, -math.inf, 4e9)]
@@ -235,14 +235,14 @@ def compared_pairs() -> list[tuple]:
     chain = rng.sample(range(1000, 2000), 60)
     rows += [(a, b, ones, True) for a, b in zip(chain, chain[1:])]
     rows += [(LARGEST_ID, spoke, ones, False) for spoke in range(3000, 3100)]
-    rows += [(1, 2, None, True), (3, 3, ones, True), (4, 5, ones[:6], False), (6, 9, ones * 2, None)]
-    return rows + [(HOT, 8, [], False)] * 200
+    rows += [(1, 2, None, True), (4, 5, ones[:6], False), (6, 9, ones * 2, None)]
+    return [*rows, (3, 3, ones, True), *[(HOT, 8, [], False)] * 200]
 
 
 def citation(pmid: str | None, *topics: str) -> str:
     """A record with the given id and major topics."""
     identifier = "" if pmid is None else f"<PMID>{pmid}</PMID>"
-    names = "".join(f'<DescriptorName MajorTopicYN="Y">{name}</DescriptorName>\r\n' for name in topics)
+    names = "".join(map('<DescriptorName MajorTopicYN="Y">{}</DescriptorName>\r\n'.format, topics))
     return f'<MedlineCitation Owner="x">{identifier}\n<List>{names}</List></MedlineCitation>\n'
 
 
@@ -257,14 +257,15 @@ def citation_files() -> list[tuple]:
         '<DescriptorName MajorTopicYN="Y ">c</DescriptorName><DescriptorName MajorTopicYN="Y"/>'
         '<QualifierName MajorTopicYN="Y">d</QualifierName></MedlineCitation>'
     )
+    crowded = citation("64", *(f"Many {i}" for i in range(150)))
     texts = [
         "<MedlineCitationSet>" + citation("1", "Old", "Hot") + marked_up + "</MedlineCitationSet>",
         None,
         "".join(citation(str(i % 25), "Hot", *rng.sample("ABCDEFGH", i % 4)) for i in range(2, 60)),
         "",
-        citation("60", "Bare & broken") + citation(None, "Island", "\U0001f600", "\uff5e", "Island"),
+        citation("60", "Bare & broken") + citation(None, "Isle", "\U0001f600", "\uff5e", "Isle"),
         "<MedlineCitation><PMID>61</PMID></MedlineCitation>" + citation("", "Alone", ""),
         citation("62", "Cut")[:50] + citation("63", "Swallowed") + citation("1", "Revised"),
-        citation("64", *(f"Many {i}" for i in range(150))) * 2 + citation("2") + citation("65")[:-5],
+        crowded * 2 + citation("2") + citation("65")[:-5],
     ]
     return [(number, f"citations_{number}.xml", text) for number, text in enumerate(texts, 1)]

@@ -74,7 +74,7 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
 
 def text_lines(folder: Path) -> list[str]:
     """The lines of a text output, in file order."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 def side_by_side(job: Callable, items: Iterable) -> dict[object, Future]:

@@ -13,7 +13,11 @@ from tests.support import components_of, tuples
 
 @pytest.mark.parametrize(
     ("session", "convert", "kind", "max_edges"),
-    [("large_spark", int, "bigint", 100), ("spark", str, "string", 0), ("spark", int, "bigint", 999)],
+    [
+        ("large_spark", int, "bigint", 100),
+        ("spark", str, "string", 0),
+        ("spark", int, "bigint", 999),
+    ],
 )
 def test_components_at_any_depth_of_merging(request, session, convert, kind, max_edges):
     rng = random.Random(3)

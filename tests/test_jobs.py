@@ -104,9 +104,9 @@ def test_a_saved_scaler_scales_later_data_alike(spark, odd_dir, tmp_path):
 
 
 def test_a_saved_tree_predicts_without_fitting(spark, odd_dir, tmp_path):
-    archive = tables.COVER_PLOTS.path(odd_dir)
-    leaves = cover_models.run_publish_tree(spark, archive, f"{tmp_path}/tree").where("feature IS NULL")
-    predicted = cover_models.run_apply_tree(spark, f"{tmp_path}/tree/model", archive, f"{tmp_path}/out")
+    archive, published = tables.COVER_PLOTS.path(odd_dir), f"{tmp_path}/tree"
+    leaves = cover_models.run_publish_tree(spark, archive, published).where("feature IS NULL")
+    predicted = cover_models.run_apply_tree(spark, f"{published}/model", archive, f"{tmp_path}/out")
     n_right = sum(max(leaf.class_counts) for leaf in leaves.collect())
     assert predicted.where("label = prediction").count() == n_right
 
@@ -132,7 +132,7 @@ def test_the_written_plot_sets_offer_a_refit_set(spark, odd_dir, tmp_path):
 
 def test_the_command_line_runs_jobs_and_queries(spark, odd_dir, tmp_path, capsys):
     blocks = write_files(tmp_path / "in", {"block_1.csv": BLOCK})
-    cli.main(["run-audit", "--input-paths", "pair_lines", blocks, f"--output-path={tmp_path}/audit"])
+    cli.main(["run-audit", "--input-paths", "pair_lines", blocks, f"--output-path={tmp_path}/out"])
     assert "block_1.csv" in capsys.readouterr().out
     paths = [f"--input-path={blocks}", f"--output-path={tmp_path}/stream"]
     cli.main(["run-pair-match-stream", *paths, "--files-per-batch=1"])

@@ -33,8 +33,8 @@ def results(spark, data_dir):
 
 def is_near_rank(values, estimate, share, error):
     below, reached = bisect_left(values, estimate), bisect_right(values, estimate)
-    n = len(values)
-    return below < reached and below <= (share + error) * n + 1 and reached >= (share - error) * n - 1
+    lowest, highest = (share - error) * len(values) - 1, (share + error) * len(values) + 1
+    return below < reached and below <= highest and reached >= lowest
 
 
 def test_listeners(results, data_dir):

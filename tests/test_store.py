@@ -66,7 +66,8 @@ def test_an_old_pair_delivery_does_not_undo_a_newer_one(spark, tmp_path):
 
 
 def test_a_play_file_is_added_once_wherever_it_is_offered(spark, tmp_path):
-    aliases = odd_tables.write_parquet(tmp_path / "a.parquet", tables.ALIAS_LINES, [(1, "a", "9\t2")])
+    alias_lines = [(1, "aliases.txt", "9\t2")]
+    aliases = odd_tables.write_parquet(tmp_path / "alias.parquet", tables.ALIAS_LINES, alias_lines)
 
     def merge(path):
         return merges.run_merge_plays(spark, path, aliases, f"{tmp_path}/store")
@@ -76,7 +77,8 @@ def test_a_play_file_is_added_once_wherever_it_is_offered(spark, tmp_path):
     write_files(tmp_path / "day2", first | second)
     write_files(tmp_path / "day3", second)
     assert tuples(merge(f"{tmp_path}/day[23]")) == [(1, 2, 17, "inserted"), (5, 6, 1, "inserted")]
-    assert tuples(Store(spark, f"{tmp_path}/store").quarantine().select("raw_line")) == [("broken",)]
+    quarantine = Store(spark, f"{tmp_path}/store").quarantine()
+    assert tuples(quarantine.select("raw_line")) == [("broken",)]
     with pytest.raises(Exception, match="2.txt came with different contents"):
         merge(write_files(tmp_path / "day4", {"2.txt": "7 7 7\n"}))
 

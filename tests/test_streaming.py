@@ -19,7 +19,11 @@ ONE_FILE_AT_A_TIME = Schedule(files_per_batch=1)
 
 # Each job, with the table that arrives and the tables that it knows beforehand.
 INPUTS = {
-    listening.run_recommendation_refresh_stream: (tables.PLAY_LINES, tables.PLAYS, tables.ALIAS_LINES),
+    listening.run_recommendation_refresh_stream: (
+        tables.PLAY_LINES,
+        tables.PLAYS,
+        tables.ALIAS_LINES,
+    ),
     traffic.run_online_cluster_stream: (tables.NET_CONNECTIONS,),
     citations.run_topic_count_stream: (tables.CITATION_FILES,),
     listening.run_daily_listening_stream: (tables.PLAYS,),

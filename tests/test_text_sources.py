@@ -17,7 +17,8 @@ SCORES = "1,1,1,1,1,1,1,1,1"
 
 
 def lines_of(spark, texts):
-    return small_frame(spark, [(i, "made_up.txt", text) for i, text in enumerate(texts)], LINE_SCHEMA)
+    rows = [(line_id, "made_up.txt", text) for line_id, text in enumerate(texts)]
+    return small_frame(spark, rows, LINE_SCHEMA)
 
 
 def test_each_malformed_line_gets_its_first_fault(spark):
