@@ -1,7 +1,7 @@
 """Expressions on arrays of numbers.
 
-They are written out position by position, because Spark generates no code for higher-order
-functions such as ``transform`` and ``aggregate``.
+Short ones are written out position by position, because Spark generates no code for higher-order
+functions. Long ones must not be: the JVM never compiles a generated method of more than 8 KB.
 """
 
 from collections.abc import Iterable
@@ -48,8 +48,7 @@ def sum_at(array: str, positions: Iterable[int | str], only_positive: bool = Fal
 
 def first_one(array: str, block: range) -> Column:
     """Where the first 1 stands within a one-hot ``block`` of positions; -1 if it has none."""
-    cases = " ".join(f"WHEN {array}[{at}] = 1 THEN {offset}" for offset, at in enumerate(block))
-    return F.expr(f"CASE {cases} ELSE -1 END")
+    return F.array_position(F.slice(array, block.start + 1, len(block)), 1.0) - 1
 
 
 def arg_max(array: Column | str) -> Column:
@@ -57,9 +56,14 @@ def arg_max(array: Column | str) -> Column:
     return (F.array_position(array, F.array_max(array)) - 1).cast("int")
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """The dot product of two arrays of ``width`` values, in double precision."""
-    return F.expr(" + ".join(f"double(get({left}, {i})) * get({right}, {i})" for i in range(width)))
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two equally long arrays, in double precision."""
+    return array_sum(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
+
+
+def array_sum(array: Column | str) -> Column:
+    """The sum of an array's values, as a double."""
+    return F.aggregate(array, F.lit(0.0), lambda total, value: total + value)
 
 
 def long_array(values: Iterable[int]) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.arrays import array_sql, first_one
+from gleanery.functions.once import once
 from gleanery.operators.profiling import feature_stats
 from gleanery.runtime.frames import small_frame
 
@@ -48,9 +49,9 @@ def collapse_one_hot(rows: DataFrame, blocks: Sequence[range]) -> DataFrame:
 
     The number is the position of the block's first 1, or -1 if it has none.
     """
-    measures = (F.col("features")[position] for position in range(blocks[0].start))
-    categories = (first_one("features", block).cast("double") for block in blocks)
-    return rows.withColumn("features", F.array(*measures, *categories))
+    measures = F.slice("features", 1, blocks[0].start)
+    categories = F.array(*(first_one("features", block).cast("double") for block in blocks))
+    return rows.withColumn("features", once(F.concat(measures, categories)))
 
 
 @dataclass(frozen=True)

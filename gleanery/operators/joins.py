@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, St
 
 from gleanery.functions.hashing import hash_below
 from gleanery.operators.sketches import frequent_values
-from gleanery.runtime.frames import estimated_bytes
+from gleanery.runtime.frames import estimated_bytes, needs_shuffle
 from gleanery.runtime.parallel import shuffle_width
 from gleanery.runtime.scratch import stage
 
@@ -27,13 +27,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
-    The table is broadcast only if its size allows. Where Spark's estimate is too high to tell, it
-    is staged and measured. A larger table, or any table once broadcast joins are switched off in
-    the session, is joined by a salted shuffle. ``how`` is inner, left, left_semi or left_anti.
+    The table is broadcast only if its size allows; where Spark's estimate is too high to tell, it
+    is measured. A larger table, or any table once broadcast joins are switched off in the session,
+    is joined by a salted shuffle. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if estimated_bytes(table) > threshold:
+    if estimated_bytes(table) > threshold and needs_shuffle(table):
         table = stage(table)
     if estimated_bytes(table) <= threshold or (
         threshold > 0 and _measured_bytes(table) <= MAX_MEASURED_BROADCAST_BYTES

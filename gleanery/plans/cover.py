@@ -23,14 +23,11 @@ COLLAPSED = FeatureSpace(
 
 
 def as_examples(plots: DataFrame) -> DataFrame:
-    """Add ``features``, and the ``label``, which is null unless the cover type is a known one."""
-    known = F.col("cover_type").between(1, N_COVER_TYPES)
-    return plots.withColumns(
-        {
-            "label": F.when(known, F.col("cover_type") - 1),
-            "features": F.expr(array_sql(f"double({name})" for name in PLOT_FEATURES)),
-        }
-    )
+    """Gather ``features``, and the ``label``, which is null unless the cover type is known."""
+    label = F.when(F.col("cover_type").between(1, N_COVER_TYPES), F.col("cover_type") - 1)
+    features = F.expr(array_sql(PLOT_FEATURES)).cast("array<double>")
+    examples = plots.withColumns({"label": label, "features": features})
+    return examples.drop("cover_type", *PLOT_FEATURES)
 
 
 def is_complete() -> Column:
@@ -40,7 +37,7 @@ def is_complete() -> Column:
 
 def complete_plots(plots: DataFrame) -> DataFrame:
     """``plot_id``, ``label`` and ``features`` of the plots that have all their features."""
-    return as_examples(plots.where(is_complete())).select("plot_id", "label", "features")
+    return as_examples(plots.where(is_complete()))
 
 
 def labelled_plots(plots: DataFrame) -> DataFrame:
@@ -68,6 +65,12 @@ def has_categories() -> Column:
     return (category("wilderness") >= 0) & (category("soil") >= 0)
 
 
+def has_both_blocks() -> Column:
+    """Whether both blocks of an archived plot are set."""
+    blocks = (array_sql(PLOT_FEATURES[at] for at in block) for block in BLOCKS.values())
+    return F.expr(" AND ".join(f"array_contains({block}, 1)" for block in blocks))
+
+
 def run_plot_split(spark: SparkSession, archive_path: str, output_path: str) -> DataFrame:
     """Split the labelled plots 80/10/10 by id and write each set with its features.
 
@@ -125,6 +128,6 @@ def cover_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cover_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to a hundred equally filled bins of each measure, with the cover types in each."""
     examples = labelled_plots(COVER_PLOTS.read(spark, data_dir))
-    measures = F.expr(array_sql(f"features[{i}]" for i in range(len(PLOT_MEASURES))))
+    measures = F.slice("features", 1, len(PLOT_MEASURES))
     bins = equal_size_bins(examples.withColumn("features", measures), N_MEASURE_BINS, N_COVER_TYPES)
     return bins.withColumn("upper_edge", F.col("upper_edge").cast("int"))

@@ -117,9 +117,9 @@ def run_forest_classification(
     Writes ``lines`` and ``plots``, each with the rows that couldn't be used, and ``predictions``.
     """
     examples = _land_collapsed(spark, input_path, f"{output_path}/lines", strict)
-    archive = cover.collapse_blocks(cover.as_examples(COVER_PLOTS.read_path(spark, archive_path)))
-    faults = {"a feature is null": ~cover.is_complete(), UNSET_BLOCK: ~cover.has_categories()}
-    checked = set_aside(archive, faults).select("plot_id", "label", "features", "reason", "status")
+    faults = {"a feature is null": ~cover.is_complete(), UNSET_BLOCK: ~cover.has_both_blocks()}
+    archive = cover.as_examples(set_aside(COVER_PLOTS.read_path(spark, archive_path), faults))
+    checked = cover.collapse_blocks(archive)
 
     forest, plots = run_concurrently(
         spark,

@@ -1,4 +1,4 @@
-"""Small DataFrames from model-sized Python values, and what Spark knows of a frame's size."""
+"""Small DataFrames from model-sized Python values, and what Spark knows of a frame's cost."""
 
 from collections.abc import Iterable, Sequence
 
@@ -20,3 +20,8 @@ def small_frame(
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimizer expects, which for a plain scan is that of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def needs_shuffle(rows: DataFrame) -> bool:
+    """Whether the rows take more than a scan to compute, and are worth staging for a second use."""
+    return "Exchange" in rows._jdf.queryExecution().executedPlan().toString()

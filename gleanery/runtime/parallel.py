@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import Any, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -50,16 +50,22 @@ def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
 
 
 def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item], tasks_each: int = 1
 ) -> list[Result]:
-    """Run independent Spark work side by side, such as the fits of a search; keep its order."""
-    n_sharing = _n_sharing.get() * min(len(items), MAX_CONCURRENT_JOBS)
+    """Run independent Spark work side by side, such as the fits of a search; keep its order.
+
+    Jobs whose ``tasks_each`` fill the cluster twice over take turns instead, because together they
+    would only compete for memory.
+    """
+    to_fill = math.ceil(2 * spark.sparkContext.defaultParallelism / tasks_each)
+    n_workers = max(1, min(len(items), to_fill, MAX_CONCURRENT_JOBS))
+    n_sharing = _n_sharing.get() * n_workers
 
     def run(item: Item) -> Result:
         _n_sharing.set(n_sharing)
         return job(item)
 
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(n_workers) as pool:
         # Each wrapper holds one copy of the caller's job properties, which threads must not share.
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(run), item)
@@ -73,15 +79,22 @@ def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     return map_concurrently(spark, lambda job: job(), jobs)
 
 
+class CachedRows(NamedTuple):
+    """Rows that are kept for fitting, and the number of tasks that a pass over them takes."""
+
+    rows: DataFrame
+    n_tasks: int
+
+
 @contextmanager
-def cached_for_fitting(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory, or on disk, for the many passes of a fit.
+def cached_for_fitting(rows: DataFrame, n_tasks: int) -> Iterator[CachedRows]:
+    """Keep rows in equal partitions, in memory or on disk, for the many passes of a fit.
 
     Each partition is put in a fixed order. Seeded sampling then draws the same rows in every run,
     and again if a lost partition has to be recomputed.
     """
-    cached = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).persist()
+    cached = rows.repartition(n_tasks).sortWithinPartitions(F.xxhash64(*rows.columns)).persist()
     try:
-        yield cached
+        yield CachedRows(cached, n_tasks)
     finally:
         cached.unpersist()

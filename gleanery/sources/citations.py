@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.once import fields_once
 from gleanery.functions.xml import ID_ELEMENT, citation_fields
 from gleanery.sources.sinks import MALFORMED, VALID, set_aside, write_by_status
 from gleanery.sources.xml_records import RECORD_KEY
@@ -15,8 +16,7 @@ def check_citations(records: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, a record that isn't well-formed fails the job.
     """
-    # Filters cannot sink below a generator, so later ones don't parse each record again.
-    parsed = records.select("*", F.inline(F.array(citation_fields("record_xml"))))
+    parsed = records.select("*", fields_once(citation_fields("record_xml")))
     message = F.format_string("Malformed record %d in %s (%s)", "record_no", "file_name", "reason")
     broken = F.raise_error(message) if strict else F.lit(MALFORMED)
     return parsed.withColumn("status", F.when(F.col("reason").isNull(), VALID).otherwise(broken))

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.once import fields_once
 from gleanery.sources.layouts import Layout
 from gleanery.sources.sinks import MALFORMED, SKIPPED, VALID, write_by_status
 
@@ -19,8 +20,7 @@ def check_lines(lines: DataFrame, layout: Layout, strict: bool = False) -> DataF
         F.col("fields").isNotNull().alias("_fits"),
         *(F.expr(sql).alias(name) for name, sql in layout.columns.items()),
     )
-    # Filters cannot sink below a generator, so later ones don't match and cut each line again.
-    parsed = lines.withColumn("fields", fields).select(*lines.columns, F.inline(F.array(typed)))
+    parsed = lines.withColumn("fields", fields).select(*lines.columns, fields_once(typed))
 
     sound = F.expr(" AND ".join(["_fits", *(f"({rule})" for rule in layout.rules.values())]))
     fault = _fault(layout)

@@ -47,6 +47,14 @@ def test_equal_points_all_count_and_limit_the_number_of_centers(spark):
     assert sorted(models[5].ravel()) == [0.0, 10.0, 1e9]
 
 
+@pytest.mark.parametrize("n_copies", [0, 5])
+def test_one_distinct_point_or_none(spark, n_copies):
+    points = small_frame(spark, [([1.0, 2.0],)] * n_copies, "features array<double>")
+    centers = clustering.fit_kmeans(points, 3)
+    assert len(centers) == min(1, n_copies)
+    assert clustering.assign_clusters(points, centers).where("distance = 0").count() == n_copies
+
+
 def test_outliers_on_many_scales_do_not_cost_centers(spark):
     values = [*map(float, range(50)), *(1000.0**power for power in range(1, 12))]
     points = small_frame(spark, [([value],) for value in values], "features array<double>")

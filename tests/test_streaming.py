@@ -113,6 +113,14 @@ def test_online_clusters_weigh_every_connection_once(interrupted):
     assert sum(row.weight for row in clusters) == pytest.approx(faded)
 
 
+def test_a_connection_from_the_future_does_not_fade_the_others(spark, tmp_path):
+    first, second = odd_tables.net_connections()[:2]
+    rows = [first, (second[0], second[1].replace(year=2999), *second[2:])]
+    feed = odd_tables.write_parquet(tmp_path / "feed.parquet", tables.NET_CONNECTIONS, rows)
+    clusters = traffic.run_online_cluster_stream(spark, feed, f"{tmp_path}/out")
+    assert tuples(clusters.select("weight", "as_of")) == [(1.0, first[1])]
+
+
 def test_exactly_the_new_and_the_active_users_are_refreshed(interrupted, odd_dir):
     lists, _ = interrupted(listening.run_recommendation_refresh_stream)
     active = set(run_sql(odd_dir, ingest_sql.PLAYS)["user_id"].to_pylist())
