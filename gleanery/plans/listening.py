@@ -10,6 +10,7 @@ from gleanery.operators.graphs import chain_ends
 from gleanery.operators.ordering import ranked
 from gleanery.operators.ratings import PAIR, RATING
 from gleanery.operators.sketches import distinct_estimate, frequent_values
+from gleanery.operators.unheard import most_played_unheard
 from gleanery.runtime.scratch import scratch_path
 from gleanery.sources import layouts
 from gleanery.sources.lines import read_lines
@@ -122,7 +123,7 @@ def popularity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_unheard_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the five most played artists that they haven't played."""
-    return ratings.most_played_unheard(canonical_ratings(spark, data_dir))
+    return most_played_unheard(canonical_ratings(spark, data_dir))
 
 
 def alias_chain_ends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,11 @@ from gleanery.plans.ingest import run_load_aliases
 from gleanery.plans.listening import read_ratings
 from gleanery.runtime.scratch import scratch_path, stage
 from gleanery.sources import layouts, tables
-from gleanery.sources.citations import land_citations
+from gleanery.sources.citations import admit_citations
 from gleanery.sources.ledger import claim_new_files
 from gleanery.sources.lines import read_lines
-from gleanery.sources.parsing import land_lines
-from gleanery.sources.store import LANDED, Commit, Store, StoredTable
+from gleanery.sources.parsing import admit_lines
+from gleanery.sources.store import Commit, Store, StoredTable
 from gleanery.sources.xml_records import read_xml_files, split_records
 
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
@@ -55,7 +55,7 @@ def run_merge_pairs(
     store, offered = Store(spark, store_path), read_lines(spark, input_path)
     with store.commit() as commit:
         lines = claim_new_files(commit, offered, ["file_name"], "raw_line", names_recur=True)
-        delivered = land_lines(lines, layouts.PAIRS, commit.folder(LANDED), strict)
+        delivered = admit_lines(lines, layouts.PAIRS, commit, strict)
         latest = (
             delivered.groupBy(*PAIR_ARCHIVE.keys)
             .agg(F.max_by(F.struct("scores", "is_match"), "line_id").alias("line"))
@@ -89,7 +89,7 @@ def run_merge_plays(
         aliases = run_load_aliases(spark, alias_path, commit.folder("aliases"), strict)
         offered = read_lines(spark, input_path, numbered=False)
         lines = claim_new_files(commit, offered, ["file_name"], "raw_line")
-        plays = land_lines(lines, layouts.PLAYS, commit.folder(LANDED), strict)
+        plays = admit_lines(lines, layouts.PLAYS, commit, strict)
         added = stage(ratings.pair_totals(ratings.canonicalize(plays, aliases)))
         parts = store.read_matching(PLAY_TOTALS, added).unionByName(
             added.withColumn("outcome", F.lit(INSERTED))
@@ -123,7 +123,7 @@ def upsert_citations(
     commit: Commit, files: DataFrame, strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Merge the files' records into ``CITATIONS``; return the affected rows before and after."""
-    records = land_citations(split_records(files), commit.folder(LANDED), strict, need_id=True)
+    records = admit_citations(split_records(files), commit, strict)
     before = commit.store.read_matching(CITATIONS, records)
     versions = before.unionByName(records.withColumn("n_versions", F.lit(1)))
     return before, commit.write(CITATIONS, latest_revisions(versions))

@@ -2,11 +2,16 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,9 +24,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
     filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    if not entries:
         return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+    # Fetched as one text, {path,path,...}, because each name would take three calls to the JVM.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{listed}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.once import fields_once
 from gleanery.functions.xml import ID_ELEMENT, citation_fields
 from gleanery.sources.sinks import MALFORMED, VALID, set_aside, write_by_status
+from gleanery.sources.store import Commit
 from gleanery.sources.xml_records import RECORD_KEY
 
 CITATION_COLUMNS = (*RECORD_KEY, "pmid", "topics")
@@ -27,17 +28,19 @@ def parse_citations(records: DataFrame) -> DataFrame:
     return check_citations(records).where(F.col("status") == VALID).select(*CITATION_COLUMNS)
 
 
-def land_citations(
-    records: DataFrame, path: str, strict: bool = False, need_id: bool = False
-) -> DataFrame:
-    """Write topic lists and quarantine in one pass, and return the topic lists.
+def land_citations(records: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Write topic lists and quarantine in one pass, and return the topic lists."""
+    checked = _for_keeping(check_citations(records, strict))
+    return write_by_status(checked, path).select(*CITATION_COLUMNS)
 
-    With ``need_id``, records without an id are set aside. Only rejected records keep their text.
-    """
-    checked = check_citations(records, strict)
-    if need_id:
-        anonymous = F.coalesce("pmid", F.lit("")) == ""
-        checked = set_aside(checked, {f"the record has no {ID_ELEMENT}": anonymous})
-    rejected_text = F.when(F.col("status") != VALID, F.col("record_xml"))
-    landed = write_by_status(checked.withColumn("record_xml", rejected_text), path)
-    return landed.select(*CITATION_COLUMNS)
+
+def admit_citations(records: DataFrame, commit: Commit, strict: bool = False) -> DataFrame:
+    """The well-formed records that have an id; the others go to the commit's quarantine."""
+    anonymous = {f"the record has no {ID_ELEMENT}": F.coalesce("pmid", F.lit("")) == ""}
+    checked = _for_keeping(set_aside(check_citations(records, strict), anonymous))
+    return commit.admit(checked).select(*CITATION_COLUMNS)
+
+
+def _for_keeping(checked: DataFrame) -> DataFrame:
+    """Only rejected records keep their text."""
+    return checked.withColumn("record_xml", F.when(F.col("status") != VALID, F.col("record_xml")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.once import fields_once
 from gleanery.sources.layouts import Layout
 from gleanery.sources.sinks import MALFORMED, SKIPPED, VALID, write_by_status
+from gleanery.sources.store import Commit
 
 
 def check_lines(lines: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
@@ -57,9 +58,22 @@ def land_lines(lines: DataFrame, layout: Layout, path: str, strict: bool = False
 
 
 def land_checked(checked: DataFrame, layout: Layout, path: str) -> DataFrame:
-    """Like ``land_lines``, for lines that have their status. Only rejected ones keep their text."""
+    """Like ``land_lines``, for lines that already have their status."""
+    return write_by_status(_for_keeping(checked, layout), path).select("line_id", *layout.columns)
+
+
+def admit_lines(
+    lines: DataFrame, layout: Layout, commit: Commit, strict: bool = False
+) -> DataFrame:
+    """Like ``parse_lines``, with the malformed lines going to the commit's quarantine."""
+    checked = _for_keeping(check_lines(lines, layout, strict), layout)
+    return commit.admit(checked).select("line_id", *layout.columns)
+
+
+def _for_keeping(checked: DataFrame, layout: Layout) -> DataFrame:
+    """Valid lines with their values and rejected ones with their text; skipped ones drop out."""
     valid = F.col("status") == VALID
-    rows = checked.where(F.col("status") != SKIPPED).select(
+    return checked.where(F.col("status") != SKIPPED).select(
         "line_id",
         *(F.when(valid, F.col(name)).alias(name) for name in layout.columns),
         "file_name",
@@ -67,7 +81,6 @@ def land_checked(checked: DataFrame, layout: Layout, path: str) -> DataFrame:
         "reason",
         "status",
     )
-    return write_by_status(rows, path).select("line_id", *layout.columns)
 
 
 def _fields(text: Column | str, layout: Layout) -> Column:

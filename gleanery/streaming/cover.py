@@ -9,7 +9,7 @@ from gleanery.runtime.scratch import scratch_path
 from gleanery.sources import layouts
 from gleanery.sources.store import Commit, StoredTable
 from gleanery.sources.tables import COVER_LINES, COVER_PLOTS
-from gleanery.streaming.runner import CATCH_UP, Schedule, StreamJob, land_batch
+from gleanery.streaming.runner import CATCH_UP, Schedule, StreamJob, admit_batch
 
 MODEL = "model"
 PREDICTIONS = StoredTable("predictions", "line_id bigint, label int, prediction int")
@@ -36,7 +36,7 @@ def run_cover_prediction_stream(
     tree = Tree.load(job.store.folders(MODEL)[-1])
 
     def classify(lines: DataFrame, commit: Commit) -> None:
-        plots = land_batch(lines, layouts.COVER, commit)
+        plots = admit_batch(lines, layouts.COVER, commit)
         commit.write(PREDICTIONS, predict(plots, ONE_HOT, tree).drop("features"))
 
     job.commit_batches(job.lines(input_path), classify)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from gleanery.runtime.filesystem import is_file
-from gleanery.runtime.scratch import scratch_scope
+from gleanery.runtime.parallel import spread_if_small
 from gleanery.sources.layouts import Layout
 from gleanery.sources.lines import number_lines, table_lines, text_lines
-from gleanery.sources.parsing import land_lines
-from gleanery.sources.store import LANDED, Commit, Store, StoredTable
+from gleanery.sources.parsing import admit_lines
+from gleanery.sources.store import Commit, Store, StoredTable
 from gleanery.sources.tables import CITATION_FILES, LINE_SCHEMA, is_table_path
 from gleanery.sources.xml_records import table_files, whole_files
 
@@ -106,7 +106,7 @@ class StreamJob:
                 # Replayed after a stop. Stateful operators still have to see it.
                 batch.write.format("noop").mode("append").save()
                 return
-            with scratch_scope(self.spark), self.store.commit(version) as commit:
+            with self.store.commit(version) as commit:
                 write(batch, commit)
 
         self._writers["store"] = stream.writeStream.outputMode("update").foreachBatch(sink)
@@ -142,10 +142,10 @@ class StreamJob:
         return re.sub(r"([^/]+)$", r"{\1}", path) if is_file(self.spark, path) else path
 
 
-def land_batch(lines: DataFrame, layout: Layout, commit: Commit) -> DataFrame:
+def admit_batch(lines: DataFrame, layout: Layout, commit: Commit) -> DataFrame:
     """The typed valid lines of a micro-batch; the malformed ones go to the commit's quarantine."""
     numbered = number_lines(lines, first=commit.version * LINE_IDS_PER_BATCH + 1)
-    return land_lines(numbered, layout, commit.folder(LANDED))
+    return admit_lines(spread_if_small(numbered, "line_id"), layout, commit)
 
 
 @contextmanager
