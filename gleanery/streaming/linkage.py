@@ -44,13 +44,14 @@ def run_pair_match_stream(
     """Append each likely match to a table once, however often and whichever way it comes."""
     job = StreamJob(spark, output_path, schedule)
     # Unlike dropDuplicates, an aggregate folds the copies of a pair before the shuffle. A pair is
-    # new if it was first seen at this micro-batch's time, which Spark keeps when it replays one.
+    # new if all its lines carry one micro-batch's time, which Spark keeps when it replays one.
     new_matches = (
         unordered_links(score_pairs(_arriving_pairs(job, input_path)), LIKELY)
-        .withColumn("published_at", F.current_timestamp())
+        .withColumn("seen", F.current_timestamp())
         .groupBy("low_id", "high_id")
-        .agg(F.min("published_at").alias("published_at"))
-        .where(F.col("published_at") == F.current_timestamp())
+        .agg(F.min("seen").alias("published_at"), F.max("seen").alias("last_seen"))
+        .where("published_at = last_seen")
+        .drop("last_seen")
     )
     job.write_changes(new_matches, MATCHES)
     job.run()

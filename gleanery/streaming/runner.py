@@ -26,7 +26,9 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Text lines of the n-th micro-batch are numbered from n times this.
+# Where Spark tells a sink the id of its query, which is as lasting as the checkpoint.
+QUERY_ID_PROPERTY = "sql.streaming.queryId"
+# The text lines of commit n are numbered from n times this.
 LINE_IDS_PER_BATCH = 10**12
 POLL_SECONDS = 1
 
@@ -98,15 +100,15 @@ class StreamJob:
         """Make what ``write`` does with each micro-batch one commit. A job has one such sink."""
 
         def sink(batch: DataFrame, batch_id: int) -> None:
-            # Commit 0 is left for ``prepare``.
-            version, committed = batch_id + 1, self.store.version()
-            if version < committed:
-                raise RuntimeError(f"The checkpoint in {self.output_path} is behind its tables.")
-            if version == committed:
+            query_id = self.spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
+            label, committed = f"{query_id}_{batch_id}", self.store.labels()
+            if not all(other.startswith(f"{query_id}_") for other in committed):
+                raise RuntimeError(f"The tables in {self.output_path} have lost their checkpoint.")
+            if label in committed:
                 # Replayed after a stop. Stateful operators still have to see it.
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.store.commit(version) as commit:
+            with self.store.commit(label) as commit:
                 write(batch, commit)
 
         self._writers["store"] = stream.writeStream.outputMode("update").foreachBatch(sink)

@@ -1,6 +1,8 @@
 """Streams end in the same state however rows are batched, even when stopped mid-batch."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -148,9 +150,28 @@ def test_xml_files_stream_from_a_folder(spark, tmp_path):
     assert tuples(citations.run_topic_count_stream(spark, inbox, f"{tmp_path}/out")) == [("New", 1)]
 
 
-def test_a_lost_checkpoint_is_noticed_instead_of_skipping_files(spark, tmp_path):
-    with Store(spark, f"{tmp_path}/out").commit(version=5):
+def test_a_lost_checkpoint_is_noticed_instead_of_doubling_rows(spark, tmp_path):
+    with Store(spark, f"{tmp_path}/out").commit("an-earlier-query_0"):
         pass
     inbox = write_files(tmp_path / "in", {"1.csv": "1,2,1,1,1,1,1,1,1,1,1,true\n"})
-    with pytest.raises(StreamingQueryException, match="behind its tables"):
+    with pytest.raises(StreamingQueryException, match="lost their checkpoint"):
         linkage.run_pair_profile_stream(spark, inbox, f"{tmp_path}/out")
+
+
+def test_a_watching_stream_carries_on_after_a_compaction(spark, tmp_path):
+    line, store = "{},{},1,1,1,1,1,1,1,1,1,true\n", Store(spark, f"{tmp_path}/out")
+    inbox = write_files(tmp_path / "in", {"1.csv": line.format(1, 2)})
+    linkage.run_pair_match_stream(spark, inbox, store.path)
+    store.compact(linkage.MATCHES)
+    write_files(tmp_path / "in", {"2.csv": line.format(2, 1) + line.format(4, 3)})
+    with ThreadPoolExecutor() as pool:
+        schedule = Schedule(every="1 second")
+        watching = pool.submit(linkage.run_pair_match_stream, spark, inbox, store.path, schedule)
+        deadline = time.monotonic() + 120
+        while len(store.labels()) < 2 and not watching.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        was_running = not watching.done()
+        for query in spark.streams.active:
+            query.stop()
+    assert was_running
+    assert tuples(watching.result().drop("published_at")) == [(1, 2), (3, 4)]
