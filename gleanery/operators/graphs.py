@@ -16,7 +16,7 @@ from gleanery.runtime.scratch import stage
 MAX_EDGES_PER_TASK = 250_000
 JUMPS_PER_STEP = 3
 # A set's members are paired in tiles of this side, which bounds what one row expands to.
-MEMBERS_PER_TILE = 128
+MEMBERS_PER_TILE = 32
 
 
 def connected_components(

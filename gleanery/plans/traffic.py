@@ -1,19 +1,15 @@
 """Network connections: profiles of their measures, and the known kinds of traffic as centroids."""
 
-from typing import NamedTuple
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.arrays import all_finite, array_sql
 from gleanery.functions.text import right_aligned
-from gleanery.operators.clustering import assign_clusters, label_centroids, refine_centers
+from gleanery.operators.centroids import Centroids
 from gleanery.operators.features import Scaler
 from gleanery.operators.joins import lookup
 from gleanery.operators.profiling import feature_stats, ranked_value_counts, value_counts
 from gleanery.operators.sketches import feature_percentiles
-from gleanery.runtime.frames import small_frame
 from gleanery.runtime.scratch import scratch_path, stage
 from gleanery.sources.sinks import write_report, write_text
 from gleanery.sources.tables import CONNECTION_MEASURES, NET_CONNECTIONS
@@ -24,13 +20,6 @@ PERCENTS = (1, 25, 50, 75, 99)
 REPORT_WIDTHS = {"cluster_no": 1, LABEL: 18, "n": 8}
 
 
-class Profiles(NamedTuple):
-    """The kinds of traffic in code-point order, and the mean measures of each."""
-
-    labels: list[str]
-    centroids: np.ndarray
-
-
 def with_features(connections: DataFrame) -> DataFrame:
     """Gather the 38 measures into the array ``features``."""
     measures = F.expr(array_sql(CONNECTION_MEASURES))
@@ -43,9 +32,9 @@ def read_points(spark: SparkSession, archive_path: str) -> DataFrame:
     return with_features(complete).select("conn_id", LABEL, "features")
 
 
-def traffic_profiles(points: DataFrame) -> Profiles:
-    """One centroid per label."""
-    return Profiles(*label_centroids(points, LABEL, len(CONNECTION_MEASURES)))
+def traffic_profiles(points: DataFrame) -> Centroids:
+    """The mean measures of each kind of traffic."""
+    return Centroids.of_labels(points, LABEL, len(CONNECTION_MEASURES))
 
 
 def write_cluster_report(assigned: DataFrame, path: str) -> DataFrame:
@@ -67,8 +56,7 @@ def run_standardize(spark: SparkSession, archive_path: str, output_path: str) ->
 def run_profile_report(spark: SparkSession, archive_path: str, output_path: str) -> DataFrame:
     """Write as text which kinds of traffic fall nearest to each kind's centroid."""
     labelled = read_points(spark, archive_path).where(F.col(LABEL).isNotNull())
-    assigned = assign_clusters(labelled, traffic_profiles(labelled).centroids)
-    return write_cluster_report(assigned, output_path)
+    return write_cluster_report(traffic_profiles(labelled).assign(labelled), output_path)
 
 
 def connection_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +85,9 @@ def connection_standardized_features(spark: SparkSession, data_dir: str) -> Data
 def connection_nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest known kind of traffic for every complete connection, and its distance."""
     points = read_points(spark, NET_CONNECTIONS.path(data_dir))
-    labels, centroids = traffic_profiles(points)
-    names = small_frame(spark, enumerate(labels), "cluster_no int, centroid_label string")
-    named = lookup(assign_clusters(points, centroids), names, "cluster_no")
+    profiles = traffic_profiles(points)
+    names = profiles.table.selectExpr("cluster_no", "label AS centroid_label")
+    named = lookup(profiles.assign(points), names, "cluster_no")
     return named.select("conn_id", "cluster_no", "centroid_label", "distance")
 
 
@@ -111,10 +99,5 @@ def connection_centroid_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def connection_refine_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters that twenty k-means iterations make of the known kinds of traffic."""
     points = read_points(spark, NET_CONNECTIONS.path(data_dir))
-    labels, centroids = traffic_profiles(points)
-    centers, sizes = refine_centers(points, centroids)
-    return small_frame(
-        spark,
-        zip(range(len(labels)), labels, centers.tolist(), sizes),
-        "cluster_no int, start_label string, center array<double>, n bigint",
-    )
+    refined = traffic_profiles(points).refine(points, len(CONNECTION_MEASURES))
+    return refined.withColumnRenamed("label", "start_label")

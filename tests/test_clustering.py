@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gleanery.operators import clustering
+from gleanery.operators import centroids, clustering
 from gleanery.operators.fading_clusters import FadingClusters, absorb
 from gleanery.plans import ingest_sql, traffic_clusters, traffic_sql
 from gleanery.plans.traffic import connection_refine_centroids
@@ -61,6 +61,20 @@ def test_outliers_on_many_scales_do_not_cost_centers(spark):
     assert len(set(clustering.fit_kmeans(points, 20).ravel())) == 20
 
 
+def test_more_labels_than_one_pass_takes_give_the_same_clusters(spark, monkeypatch):
+    values = {"e": [0, 2, 30], "b": [1], "a": [1], "d": [20, 90], "c": [50], None: [7, 70]}
+    rows = [([float(value)], label) for label, own in values.items() for value in own]
+    points = small_frame(spark, rows, "features array<double>, kind string")
+
+    def results():
+        found = centroids.Centroids.of_labels(points, "kind", width=1)
+        return tuples(found.assign(points)), tuples(found.refine(points, width=1, iterations=2))
+
+    at_once = results()
+    monkeypatch.setattr(centroids, "CENTERS_PER_PASS", 2)
+    assert results() == at_once
+
+
 def timed_points(spark, *groups):
     rows = [([value], second) for value, second, n in groups for _ in range(n)]
     return small_frame(spark, rows, "features array<double>, second double")
