@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gleanery.operators.joins import lookup
 from gleanery.runtime.parallel import shuffle_width
@@ -34,14 +33,10 @@ def connected_components(
     """
     edges = stage(_simple_graph(edges.toDF("a", "b")))
     merges = []
-    while edges.count() > max_edges_per_task:
+    while not merges or edges.count() > max_edges_per_task:
         merges.append(stage(_choose_leaders(edges, seed=len(merges))))
         edges = stage(_simple_graph(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])))
-    node_type = edges.schema["a"].dataType
-    schema = StructType().add("node", node_type).add("leader", node_type).add("size", "long")
-    labels = stage(edges.coalesce(1).mapInPandas(_label_remainder, schema))
-    if not merges:
-        return labels.toDF("node", "component", "component_size")
+    labels = edges.coalesce(1).mapInPandas(_label_remainder, merges[-1].schema)
     for merge in reversed(merges):
         labels = stage(_follow(merge, "leader", labels))
     components = labels.groupBy("leader").agg(
@@ -79,7 +74,7 @@ def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "leader": nodes[root], "size": np.bincount(root)[root]})
+    yield pd.DataFrame({"node": nodes, "leader": nodes[root]})
 
 
 def chain_ends(links: DataFrame) -> DataFrame:

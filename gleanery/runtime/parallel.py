@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from gleanery.runtime.frames import estimated_bytes
 
 MAX_CONCURRENT_JOBS = 12
+# However many fits share the cores, none gets all its rows in one task.
+MIN_TASKS = 2
 MIN_BYTES_PER_TASK = 128 * 2**10
 
 Item = TypeVar("Item")
@@ -34,7 +36,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def task_count(n_rows: int, cores: int, min_rows: int, max_rows: int) -> int:
     """One task per core, as far as that leaves each between ``min_rows`` and ``max_rows``."""
-    return max(1, math.ceil(n_rows / max_rows), min(cores, n_rows // min_rows))
+    return max(MIN_TASKS, math.ceil(n_rows / max_rows), min(cores, n_rows // min_rows))
 
 
 def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
