@@ -1,11 +1,14 @@
 """Randomness that depends on a row's keys alone, so that reruns and retried tasks agree."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.runtime.frames import quoted
+
 DEFAULT_SEED = 42
 
 
@@ -24,3 +27,9 @@ def hash_interval(keys: Sequence[str], bounds: Iterable[float], seed: int = DEFA
 def hash_below(bound: Column | int, *keys: Column | str, seed: int = DEFAULT_SEED) -> Column:
     """A whole number from 0 to ``bound - 1``, uniform over different keys."""
     return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(bound))
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all of a row's values, except maps and variants, which Spark cannot hash."""
+    hashable = (name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind))
+    return F.xxhash64(*map(quoted, hashable))

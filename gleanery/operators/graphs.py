@@ -1,9 +1,5 @@
 """Components, chain ends and co-occurrence, for graphs with long paths and very large hubs."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,32 +7,28 @@ from gleanery.operators.joins import lookup
 from gleanery.runtime.parallel import shuffle_width
 from gleanery.runtime.scratch import stage
 
-# Merging ends when the remaining edges are so few that they take a few MB in one task.
-MAX_EDGES_PER_TASK = 250_000
 JUMPS_PER_STEP = 3
 # A set's members are paired in tiles of this side, which bounds what one row expands to.
 MEMBERS_PER_TILE = 32
 
 
-def connected_components(
-    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns of non-null ids.
 
     Returns ``node``, ``component`` (its smallest node) and ``component_size`` for every node that
     has a neighbor other than itself.
 
-    Each step merges every node into the neighbor, or itself, with the smallest hash. That removes
-    a constant share of the nodes whatever the graph's shape, so the number of steps is logarithmic
-    and each works on less data (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    Each step merges every node into the neighbor, or itself, with the smallest hash, until no edge
+    is left. That removes a constant share of the nodes whatever the graph's shape, so the number of
+    steps is logarithmic and each works on less data (Boegeholz, Brand and Todor, "In-database
+    connected component analysis", 2020).
     """
     edges = stage(_simple_graph(edges.toDF("a", "b")))
     merges = []
-    while not merges or edges.count() > max_edges_per_task:
+    while not merges or not edges.isEmpty():
         merges.append(stage(_choose_leaders(edges, seed=len(merges))))
         edges = stage(_simple_graph(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])))
-    labels = edges.coalesce(1).mapInPandas(_label_remainder, merges[-1].schema)
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = stage(_follow(merge, "leader", labels))
     components = labels.groupBy("leader").agg(
@@ -62,21 +54,6 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Label a small graph: hook larger roots under smaller ones until no edge joins two roots."""
-    frames = list(batches)
-    if not frames:
-        return
-    edges = pd.concat(frames)
-    codes, nodes = pd.factorize(pd.concat([edges.a, edges.b]), sort=True)
-    ends, root = codes.reshape(2, -1), np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "leader": nodes[root]})
-
-
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow a map, given as columns of unique ids and their targets, to where each chain ends.
 

@@ -3,61 +3,75 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
-from gleanery.functions.hashing import hash_below
+from gleanery.functions.hashing import hash_below, row_hash
 from gleanery.operators.sketches import frequent_values
-from gleanery.runtime.frames import estimated_bytes, needs_shuffle
+from gleanery.runtime.frames import estimated_bytes, needs_shuffle, unused_name
 from gleanery.runtime.parallel import shuffle_width
 from gleanery.runtime.scratch import stage
 
-# A size that was measured, not estimated, may be broadcast up to this bound.
-MAX_MEASURED_BROADCAST_BYTES = 128 * 2**20
+# The session's broadcast threshold is meant for compressed file sizes. A size that was measured in
+# memory may be this many times as large: 120 MB with Spark's default.
+MEASURED_SIZE_ALLOWANCE = 12
 ROW_OVERHEAD_BYTES = 32
 # The size of a hot key's pieces: against an average partition, and at least against all rows.
 PIECES_PER_PARTITION = 16
 MIN_PIECE_SHARE = 5e-5
 
+Strategy = Literal["merge", "shuffle_hash"]
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    strategy: Strategy = "merge",
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
     The table is broadcast only if its size allows; where Spark's estimate is too high to tell, it
     is measured. A larger table, or any table once broadcast joins are switched off in the session,
-    is joined by a salted shuffle. ``how`` is inner, left, left_semi or left_anti.
+    is joined by a salted shuffle and ``strategy``. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     if estimated_bytes(table) > threshold and needs_shuffle(table):
         table = stage(table)
     if estimated_bytes(table) <= threshold or (
-        threshold > 0 and _measured_bytes(table) <= MAX_MEASURED_BROADCAST_BYTES
+        threshold > 0 and _measured_bytes(table) <= threshold * MEASURED_SIZE_ALLOWANCE
     ):
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
         # Hot keys are not known in advance, but the size of a micro-batch bounds them.
         return rows.join(table, keys, how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, strategy)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, strategy: Strategy = "merge"
+) -> DataFrame:
     """A shuffle join that cuts each hot key into pieces that are small beside a partition.
 
     Only the table rows of hot keys are copied, once per piece. A row's piece comes from its values
     and its input partition: equal rows are spread too, and a retried task deals them out the same.
+    Finding the hot keys takes a pass over the rows, so rows that are costly to compute are staged.
     """
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"The keys {keys} must have the same types on both sides.")
+    if needs_shuffle(rows):
+        rows = stage(rows)
     n_pieces = _pieces_per_key(rows, keys)
-    salt = hash_below(n_pieces, F.spark_partition_id(), *rows.columns)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    joined = rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    piece = hash_below(n_pieces, F.spark_partition_id(), row_hash(rows))
+    salt = unused_name("salt", rows, table)
+    salted = rows.withColumn(salt, F.when(n_pieces > 1, piece).otherwise(0))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return salted.join(copies.hint(strategy), [*keys, salt], how).drop(salt)
 
 
 def _pieces_per_key(rows: DataFrame, keys: list[str]) -> Column:

@@ -25,3 +25,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 def needs_shuffle(rows: DataFrame) -> bool:
     """Whether the rows take more than a scan to compute, and are worth staging for a second use."""
     return "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that no column of the frames has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark reads literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"

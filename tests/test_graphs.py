@@ -12,21 +12,16 @@ from tests.support import components_of, tuples
 
 
 @pytest.mark.parametrize(
-    ("session", "convert", "kind", "max_edges"),
-    [
-        ("large_spark", int, "bigint", 100),
-        ("spark", str, "string", 0),
-        ("spark", int, "bigint", 999),
-    ],
+    ("session", "convert", "kind"), [("large_spark", int, "bigint"), ("spark", str, "string")]
 )
-def test_components_at_any_depth_of_merging(request, session, convert, kind, max_edges):
+def test_components_of_a_long_chain_and_a_hub(request, session, convert, kind):
     rng = random.Random(3)
     path = list(pairwise(rng.sample(range(2**62, 2**62 + 10**4), 200)))
     star = [(5000, spoke) for spoke in range(4000, 4200)]
     scattered = [(rng.randrange(150), rng.randrange(150)) for _ in range(100)]
     edges = [(convert(a), convert(b)) for a, b in [*path, *star, *scattered, *path[:9], (-1, -1)]]
     frame = small_frame(request.getfixturevalue(session), edges, f"a {kind}, b {kind}")
-    found = connected_components(frame, max_edges)
+    found = connected_components(frame)
     assert tuples(found) == sorted((node, *label) for node, label in components_of(edges).items())
 
 
