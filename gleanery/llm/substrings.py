@@ -2,9 +2,10 @@
 
 Trying each document on each reference block would be quadratic, so the blocks are formed by
 content. The anchor of a window is the smallest hash of its short phrases, and equal windows have
-equal anchors. A document is cut into overlapping passages, one for each run of windows with the
-same anchor, and a passage belongs to the block of its anchor. So a document is factored against
-every block that can give it a long factor, and only with the words that can be in that factor.
+equal anchors. A document is cut into overlapping passages, one for each run of windows whose anchor
+stands at the same place, and a passage belongs to the block of its anchor. So a document is
+factored against every block that can give it a long factor, and only with the words that can be in
+that factor.
 
 Passages travel as hashes at first. Words are fetched only where an anchor occurs twice, and once
 for each distinct passage, however many documents share it.
@@ -107,35 +108,31 @@ def _repeated_spans(
 
 def _cut_passages(window: int, anchor_words: int, texts: pa.Array) -> list[pa.Array]:
     words = Words.of(texts)
-    phrase_starts = np.arange(len(words.values) - anchor_words + 1)
-    n_phrases = window - anchor_words + 1
+    phrases = words.rolling_hashes(np.arange(len(words.values) - anchor_words + 1), anchor_words)
     starts = words.windows(window)
-    anchors = _sliding_minimum(words.rolling_hashes(phrase_starts, anchor_words), n_phrases)[starts]
-    owners, numbers = words.owners[starts], np.arange(len(starts))
-
-    opens_run = np.ones(len(starts), bool)
-    opens_run[1:] = (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1])
-    # Periodic text keeps its anchor for ever, so a run is also cut where others would have to end.
-    place_in_run = numbers - np.maximum.accumulate(numbers * opens_run)
-    firsts = np.flatnonzero(place_in_run % n_phrases == 0)
+    places = _sliding_argmin(phrases, window - anchor_words + 1)[starts]
+    firsts = np.flatnonzero(np.diff(places, prepend=-1))
     begins = starts[firsts]
     ends = begins + np.diff(firsts, append=len(starts)) + window - 1
 
-    origins = words.offsets[owners[firsts]]
-    hashes = (anchors[firsts].view(np.int64), words.phrase_hashes(begins, ends).view(np.int64))
+    origins = words.offsets[words.owners[begins]]
+    hashes = (phrases[places[firsts]], words.phrase_hashes(begins, ends))
     passages = pa.StructArray.from_arrays(
-        [*hashes, begins - origins, ends - origins], [*PASSAGE, "start", "end"]
+        [*(unsigned.view(np.int64) for unsigned in hashes), begins - origins, ends - origins],
+        [*PASSAGE, "start", "end"],
     )
     return [as_lists(passages, np.searchsorted(begins, words.offsets))]
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
+def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` values, the place of the first smallest."""
+    places, covered = np.arange(len(values)), 1
     while covered < width:
         step = min(covered, width - covered)
+        places = np.where(values[step:] < values[:-step], places[step:], places[:-step])
         values = np.minimum(values[:-step], values[step:])
         covered += step
-    return values
+    return places
 
 
 def _distinct_passages(occurrences: DataFrame, texts: DataFrame, max_per_anchor: int) -> DataFrame:
