@@ -42,5 +42,5 @@ def canonical_url(url: Column) -> Column:
     parameters = F.split(_part(url, r"://[^?#]*\??([^#]*)"), "&")
     unwanted = rf"(?i)\A(({'|'.join(TRACKING_PARAMETERS)})(=|\z)|\z)"
     query = F.array_join(F.sort_array(F.filter(parameters, lambda p: ~p.rlike(unwanted))), "&")
-    whole = F.rtrim(F.concat(host, path, F.lit("?"), query), F.lit("?"))
+    whole = F.concat(host, path, F.regexp_replace(query, r"\A(?!\z)", "?"))
     return F.when(_part(url, "://([^/?#]?)") != "", whole)

@@ -67,7 +67,8 @@ def parse_records(rows: DataFrame) -> DataFrame:
     http = F.when(http.startswith("HTTP/"), http)
 
     def field(name: str) -> Column:
-        return F.get(F.regexp_extract_all(warc, F.lit(rf"\n(?i:{name}):[ \t]*([^\r\n]*[^\s])")), 0)
+        values = F.regexp_extract_all(warc, F.lit(rf"\n(?i:{name}):[ \t]*([^\r\n]*[^\s])"))
+        return F.make_valid_utf8(F.encode(F.get(values, 0), BYTES).cast("string"))
 
     block_start = F.length(warc) + len(BLANK_LINE)
     block_size = field("Content-Length").try_cast("int")
