@@ -5,21 +5,23 @@ block tells the later blocks where to start.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gleanery.functions.arrays import long_array
-from gleanery.runtime.frames import small_frame
 from gleanery.runtime.scratch import stage
 
 Order = Sequence[Column | str]
 
-BLOCK = "_block"
+BLOCK, GROUP, ROW = "_block", "_group", "_row"
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 ROW_BITS = 33
 BRACKET_ACCURACY = 1000
@@ -62,48 +64,66 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, n: int) -> D
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def in_range_blocks(rows: DataFrame, order: Order) -> DataFrame:
-    """Add a block number that never falls along ``order``; blocks are about equally large."""
-    return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
+def in_order(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """Sort into about equally large blocks, adding a ``GROUP`` hash that is equal within a group."""
+    return rows.orderBy(*by, *order).withColumn(GROUP, F.xxhash64(F.lit(0), *by))
+
+
+def group_starts(groups: np.ndarray) -> np.ndarray:
+    """The positions at which a run of equal ``GROUP`` values begins."""
+    return np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+
+
+def sums_within(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Running sums that begin anew at each of the ``starts``."""
+    sums = np.cumsum(values)
+    return sums - np.repeat((sums - values)[starts], np.diff(starts, append=len(values)))
 
 
 def running_totals(
     rows: DataFrame, order: Order, totals: dict[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add running sums, each row's own value included; ``totals`` maps new names to columns.
+    """Add running sums, each row's own value included, in one shuffle.
 
-    The sums restart for each group of the non-null keys ``by``. ``order`` must tell the rows of a
-    group apart.
+    ``totals`` maps new names to columns of non-null integers. The sums restart for each group of
+    the non-null keys ``by``. Rows that ``order`` doesn't tell apart take their turns in any order.
     """
-    in_block = Window.partitionBy(BLOCK, *by).orderBy(*order)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = stage(
-        in_range_blocks(rows, [*by, *order]).withColumns(
-            {name: F.sum(column).over(so_far) for name, column in totals.items()}
-        )
-    )
-    carries = {name: f"_carry_{name}" for name in totals}
-    carried = _carried_sums(blocks, by, {carries[name]: totals[name] for name in totals})
-    return (
-        blocks.join(F.broadcast(carried), [BLOCK, *by], "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(carries[name]) for name in totals})
-        .drop(BLOCK, *carries.values())
-    )
-
-
-def _carried_sums(blocks: DataFrame, by: Sequence[str], sums: dict[str, str]) -> DataFrame:
-    """One row per block: what the group that was still open at its start had summed until then."""
-    parts = blocks.groupBy(BLOCK, *by).agg(*(F.sum(c).alias(name) for name, c in sums.items()))
-    last_parts = parts.groupBy(BLOCK).agg(F.max(F.struct(*by, *sums))).collect()
-    carried, open_group, open_sums = [], None, ()
-    for block, last_part in sorted(last_parts):
-        group, block_sums = last_part[: len(by)], last_part[len(by) :]
-        if open_group is not None:
-            carried.append((block, *open_group, *open_sums))
+
+    def sum_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_group, open_sums = None, {}
+        for batch in batches:
+            groups = batch[GROUP].to_numpy()
+            for name, column in totals.items():
+                values = batch[column].to_numpy().astype(np.int64)
+                values[0] += open_sums[name] if groups[0] == open_group else 0
+                sums = sums_within(values, group_starts(groups))
+                batch, open_sums[name] = batch.append_column(name, pa.array(sums)), sums[-1]
+            open_group = groups[-1]
+            yield batch
+
+    ordered = in_order(rows, by, order).withColumn(ROW, F.monotonically_increasing_id())
+    schema = StructType([*ordered.schema, *(StructField(name, LongType()) for name in totals)])
+    blocks = stage(ordered.mapInArrow(sum_block, schema))
+    blocks = blocks.withColumn(BLOCK, F.shiftright(ROW, ROW_BITS).cast("int"))
+    groups, *carries = (long_array(column)[F.col(BLOCK)] for column in _carried_sums(blocks, totals))
+    carried = (F.when(F.col(GROUP) == groups, carry).otherwise(0) for carry in carries)
+    return blocks.withColumns(
+        {name: F.col(name) + carry for name, carry in zip(totals, carried)}
+    ).drop(GROUP, ROW, BLOCK)
+
+
+def _carried_sums(blocks: DataFrame, names: Collection[str]) -> list[tuple[int, ...]]:
+    """By block number: the group that is open at a block's start, then each of its sums so far."""
+    last_row = F.array(*(F.max_by(name, ROW) for name in (GROUP, *names)))
+    lasts = dict(blocks.groupBy(BLOCK).agg(last_row).collect())
+    carried = [[0] * (1 + len(names))]
+    for block in range(max(lasts, default=0)):
+        open_group, *open_sums = carried[-1]
+        group, *sums = lasts.get(block, [open_group] + [0] * len(names))
         if group == open_group:
-            block_sums = [before + here for before, here in zip(open_sums, block_sums)]
-        open_group, open_sums = group, block_sums
-    return small_frame(blocks.sparkSession, carried, parts.schema)
+            sums = [before + here for before, here in zip(open_sums, sums)]
+        carried.append([group, *sums])
+    return list(zip(*carried))
 
 
 def exact_quantile(rows: DataFrame, column: str, share: float) -> float | None:

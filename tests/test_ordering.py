@@ -12,6 +12,15 @@ from gleanery.runtime.frames import small_frame
 from tests.support import physical_plan, tuples
 
 
+@pytest.fixture(scope="module")
+def short_batches(large_spark):
+    """A session in which a group also spans many of a task's batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    large_spark.conf.set(setting, 7)
+    yield large_spark
+    large_spark.conf.unset(setting)
+
+
 def test_numbers_have_no_gaps(large_spark):
     values = random.Random(1).sample(range(10**6), 500)
     rows = small_frame(large_spark, zip(values), "value bigint").repartition(3)
@@ -20,10 +29,10 @@ def test_numbers_have_no_gaps(large_spark):
     assert tuples(result.rows.select("number", "value")) == list(enumerate(sorted(values)[::-1], 1))
 
 
-def test_running_totals_carry_a_hot_group_through_its_blocks(large_spark):
+def test_running_totals_carry_a_hot_group_through_its_blocks(short_batches):
     groups = {"a": range(5), "hot": range(-50, 400), "z": range(30)}
     rows = [(group, value) for group, values in groups.items() for value in values]
-    frame = small_frame(large_spark, rows, "name string, value int")
+    frame = small_frame(short_batches, rows, "name string, value int")
     totals = running_totals(frame, ["value"], {"total": "value"}, by=["name"])
     expected = [total for values in groups.values() for total in accumulate(values)]
     assert [total for *_, total in tuples(totals)] == expected
@@ -41,7 +50,7 @@ def test_the_quantile_is_exact(large_spark, n, n_distinct):
     assert exact_quantile(rows, "x", 0.99) == values[-(-99 * n // 100) - 1]
 
 
-def test_counted_combinations_equal_enumerated_ones(large_spark):
+def test_counted_combinations_equal_enumerated_ones(short_batches):
     rng = random.Random(2)
     rows = [
         (rng.choice([1, 2, 2, 2, 2, 3]), rng.randrange(90) / 7, rng.randrange(3), rng.randrange(3))
@@ -55,7 +64,7 @@ def test_counted_combinations_equal_enumerated_ones(large_spark):
         gaps = [a - b for a, b in product(positives, negatives)]
         correct, tied = sum(gap > 0 for gap in gaps), gaps.count(0)
         expected.append((user, len(positives), len(negatives), correct, tied))
-    frame = small_frame(large_spark, rows, "user_id int, score double, p int, n int")
+    frame = small_frame(short_batches, rows, "user_id int, score double, p int, n int")
     counted = count_ordered_pairs(frame, ["user_id"], "score", F.col("p"), F.col("n"))
     assert tuples(counted) == expected
 
