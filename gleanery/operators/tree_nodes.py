@@ -1,16 +1,9 @@
-"""Looking inside a fitted tree: its nodes, and what it would predict if it were cut shorter."""
+"""The nodes of a tree that is small enough for a person to read."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-
-from gleanery.operators.features import FeatureSpace
-from gleanery.operators.joins import lookup
-from gleanery.operators.trees import Tree, apply_trees, predict_each
-from gleanery.runtime.frames import small_frame
-from gleanery.runtime.parallel import map_concurrently
-from gleanery.runtime.scratch import scratch_path
+from pyspark.sql import SparkSession
 
 NODE_SCHEMA = (
     "path string, feature int, threshold double, left_categories array<int>, "
@@ -53,33 +46,3 @@ def read_nodes(spark: SparkSession, model_path: str) -> list[Node]:
             yield from describe(node.rightChild, f"{path}R")
 
     return list(describe(0, ""))
-
-
-def predict_at_depths(
-    rows: DataFrame, space: FeatureSpace, cuts: Sequence[tuple[Tree, Mapping[str, int]]]
-) -> DataFrame:
-    """For each tree, add under each given name what it predicts when cut at the given depth."""
-    spark = rows.sparkSession
-    tables = map_concurrently(spark, lambda cut: _leaf_table(spark, *cut), cuts)
-    for (tree, depths), table in zip(cuts, tables):
-        if table is None:
-            rows = predict_each(rows, space, dict.fromkeys(depths, tree))
-        else:
-            with_leaf = apply_trees(rows, space, {"_leaf": tree}, "leafCol")
-            rows = lookup(with_leaf, table, "_leaf", "left").drop("_leaf")
-    return rows
-
-
-def _leaf_table(spark: SparkSession, tree: Tree, depths: Mapping[str, int]) -> DataFrame | None:
-    """Each leaf's number with its ancestors' predictions at the depths; None if nothing is cut."""
-    if min(depths.values()) >= tree.depth:
-        return None
-    path = scratch_path(spark, "tree")
-    tree.save(path)
-    nodes = {node.path: node for node in read_nodes(spark, path)}
-    leaves = (node.path for node in nodes.values() if node.feature is None)
-    table = (
-        (float(number), *(nodes[leaf[:depth]].prediction for depth in depths.values()))
-        for number, leaf in enumerate(leaves)
-    )
-    return small_frame(spark, table, ", ".join(["_leaf double", *(f"{n} int" for n in depths)]))

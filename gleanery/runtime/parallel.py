@@ -8,15 +8,17 @@ from contextvars import ContextVar, copy_context
 from typing import Any, NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.hashing import row_hash
 from gleanery.runtime.frames import estimated_bytes
 
 MAX_CONCURRENT_JOBS = 12
-# However many fits share the cores, none gets all its rows in one task.
+# No fit gets all its rows in one task.
 MIN_TASKS = 2
 MIN_BYTES_PER_TASK = 128 * 2**10
+DRAW, TASK = "_draw", "_task"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,9 +36,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_count(n_rows: int, cores: int, min_rows: int, max_rows: int) -> int:
-    """One task per core, as far as that leaves each between ``min_rows`` and ``max_rows``."""
-    return max(MIN_TASKS, math.ceil(n_rows / max_rows), min(cores, n_rows // min_rows))
+def task_count(n_rows: int, min_rows: int, max_rows: int) -> int:
+    """The partitions of a seeded fit, which must follow from its rows alone for it to repeat.
+
+    Their number and their size grow alike from ``min_rows`` on, until the size is ``max_rows``.
+    """
+    return max(MIN_TASKS, math.isqrt(n_rows // min_rows), math.ceil(n_rows / max_rows))
 
 
 def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
@@ -88,14 +93,21 @@ class CachedRows(NamedTuple):
     n_tasks: int
 
 
-@contextmanager
-def cached_for_fitting(rows: DataFrame, n_tasks: int) -> Iterator[CachedRows]:
-    """Keep rows in equal partitions, in memory or on disk, for the many passes of a fit.
+def deal_out(rows: DataFrame, n_tasks: int, *columns: Column | str) -> DataFrame:
+    """Spread some columns evenly over tasks, with each row's ``DRAW`` and ``TASK`` number.
 
-    Each partition is put in a fixed order. Seeded sampling then draws the same rows in every run,
-    and again if a lost partition has to be recomputed.
+    Both come from all the row's values, its id included. So they don't depend on how the input was
+    partitioned, and a flood of equal features is spread like any other rows.
     """
-    cached = rows.repartition(n_tasks).sortWithinPartitions(F.xxhash64(*rows.columns)).persist()
+    drawn = rows.select(*columns, row_hash(rows).alias(DRAW))
+    dealt = drawn.withColumn(TASK, F.pmod(DRAW, F.lit(n_tasks)).cast("int"))
+    return dealt.repartitionById(n_tasks, TASK)
+
+
+@contextmanager
+def cached_for_fitting(rows: DataFrame, n_tasks: int) -> Iterator[CachedRows]:
+    """Keep rows, in memory or on disk, for the many passes of one or more fits."""
+    cached = rows.persist()
     try:
         yield CachedRows(cached, n_tasks)
     finally:
