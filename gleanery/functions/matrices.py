@@ -1,6 +1,9 @@
 """Dense arithmetic on one Arrow batch, for the products that Spark SQL has no function for."""
 
+from typing import NamedTuple
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # Intermediate matrices are cut to this many cells, which bounds a task's memory.
@@ -44,28 +47,50 @@ def _squared_norms(rows: np.ndarray) -> np.ndarray:
     return np.square(rows).sum(axis=1)
 
 
+class TopLists(NamedTuple):
+    """For each query, the ``ids`` and ``scores`` of its best items. A free place scores -inf."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def empty(cls, n_queries: int, n: int) -> "TopLists":
+        """Lists of ``n`` free places."""
+        return cls(np.zeros((n_queries, n), np.int64), np.full((n_queries, n), -np.inf, np.float32))
+
+
 def top_products(
-    queries: np.ndarray, item_ids: np.ndarray, items: np.ndarray, n: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the ids and scores of the ``n`` items with the greatest dot product.
+    queries: np.ndarray,
+    item_ids: np.ndarray,
+    items: np.ndarray,
+    so_far: TopLists,
+    barred: np.ndarray = np.zeros((2, 0), np.int64),
+) -> TopLists:
+    """Improve each query's list with the items that have the greatest dot product with it.
 
-    Items are visited by falling norm, and a query stops once no shorter item can reach its n-th
+    ``barred`` has a column of a query's position and an item's id for each pair to pass over.
+    Items are visited by falling norm, and a query stops once no shorter item can reach its last
     score. Scores are rounded to single precision, so equal items tie and the smaller id wins.
     """
-    n = min(n, len(items))
+    best_ids, best = so_far.ids.copy(), so_far.scores.copy()
+    n = best.shape[1]
     norms = np.sqrt(_squared_norms(items))
     reach = np.sqrt(_squared_norms(queries)) * SCORE_SLACK
-    best_ids = np.zeros((len(queries), n), np.int64)
-    best = np.full((len(queries), n), -np.inf, np.float32)
     by_norm = np.argsort(-norms)
+    turns = pd.Index(item_ids[by_norm]).get_indexer(barred[1])
+    barred, turns = barred[:, np.argsort(turns)], np.sort(turns)
     step = min(MAX_ITEMS_PER_TILE, max(1, MAX_CELLS // max(1, len(queries))))
     for start in range(0, len(items), step):
         tile = by_norm[start : start + step]
-        active = np.flatnonzero(reach * norms[tile[0]] >= best[:, -1])
-        if not len(active):
+        is_active = reach * norms[tile[0]] >= best[:, -1]
+        if not is_active.any():
             break
-        tile = tile[np.argsort(item_ids[tile])]
+        tile, active = tile[np.argsort(item_ids[tile])], np.flatnonzero(is_active)
         scores = (queries[active] @ items[tile].T).astype(np.float32)
+        in_tile = barred[:, slice(*np.searchsorted(turns, [start, start + step]))]
+        rows, ids = in_tile[:, is_active[in_tile[0]]]
+        scores[np.searchsorted(active, rows), np.searchsorted(item_ids[tile], ids)] = -np.inf
+
         improved = scores.max(axis=1) >= best[active, -1]
         active = active[improved]
         columns, scores = _row_tops(scores[improved], min(n, len(tile)))
@@ -74,7 +99,7 @@ def top_products(
         keep = np.lexsort((ids, -scores))[:, :n]
         best_ids[active] = np.take_along_axis(ids, keep, axis=1)
         best[active] = np.take_along_axis(scores, keep, axis=1)
-    return best_ids, best.astype(np.float64)
+    return TopLists(best_ids, best)
 
 
 def _row_tops(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -34,8 +34,11 @@ def ensure_shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing ``scratch_scope``, or the application, ends."""
-    folder = _scope_folder.get() or _application_folder(spark)
-    return f"{folder.path}/{label}-{uuid4().hex[:12]}"
+    return f"{_current_folder(spark).path}/{label}-{uuid4().hex[:12]}"
+
+
+def _current_folder(spark: SparkSession) -> TransientFolder:
+    return _scope_folder.get() or _application_folder(spark)
 
 
 def _application_folder(spark: SparkSession) -> TransientFolder:
@@ -64,7 +67,25 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes partition-dependent values such as row numbers, and tells the
     optimizer the true size. Unlike a checkpoint, later readers scan only the columns they use.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+class Relay:
+    """Stages the successive states of a loop, and frees each one when the next has been written."""
+
+    def __init__(self):
+        self._folder: TransientFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like ``stage``. What the call before returned can no longer be read afterwards."""
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = TransientFolder(spark, _current_folder(spark).path)
+        staged = _write_and_read(rows, f"{self._folder.path}/state")
+        if previous:
+            previous.remove()
+        return staged
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,14 +1,17 @@
 """Whole jobs from plain files to the outputs that they promise, and the reuse of saved models."""
 
+import numpy as np
 import pytest
 
 from gleanery import cli
+from gleanery.operators.factorization import FactorModel
 from gleanery.operators.features import Scaler
 from gleanery.operators.splits import refit_set
 from gleanery.plans import (
     cover,
     cover_models,
     cover_studies,
+    ingest_sql,
     linkage,
     recommender,
     traffic,
@@ -18,7 +21,7 @@ from gleanery.sources import tables
 from gleanery.sources.store import Store
 from gleanery.streaming.linkage import MATCHES
 from tests import odd_tables
-from tests.support import assert_same_rows, text_lines, tuples, write_files
+from tests.support import assert_same_rows, run_sql, text_lines, tuples, write_files
 
 BLOCK = """\
 id_1,id_2,s0,s1,s2,s3,s4,s5,s6,s7,s8,is_match
@@ -118,8 +121,13 @@ def test_saved_factors_recommend_without_fitting(spark, odd_dir, tmp_path):
     model = f"{tmp_path}/model"
     recommender.run_fit_recommender(spark, archive, aliases, model)
     shown = recommender.run_user_check(spark, 99, model, archive, names, n_artists=20)
-    sizes = dict(shown.groupBy("list").count().collect())
-    assert sizes["played"] == 88 and 0 < sizes["recommended"] <= 21
+    saved = FactorModel.load(spark, model)
+    own = saved.users.where("user_id = 99").first().factors
+    ranking = sorted((-np.float32(np.dot(own, a.factors)), a[0]) for a in saved.artists.collect())
+    lists = {"recommended": [artist for _, artist in ranking[:20]], "played": range(-3, 168)}
+    lines = tuples(run_sql(odd_dir, ingest_sql.ARTIST_NAMES))
+    named = [(kind, 99, *line[1:]) for kind in lists for line in lines if line[1] in lists[kind]]
+    assert_same_rows(shown, named)
     assert recommender.run_user_check(spark, 12345, model, archive, names).isEmpty()
 
 
