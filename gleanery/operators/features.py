@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +57,13 @@ def collapse_one_hot(rows: DataFrame, blocks: Sequence[range]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scaler:
-    """Each feature's mean and population standard deviation."""
+    """Each feature's mean and population standard deviation over ``n`` rows."""
 
+    n: int
     means: tuple[float, ...]
     stdevs: tuple[float, ...]
 
-    SCHEMA = "feature int, mean double, stdev double"
+    SCHEMA = "feature int, n bigint, mean double, stdev double"
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Scaler":
@@ -71,12 +73,32 @@ class Scaler:
     @classmethod
     def from_frame(cls, stats: DataFrame) -> "Scaler":
         """Read what ``to_frame`` gave, such as a table saved by an earlier run."""
-        features = sorted(stats.select("feature", "mean", "stdev").collect())
-        return cls(tuple(row.mean for row in features), tuple(row.stdev for row in features))
+        rows = sorted(stats.select("feature", "n", "mean", "stdev").collect())
+        n = max((row.n for row in rows), default=0)
+        return cls(n, tuple(row.mean for row in rows), tuple(row.stdev for row in rows))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per feature."""
-        return small_frame(spark, zip(range(len(self.means)), self.means, self.stdevs), self.SCHEMA)
+        rows = ((i, self.n, *both) for i, both in enumerate(zip(self.means, self.stdevs)))
+        return small_frame(spark, rows, self.SCHEMA)
+
+    def merge(self, other: "Scaler") -> "Scaler":
+        """The scaler of the rows of both."""
+        if not self.n or not other.n:
+            return self if self.n else other
+        share = other.n / (self.n + other.n)
+        gaps = np.subtract(other.means, self.means)
+        within = (1 - share) * np.square(self.stdevs) + share * np.square(other.stdevs)
+        means, stdevs = self.means + share * gaps, np.sqrt(within + share * (1 - share) * gaps**2)
+        return Scaler(self.n + other.n, tuple(means.tolist()), tuple(stdevs.tolist()))
+
+    def to_scale(self, points: np.ndarray) -> np.ndarray:
+        """``standardize`` for a few points in a matrix."""
+        return (points - self.means) / np.where(self.stdevs, self.stdevs, np.inf)
+
+    def to_units(self, points: np.ndarray) -> np.ndarray:
+        """Standardized points in their original units."""
+        return points * self.stdevs + self.means
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Subtract the means and divide by the deviations; a constant feature becomes 0."""
