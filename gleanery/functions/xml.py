@@ -4,7 +4,6 @@ Spark's ``xpath`` fails the whole job on one broken record and cannot give an el
 that of its children, so this step uses the standard library's parser on Arrow batches.
 """
 
-from xml.etree.ElementTree import TreeBuilder
 from xml.parsers.expat import ExpatError, ParserCreate
 
 import pyarrow as pa
@@ -32,23 +31,39 @@ def _parse_batch(records: pa.Array) -> pa.Array:
 
 
 def _parse(record: bytes) -> dict:
+    """Check a record and keep just the text inside its id and major topics; no tree is built."""
     # Without namespace processing, a prefix declared outside the record is no error.
-    parser, builder = ParserCreate("utf-8"), TreeBuilder()
+    parser = ParserCreate("utf-8")
     parser.buffer_text = True
-    parser.StartElementHandler = builder.start
-    parser.EndElementHandler = builder.end
-    parser.CharacterDataHandler = builder.data
+    # An element's text is a span of ``chunks``, known in full when its end tag comes.
+    chunks, ids, topics, open_spans = [], [], [], {}
+    depth = 0
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        nonlocal depth
+        depth += 1
+        if name == TOPIC_ELEMENT and attributes.get(MAJOR_ATTRIBUTE) == MAJOR_VALUE:
+            kept = topics
+        elif name == ID_ELEMENT and depth == 2:
+            kept = ids
+        else:
+            return
+        open_spans[depth] = [len(chunks)]
+        kept.append(open_spans[depth])
+        parser.CharacterDataHandler = chunks.append
+
+    def end(_: str) -> None:
+        nonlocal depth
+        if depth in open_spans:
+            open_spans.pop(depth).append(len(chunks))
+            if not open_spans:
+                parser.CharacterDataHandler = None
+        depth -= 1
+
+    parser.StartElementHandler, parser.EndElementHandler = start, end
     try:
         parser.Parse(record, True)
     except ExpatError as error:
         return {"reason": f"XML error: {error}"}
-    citation = builder.close()
-    identifier = citation.find(ID_ELEMENT)
-    return {
-        "pmid": None if identifier is None else "".join(identifier.itertext()),
-        "topics": [
-            "".join(element.itertext())
-            for element in citation.iter(TOPIC_ELEMENT)
-            if element.get(MAJOR_ATTRIBUTE) == MAJOR_VALUE
-        ],
-    }
+    ids, topics = (["".join(chunks[a:b]) for a, b in spans] for spans in (ids, topics))
+    return {"pmid": ids[0] if ids else None, "topics": topics}

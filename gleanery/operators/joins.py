@@ -47,9 +47,6 @@ def lookup(
         threshold > 0 and _measured_bytes(table) <= threshold * MEASURED_SIZE_ALLOWANCE
     ):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        # Hot keys are not known in advance, but the size of a micro-batch bounds them.
-        return rows.join(table, keys, how)
     return salted_join(rows, table, keys, how, strategy)
 
 

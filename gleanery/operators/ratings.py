@@ -56,6 +56,16 @@ def artist_totals(ratings: DataFrame) -> DataFrame:
     )
 
 
+def canonical_totals(totals: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``artist_totals`` of reported ids, added up under their targets."""
+    targets = aliases.select(F.col("alias_id").alias("artist_id"), "canonical_id")
+    return (
+        totals.join(targets, "artist_id", "left")
+        .groupBy(F.coalesce("canonical_id", "artist_id").alias("artist_id"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_ratings", "total_plays")))
+    )
+
+
 def pair_totals(ratings: DataFrame) -> DataFrame:
     """``total_plays`` for each user and artist."""
     return ratings.groupBy(*PAIR).agg(F.sum("play_count").alias("total_plays"))

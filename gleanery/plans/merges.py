@@ -12,11 +12,10 @@ from gleanery.plans.listening import read_ratings
 from gleanery.runtime.scratch import scratch_path, stage
 from gleanery.sources import layouts, tables
 from gleanery.sources.citations import admit_citations
-from gleanery.sources.ledger import claim_new_files
+from gleanery.sources.ledger import claim_new_lines, claim_new_records
 from gleanery.sources.lines import read_lines
 from gleanery.sources.parsing import admit_lines
 from gleanery.sources.store import Commit, Store, StoredTable
-from gleanery.sources.xml_records import read_xml_files, split_records
 
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
@@ -54,7 +53,7 @@ def run_merge_pairs(
     """
     store, offered = Store(spark, store_path), read_lines(spark, input_path)
     with store.commit() as commit:
-        lines = claim_new_files(commit, offered, ["file_name"], "raw_line", names_recur=True)
+        lines = claim_new_lines(commit, offered, ordered=True)
         delivered = admit_lines(lines, layouts.PAIRS, commit, strict)
         latest = (
             delivered.groupBy(*PAIR_ARCHIVE.keys)
@@ -86,9 +85,9 @@ def run_merge_plays(
     """Add play files to the stored totals. A file that was added before is passed over."""
     store = Store(spark, store_path)
     with store.commit() as commit:
-        aliases = run_load_aliases(spark, alias_path, commit.folder("aliases"), strict)
+        aliases = run_load_aliases(spark, alias_path, commit.attach("aliases"), strict)
         offered = read_lines(spark, input_path, numbered=False)
-        lines = claim_new_files(commit, offered, ["file_name"], "raw_line")
+        lines = claim_new_lines(commit, offered, ordered=False)
         plays = admit_lines(lines, layouts.PLAYS, commit, strict)
         added = stage(ratings.pair_totals(ratings.canonicalize(plays, aliases)))
         parts = store.read_matching(PLAY_TOTALS, added).unionByName(
@@ -108,22 +107,20 @@ def run_merge_citations(
 ) -> DataFrame:
     """Upsert XML files into the stored citations, where the latest revision of each one wins.
 
-    Files may come in any order, and one that was merged before is passed over.
+    A file that was merged before is passed over. The files of a table have ids and may come in any
+    order; those of a folder are later than all that were merged before them.
     """
     store = Store(spark, store_path)
     with store.commit() as commit:
-        # An empty file is a failed transfer; it must not keep its replacement out.
-        offered = read_xml_files(spark, input_path).where(F.col("xml_text") != "")
-        files = claim_new_files(commit, offered, ["file_id", "file_name"], "xml_text")
-        upsert_citations(commit, files, strict)
+        upsert_citations(commit, claim_new_records(commit, input_path), strict)
     return store.read(CITATIONS)
 
 
 def upsert_citations(
-    commit: Commit, files: DataFrame, strict: bool = False
+    commit: Commit, offered: DataFrame, strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge the files' records into ``CITATIONS``; return the affected rows before and after."""
-    records = admit_citations(split_records(files), commit, strict)
+    """Merge XML records into ``CITATIONS``; return the affected rows before and after."""
+    records = admit_citations(offered, commit, strict)
     before = commit.store.read_matching(CITATIONS, records)
     versions = before.unionByName(records.withColumn("n_versions", F.lit(1)))
     return before, commit.write(CITATIONS, latest_revisions(versions))

@@ -1,5 +1,6 @@
 """Path operations through Hadoop, so that they work on every store that Spark can read."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -15,6 +16,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names one existing file, rather than a folder or a pattern."""
     filesystem, location = _locate(spark, path)
@@ -33,10 +40,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listed}".split(f",{paths[0].getParent()}/")[1:])
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole or not at all. Gives False if the path is taken."""
     filesystem, location = _locate(spark, path)
-    filesystem.create(location, False).close()
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    return not filesystem.exists(location) and filesystem.rename(draft, location)
 
 
 class TransientFolder:

@@ -27,6 +27,16 @@ def needs_shuffle(rows: DataFrame) -> bool:
     return "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same scan, planned once, so that every pass over it finds each row in the same place.
+
+    Otherwise Spark cuts the files anew for each query, by the number of cores at that moment.
+    """
+    spark, plan = scan.sparkSession, scan._jdf.queryExecution()
+    fixed = spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), scan._jdf.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 def unused_name(stem: str, *frames: DataFrame) -> str:
     """A name for a working column that no column of the frames has."""
     taken = {name.lower() for frame in frames for name in frame.columns}

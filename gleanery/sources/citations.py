@@ -34,11 +34,15 @@ def land_citations(records: DataFrame, path: str, strict: bool = False) -> DataF
     return write_by_status(checked, path).select(*CITATION_COLUMNS)
 
 
+def check_identified(records: DataFrame, strict: bool = False) -> DataFrame:
+    """``check_citations``, with the well-formed records that lack an id set aside."""
+    anonymous = {f"the record has no {ID_ELEMENT}": F.coalesce("pmid", F.lit("")) == ""}
+    return _for_keeping(set_aside(check_citations(records, strict), anonymous))
+
+
 def admit_citations(records: DataFrame, commit: Commit, strict: bool = False) -> DataFrame:
     """The well-formed records that have an id; the others go to the commit's quarantine."""
-    anonymous = {f"the record has no {ID_ELEMENT}": F.coalesce("pmid", F.lit("")) == ""}
-    checked = _for_keeping(set_aside(check_citations(records, strict), anonymous))
-    return commit.admit(checked).select(*CITATION_COLUMNS)
+    return commit.admit(check_identified(records, strict)).select(*CITATION_COLUMNS)
 
 
 def _for_keeping(checked: DataFrame) -> DataFrame:

@@ -1,41 +1,70 @@
-"""Remembering which delivered files a store has merged, so that none is merged twice."""
+"""Remembering which delivered files a store has merged, so that none is merged twice.
+
+A file is known by its name and its content, wherever it lies. So a copy in another folder is passed
+over, and another file of the same name is not.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
 from gleanery.sources.store import Commit, StoredTable
+from gleanery.sources.tables import is_table_path
+from gleanery.sources.xml_records import read_xml
 
-MERGED_FILES = StoredTable("merged_files", "file string, checksum decimal(38, 0), file_path string")
+MERGED_TEXT_FILES = StoredTable(
+    "merged_files", "file string, checksum decimal(38, 0), file_path string"
+)
+MERGED_XML_FILES = StoredTable(
+    "merged_files", "file string, checksum decimal(38, 0), file_id bigint"
+)
 
 
-def claim_new_files(
-    commit: Commit,
-    offered: DataFrame,
-    identity: Sequence[str],
-    content: str,
-    names_recur: bool = False,
-) -> DataFrame:
-    """Keep the rows of the files that the store hasn't merged, and note those files as merged.
+def claim_new_lines(commit: Commit, lines: DataFrame, ordered: bool) -> DataFrame:
+    """Keep the lines of the files that the store hasn't merged, and note those files as merged.
 
-    A file is known by its ``identity`` columns, wherever it lies. If a known name comes with other
-    ``content``, neither adding nor dropping it is safe, and the commit fails; with ``names_recur``
-    it counts as a new file instead.
+    Where the lines are ``ordered``, the same lines in another order are another file.
     """
-    offered = offered.withColumn("file", F.concat_ws(" ", *identity))
-    checksum = F.sum(F.xxhash64(content).cast("decimal(28, 0)")).alias("checksum")
-    copies = offered.groupBy("file", "file_path").agg(checksum, F.lit(True).alias("is_new"))
-    merged = commit.store.read(MERGED_FILES).withColumn("is_new", F.lit(False))
-    conflict = F.raise_error(F.format_string("The file %s came with different contents", "file"))
-    is_new = F.when(F.min("checksum") == F.max("checksum"), F.every("is_new")).otherwise(conflict)
+    content = [F.col("raw_line")]
+    placed = lines
+    if ordered:
+        firsts = lines.groupBy("file_path").agg(F.min("line_id").alias("first_id"))
+        placed = lookup(lines, firsts, "file_path")
+        content.append(F.col("line_id") - F.col("first_id"))
+    claimed = _claim(commit, MERGED_TEXT_FILES, placed, "file_path", ["file_name"], content)
+    return lookup(lines, claimed, "file_path", "left_semi")
+
+
+def claim_new_records(commit: Commit, *paths: str) -> DataFrame:
+    """The records of the XML files that the store hasn't merged, which are then noted as merged.
+
+    Files are numbered on from the greatest id in the ledger, so a later delivery revises an earlier
+    one. Those in a ``.parquet`` table have their own ids, which count as part of their names.
+    """
+    last_id = commit.store.read(MERGED_XML_FILES).agg(F.max("file_id")).first()[0] or 0
+    records = read_xml(commit.store.spark, *paths, first_id=last_id + 1).records
+    name = ["file_id", "file_name"] if is_table_path(paths[0]) else ["file_name"]
+    claimed = _claim(commit, MERGED_XML_FILES, records, "file_id", name, ["record_no", "record_xml"])
+    return lookup(records, claimed, "file_id", "left_semi")
+
+
+def _claim(
+    commit: Commit,
+    ledger: StoredTable,
+    rows: DataFrame,
+    copy: str,
+    name: Sequence[str],
+    content: Sequence[Column | str],
+) -> DataFrame:
+    """The first ``copy`` of each file with a new name or content."""
+    checksum = F.sum(F.xxhash64(*content).cast("decimal(28, 0)")).alias("checksum")
     unseen = (
-        copies.unionByName(merged)
-        .groupBy("file", F.when(F.lit(names_recur), F.col("checksum")))
-        .agg(*(F.min(name).alias(name) for name in ("checksum", "file_path")), is_new.alias("new"))
-        .where("new")
+        rows.groupBy(F.concat_ws(" ", *name).alias("file"), copy)
+        .agg(checksum)
+        .join(commit.store.read(ledger), ["file", "checksum"], "left_anti")
+        .groupBy("file", "checksum")
+        .agg(F.min(copy).alias(copy))
     )
-    claimed = commit.write(MERGED_FILES, unseen.select("file", "checksum", "file_path"))
-    copy = ["file", "file_path"]
-    return lookup(offered, claimed.select(*copy), copy, "left_semi").drop("file")
+    return commit.write(ledger, unseen).select(copy)

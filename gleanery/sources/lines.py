@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
 from gleanery.operators.ordering import running_totals
+from gleanery.runtime.frames import with_fixed_splits
 from gleanery.runtime.parallel import spread_if_small
-from gleanery.runtime.scratch import stage
 from gleanery.sources.tables import LINE_SCHEMA, is_table_path
 
 LINE_COLUMNS = ("line_id", "file_name", "file_path", "raw_line")
@@ -44,12 +44,13 @@ def text_lines(scan: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame, first: int = 1) -> DataFrame:
     """Number text lines by file path, then position, however Spark has split the files.
 
-    Lines that came from a table keep their ids.
+    A first pass counts the lines of each split, and no text is copied. Lines that came from a table
+    keep their ids.
     """
     if SPLIT_START not in lines.columns:
         return lines
     split = ["file_path", SPLIT_START]
-    scanned = stage(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    scanned = with_fixed_splits(lines.withColumn("line_id", F.monotonically_increasing_id()))
     splits = scanned.groupBy(*split).agg(F.count("*").alias("n"), F.max("line_id").alias("last"))
     shifts = running_totals(splits, split, {"so_far": "n"}).select(
         *split, (F.col("so_far") + (first - 1) - F.col("last")).alias("shift")

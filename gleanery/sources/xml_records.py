@@ -1,21 +1,25 @@
 """Cutting XML files into records that run from a start tag through the first end tag after it."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
 from gleanery.operators.ordering import running_totals
+from gleanery.runtime.frames import small_frame, with_fixed_splits
 from gleanery.runtime.parallel import spread_if_small
 from gleanery.runtime.scratch import stage
 from gleanery.sources.tables import CITATION_FILES, is_table_path
 
 RECORD_KEY = ("file_id", "file_name", "record_no")
-# A larger file is read in pieces by many tasks, unless it is compressed.
-MAX_WHOLE_FILE_BYTES = 64 * 2**20
-COMPRESSED_NAME = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 BYTE_CHARSET = "ISO-8859-1"
+# Spark writes the address of a file without a host with three slashes or with one.
+EMPTY_HOST = ":///"
 
 
 @dataclass(frozen=True)
@@ -25,72 +29,75 @@ class Tags:
     start: str
     end: str
 
+    def __post_init__(self):
+        if not self.start or len(self.end) < 2 or self.end[0] in self.end[1:]:
+            raise ValueError("An end tag must begin with a character that it doesn't repeat.")
+
 
 # The space keeps the enclosing <MedlineCitationSet> from opening a record.
 CITATION_TAGS = Tags("<MedlineCitation ", "</MedlineCitation>")
 
 
-def read_records(
-    spark: SparkSession,
-    path: str,
-    tags: Tags = CITATION_TAGS,
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The records of XML files of any size, or of a ``.parquet`` table; see ``split_records``."""
-    if is_table_path(path):
-        return split_records(read_xml_files(spark, path), tags)
-    compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
-    large = (F.col("_metadata.file_size") > max_whole_file_bytes) & ~compressed
-    records = split_records(whole_files(spark.read.text(path, wholetext=True).where(~large)), tags)
-    pieces = spark.read.text(path, lineSep=tags.end).where(large)
-    return records if pieces.isEmpty() else records.unionByName(_assemble_records(pieces, tags))
-
-
-def read_xml_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id``, ``file_name``, ``file_path`` and ``xml_text`` of files, or of a file table."""
-    if is_table_path(path):
-        return table_files(spread_if_small(CITATION_FILES.read_path(spark, path), "file_id"))
-    return whole_files(spark.read.text(path, wholetext=True))
+class XmlDelivery(NamedTuple):
+    """Three views of the same files, each with their ``file_id``.
 
+    Attributes:
+        files: Every file with its ``file_name``, also an empty one.
+        records: Each record's exact ``record_xml``, and its ``record_no`` from 1 within the file. A
+            start tag inside an open record is content, and one that is never closed opens none.
+        gaps: The ``text`` outside all records, cut at records and at stray end tags.
+    """
 
-def table_files(scan: DataFrame) -> DataFrame:
-    """Files from a scan of a file table, in which a file's name is all there is to its path."""
-    return scan.withColumn("file_path", F.col("file_name"))
+    files: DataFrame
+    records: DataFrame
+    gaps: DataFrame
 
 
-def whole_files(scan: DataFrame) -> DataFrame:
-    """Files from a batch or streaming scan of whole texts."""
-    return scan.select(*_file_columns(), F.col("value").alias("xml_text"))
+def read_records(spark: SparkSession, path: str, tags: Tags = CITATION_TAGS) -> DataFrame:
+    """The ``records`` of ``read_xml``."""
+    return read_xml(spark, path, tags=tags).records
 
 
-def _file_columns() -> list[Column]:
-    """A file's id is the digits of its name, extensions aside, or 0 without any.
+def read_xml(
+    spark: SparkSession, *paths: str, tags: Tags = CITATION_TAGS, first_id: int = 1
+) -> XmlDelivery:
+    """Read plain or compressed XML files of any size, or a ``.parquet`` table of whole files.
 
-    Unlike a position in a listing, that stays the same from run to run. Files are ordered by this
-    number and then by name.
+    Files are read from one end tag to the next and never held whole. They are numbered from
+    ``first_id`` in the order of their paths, in which runs of digits compare as numbers.
     """
-    name = F.col("_metadata.file_name")
-    digits = F.regexp_replace(name, r"\.[A-Za-z]\w*+(?=\.|\z)|[^0-9]", "")
-    return [
-        F.zeroifnull(F.right(digits, F.lit(18)).try_cast("long")).alias("file_id"),
-        name.alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-    ]
-
+    if is_table_path(paths[0]):
+        table = spark.read.schema(CITATION_FILES.schema).parquet(*paths)
+        return split_table(spread_if_small(table, "file_id"), tags)
+    scan = _scan_pieces(spark, paths, tags.end)
+    files = _number_files(spark, scan.inputFiles(), first_id)
+    # This counter is only evaluated, and so only advances, on the pieces that hold a start tag.
+    opened_no = F.when(F.col("piece").contains(tags.start), F.monotonically_increasing_id())
+    pieces = with_fixed_splits(scan.withColumn("opened_no", opened_no))
+    splits = stage(_count_records(pieces, paths, tags).join(files, "file_path"))
+
+    placed = lookup(pieces, splits, ["file_path", "split_start"])
+    placed = placed.withColumn("record_no", F.expr("int(opened_no + shift)"))
+    is_record = F.col("record_no") <= F.col("n_records")
+    return XmlDelivery(
+        files.drop("file_path"),
+        placed.where(is_record).select(*RECORD_KEY, _record_in("piece", tags)),
+        placed.select("file_id", _gap_in("piece", is_record, tags)),
+    )
 
-def split_records(files: DataFrame, tags: Tags = CITATION_TAGS) -> DataFrame:
-    """One row per record, with its exact text as ``record_xml``; no shuffle.
 
-    ``record_no`` counts from 1 within the file. A start tag inside an open record is content, and
-    one that is never closed gives nothing.
-    """
+def split_table(files: DataFrame, tags: Tags = CITATION_TAGS) -> XmlDelivery:
+    """Cut up rows that hold whole files as ``xml_text``, without a shuffle."""
     # Every piece but the last was closed by an end tag, and holds a record if it has a start tag.
-    pieces = files.withColumn("pieces", _cut_at("xml_text", tags.end))
+    cut = files.withColumn("pieces", _cut_at("xml_text", tags.end))
     closed = F.slice("pieces", 1, F.size("pieces") - 1)
     opened = F.filter(closed, lambda piece: piece.contains(tags.start))
-    return pieces.select("file_id", "file_name", F.posexplode(opened).alias("at", "piece")).select(
-        "file_id", "file_name", (F.col("at") + 1).alias("record_no"), _record_in("piece", tags)
+    records = cut.select("file_id", "file_name", F.posexplode(opened)).select(
+        "file_id", "file_name", (F.col("pos") + 1).alias("record_no"), _record_in("col", tags)
     )
+    backwards = cut.select("file_id", F.posexplode(F.reverse("pieces")))
+    gaps = backwards.select("file_id", _gap_in("col", F.col("pos") > 0, tags))
+    return XmlDelivery(files.select("file_id", "file_name"), records, gaps)
 
 
 def _cut_at(text: str, tag: str) -> Column:
@@ -106,32 +113,64 @@ def _record_in(piece: str, tags: Tags) -> Column:
     return F.concat(from_start, F.lit(tags.end)).alias("record_xml")
 
 
-def _assemble_records(scan: DataFrame, tags: Tags) -> DataFrame:
-    """The same records from a scan that has cut the files at their end tags."""
-    pieces = stage(
-        scan.select(
-            *_file_columns(),
-            "_metadata.file_size",
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row"),
-            (F.octet_length("value") + len(tags.end.encode())).alias("closed_size"),
-            F.col("value").contains(tags.start).alias("opened"),
-            "value",
+def _gap_in(piece: str, is_closed: Column, tags: Tags) -> Column:
+    before_record = F.substring_index(piece, tags.start, 1)
+    return F.when(is_closed, before_record).otherwise(F.col(piece)).alias("text")
+
+
+def _number_files(spark: SparkSession, addresses: list[str], first_id: int) -> DataFrame:
+    def natural_order(address: str) -> tuple:
+        parts = re.split("([0-9]+)", unquote(address))
+        return [int(part) if at % 2 else part for at, part in enumerate(parts)], address
+
+    rows = (
+        (file_id, unquote(address.rpartition("/")[2]), address.replace(EMPTY_HOST, ":/"))
+        for file_id, address in enumerate(sorted(addresses, key=natural_order), first_id)
+    )
+    return small_frame(spark, rows, "file_id bigint, file_name string, file_path string")
+
+
+def _scan_pieces(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
+    return spark.read.text(list(paths), lineSep=separator).select(
+        F.replace("_metadata.file_path", F.lit(EMPTY_HOST), F.lit(":/")).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("piece"),
+    )
+
+
+def _count_records(pieces: DataFrame, paths: Sequence[str], tags: Tags) -> DataFrame:
+    """Per split: the ``shift`` from ``opened_no`` to the record number, and its file's total."""
+    splits = (
+        pieces.withColumn("row", F.monotonically_increasing_id())
+        .groupBy("file_path", "split_start")
+        .agg(
+            F.count("opened_no").alias("n"),
+            F.max("opened_no").alias("last"),
+            F.max_by(F.isnotnull("opened_no"), "row").alias("ends_opened"),
         )
     )
-    # The scan doesn't tell whether a file's last piece was closed, but the sizes do.
-    unclosed = (
-        pieces.groupBy("file_path", "file_size")
-        .agg(F.expr("max(struct(split_start, row)) AS last"), F.expr("sum(closed_size) AS size"))
-        .where("size > file_size")
-        .select("last.row")
+    splits = running_totals(splits, ["split_start"], {"so_far": "n"}, by=["file_path"])
+    ends = splits.groupBy("file_path").agg(F.max("so_far"), F.max_by("ends_opened", "split_start"))
+    ends = ends.collect()
+    doubtful = [path for path, _, ends_opened in ends if ends_opened]
+    cut_off = _not_ending_in(pieces.sparkSession, paths, doubtful, tags.end) if doubtful else ()
+    totals = [(path, n_opened - (path in cut_off)) for path, n_opened, _ in ends]
+    return splits.selectExpr("file_path", "split_start", "so_far - last AS shift").join(
+        small_frame(pieces.sparkSession, totals, "file_path string, n_records bigint"), "file_path"
+    )
+
+
+def _not_ending_in(spark: SparkSession, paths: Sequence[str], files: list[str], tag: str) -> set[str]:
+    """A scan doesn't tell whether a file's last piece was closed, so these files are read again.
+
+    Cut at all of the tag but its last character, a file that ends in the tag leaves just that.
+    """
+    pieces = _scan_pieces(spark, paths, tag[:-1]).where(F.col("file_path").isin(files))
+    last = (
+        pieces.withColumn("row", F.monotonically_increasing_id())
+        .groupBy("file_path", "split_start")
+        .agg(F.max_by(F.col("piece") == tag[-1], "row").alias("is_closed"))
+        .groupBy("file_path")
+        .agg(F.max_by("is_closed", "split_start"))
     )
-    records = lookup(pieces.where("opened"), unclosed, "row", "left_anti")
-
-    split = ["file_path", "split_start"]
-    counts = records.groupBy(*split).agg(F.count("*").alias("n"))
-    earlier = running_totals(counts, ["split_start"], {"so_far": "n"}, by=["file_path"])
-    within = F.row_number().over(Window.partitionBy(*split).orderBy("row"))
-    record_no = (F.col("so_far") - F.col("n") + within).cast("int").alias("record_no")
-    numbered = lookup(records, earlier, split)
-    return numbered.select("file_id", "file_name", record_no, _record_in("value", tags))
+    return {path for path, is_closed in last.collect() if not is_closed}

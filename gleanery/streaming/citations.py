@@ -8,7 +8,7 @@ from gleanery.plans.merges import upsert_citations
 from gleanery.runtime.scratch import scratch_path
 from gleanery.sources.store import Commit, StoredTable
 from gleanery.sources.tables import CITATION_FILES
-from gleanery.streaming.runner import CATCH_UP, Schedule, StreamJob
+from gleanery.streaming.runner import CATCH_UP, Schedule, StreamJob, batch_records
 
 TOPIC_COUNTS = StoredTable("topic_counts", "topic string, n_citations bigint", keys=("topic",))
 
@@ -28,9 +28,10 @@ def run_topic_count_stream(
 
 
 def _update_counts(files: DataFrame, commit: Commit) -> None:
+    changed = upsert_citations(commit, batch_records(files, commit))
     before, after = (
         citations.select(F.explode(distinct_topics()).alias("topic"), F.lit(sign).alias("change"))
-        for citations, sign in zip(upsert_citations(commit, files), (-1, 1))
+        for citations, sign in zip(changed, (-1, 1))
     )
     changes = before.union(after).groupBy("topic").agg(F.sum("change").alias("n_citations"))
     commit.add(TOPIC_COUNTS, changes.where("n_citations != 0"))

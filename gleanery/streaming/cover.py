@@ -29,11 +29,11 @@ def run_cover_prediction_stream(
 
     def save_model(commit: Commit) -> None:
         examples = labelled_plots(COVER_PLOTS.read_path(spark, archive_path))
-        fit_tree(examples, ONE_HOT, TUNED_TREE).save(commit.folder(MODEL))
+        fit_tree(examples, ONE_HOT, TUNED_TREE).save(commit.attach(MODEL))
 
     job = StreamJob(spark, output_path, schedule)
     job.prepare(save_model)
-    tree = Tree.load(job.store.folders(MODEL)[-1])
+    tree = Tree.load(job.store.attachment(MODEL))
 
     def classify(lines: DataFrame, commit: Commit) -> None:
         plots = admit_batch(lines, layouts.COVER, commit)

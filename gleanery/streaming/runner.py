@@ -7,16 +7,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from gleanery.runtime.filesystem import is_file
+from gleanery.runtime.frames import small_frame
 from gleanery.runtime.parallel import spread_if_small
 from gleanery.sources.layouts import Layout
+from gleanery.sources.ledger import claim_new_records
 from gleanery.sources.lines import number_lines, table_lines, text_lines
 from gleanery.sources.parsing import admit_lines
 from gleanery.sources.store import Commit, Store, StoredTable
 from gleanery.sources.tables import CITATION_FILES, LINE_SCHEMA, is_table_path
-from gleanery.sources.xml_records import table_files, whole_files
+from gleanery.sources.xml_records import split_table
 
 # Results must take in rows however late they come, so no watermark can drop state. RocksDB keeps
 # it on disk and checkpoints only the changes. A session's own choice is left alone.
@@ -31,6 +34,8 @@ QUERY_ID_PROPERTY = "sql.streaming.queryId"
 # The text lines of commit n are numbered from n times this.
 LINE_IDS_PER_BATCH = 10**12
 POLL_SECONDS = 1
+ENCODED_PATTERN_CHARACTER = r"\*|%3F|%5[B-D]|%7[BD]"
+FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 BatchWriter = Callable[[DataFrame, Commit], object]
 
@@ -67,19 +72,20 @@ class StreamJob:
 
     def rows(self, path: str, schema: str) -> DataFrame:
         """The rows of arriving Parquet files."""
-        return self._reader().schema(schema).parquet(self._watched(path))
+        return self._load(self._reader().format("parquet").schema(schema), path)
 
     def lines(self, path: str) -> DataFrame:
         """The lines of arriving text files, or of a growing ``.parquet`` line table."""
         if is_table_path(path):
             return table_lines(self.rows(path, LINE_SCHEMA))
-        return text_lines(self._reader().text(self._watched(path)))
+        return text_lines(self._load(self._reader().format("text"), path))
 
     def xml_files(self, path: str) -> DataFrame:
-        """Arriving XML files, or the rows of a growing ``.parquet`` table of them."""
+        """For ``batch_records``: the paths of arriving files, or the rows of a growing table."""
         if is_table_path(path):
-            return table_files(self.rows(path, CITATION_FILES.schema))
-        return whole_files(self._reader().text(self._watched(path), wholetext=True))
+            return self.rows(path, CITATION_FILES.schema)
+        listing = self._reader().format("binaryFile").schema(FILE_LISTING_SCHEMA)
+        return listing.load(self._watched(path)).select("path")
 
     def prepare(self, write: Callable[[Commit], object]) -> None:
         """Commit what the stream needs beforehand, such as a model, unless an earlier run has."""
@@ -101,14 +107,14 @@ class StreamJob:
 
         def sink(batch: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
-            label, committed = f"{query_id}_{batch_id}", self.store.labels()
-            if not all(other.startswith(f"{query_id}_") for other in committed):
+            last_query, _, last_batch = self.store.manifest().label.rpartition("_")
+            if last_query not in ("", query_id):
                 raise RuntimeError(f"The tables in {self.output_path} have lost their checkpoint.")
-            if label in committed:
+            if last_query and batch_id <= int(last_batch):
                 # Replayed after a stop. Stateful operators still have to see it.
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.store.commit(label) as commit:
+            with self.store.commit(f"{query_id}_{batch_id}") as commit:
                 write(batch, commit)
 
         self._writers["store"] = stream.writeStream.outputMode("update").foreachBatch(sink)
@@ -139,6 +145,15 @@ class StreamJob:
             maxFileAge="36500d",
         )
 
+    def _load(self, reader: DataStreamReader, path: str) -> DataFrame:
+        """Spark reads files with pattern characters in their paths several times; refuse them."""
+        stream = reader.load(self._watched(path))
+        if is_file(self.spark, path):
+            return stream
+        address = F.col("_metadata.file_path")
+        refusal = F.raise_error(F.format_string("Rename %s without any of *?[]{}\\", address))
+        return stream.where(F.when(address.rlike(ENCODED_PATTERN_CHARACTER), refusal).otherwise(True))
+
     def _watched(self, path: str) -> str:
         """A file source wants a folder or a pattern, so one file becomes a pattern for itself."""
         return re.sub(r"([^/]+)$", r"{\1}", path) if is_file(self.spark, path) else path
@@ -146,10 +161,21 @@ class StreamJob:
 
 def admit_batch(lines: DataFrame, layout: Layout, commit: Commit) -> DataFrame:
     """The typed valid lines of a micro-batch; the malformed ones go to the commit's quarantine."""
-    numbered = number_lines(lines, first=commit.version * LINE_IDS_PER_BATCH + 1)
+    numbered = number_lines(lines, first=commit.manifest.version * LINE_IDS_PER_BATCH + 1)
     return admit_lines(spread_if_small(numbered, "line_id"), layout, commit)
 
 
+def batch_records(files: DataFrame, commit: Commit) -> DataFrame:
+    """The records in a micro-batch of ``xml_files``. Files are read in pieces, as in a batch job."""
+    if files.columns != ["path"]:
+        return split_table(files).records
+    # Spark lists a file several times if its path holds pattern characters.
+    paths = {re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in files.collect()}
+    if not paths:
+        return split_table(small_frame(files.sparkSession, [], CITATION_FILES.schema)).records
+    return claim_new_records(commit, *paths)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]

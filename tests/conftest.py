@@ -35,13 +35,20 @@ def large_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_dir(request):
-    return f"{os.environ['TEST_DATA_DIR']}/{request.config.getoption('--sample')}"
+def small_dir(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root, request):
+    return f"{data_root}/{request.config.getoption('--sample')}"
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,8 @@
 """Stored tables and the merges on top of them: repeats, reordering and stops change nothing."""
 
+from collections import Counter
+from datetime import date
+
 import pytest
 
 from gleanery.plans import merges, merges_sql
@@ -16,12 +19,20 @@ def counts(spark, *rows):
     return small_frame(spark, rows, COUNTS.schema)
 
 
+def folders_per_partition(store, table):
+    return Counter(sum(store.manifest().tables[table.name].values(), []))
+
+
+def partitions_read(rows):
+    return {file.split("/")[-2] for file in rows.inputFiles()}
+
+
 def stop(*_):
     raise InterruptedError
 
 
 def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tmp_path):
-    store = Store(spark, str(tmp_path), max_folders=4)
+    store = Store(spark, str(tmp_path), folders_per_level=3)
     with store.commit() as commit:
         commit.replace(COUNTS, counts(spark, ("a", 1), ("a", 1), ("b", 2), ("b", 2), (None, 0)))
     first = store.read(COUNTS)
@@ -31,11 +42,37 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tm
     assert tuples(store.read(COUNTS)) == [(None, 0), ("a", 6), ("b", 2), ("b", 2)]
     with store.commit() as commit:
         commit.add(COUNTS, counts(spark, ("a", 1), ("c", 3)))
-    assert len(store.folders(COUNTS.name)) == 1
+    assert max(folders_per_partition(store, COUNTS).values()) == 2
     assert tuples(store.read(COUNTS)) == [(None, 0), ("a", 7), ("b", 2), ("b", 2), ("c", 3)]
     assert first.where("name = 'a'").count() == 2
 
 
+def test_one_key_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    store, key = Store(spark, str(tmp_path), folders_per_level=2), counts(spark, ("7", 1))
+    with store.commit() as commit:
+        commit.write(COUNTS, counts(spark, *((str(i), 0) for i in range(50))))
+    before = set(store.read(COUNTS).inputFiles())
+    (own,) = partitions_read(store.read_matching(COUNTS, key))
+    assert len(partitions_read(store.read(COUNTS))) == 4
+    for _ in range(4):
+        with store.commit() as commit:
+            commit.add(COUNTS, key)
+    assert {file.split("/")[-2] for file in before ^ set(store.read(COUNTS).inputFiles())} == {own}
+    assert tuples(store.read(COUNTS)) == sorted((str(i), 4 * (i == 7)) for i in range(50))
+
+
+def test_appended_days_are_read_and_compacted_apart(spark, tmp_path):
+    store = Store(spark, str(tmp_path), folders_per_level=2)
+    log = StoredTable("log", "day date, n int", partition_by=("day",))
+    rows = [(None, 0), (date(1969, 1, 1), 0), *[(date(1970, 1, 2), 1)] * 4]
+    for row in rows:
+        with store.commit() as commit:
+            last = commit.write(log, small_frame(spark, [row], log.schema))
+    assert folders_per_partition(store, log) == {0: 1, -365: 1, 1: 1}
+    assert partitions_read(store.read(log, near=last)) == {"partition_no=1"}
+    assert tuples(Store(spark, store.path).read(log)) == rows
+
+
 def test_a_commit_that_was_overtaken_fails_and_stays_invisible(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="Another job"), store.commit() as slow:
@@ -49,7 +86,7 @@ def test_a_pair_merge_can_be_stopped_and_repeated(spark, odd_dir, tmp_path, monk
     store_path, delivery = str(tmp_path), tables.PAIR_LINES.path(odd_dir)
     before = tuples(merges.run_store_pairs(spark, tables.COMPARED_PAIRS.path(odd_dir), store_path))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr("gleanery.sources.store.create_marker", stop)
+        patch.setattr("gleanery.sources.store.publish_text", stop)
         merges.run_merge_pairs(spark, delivery, store_path)
     assert tuples(Store(spark, store_path).read(merges.PAIR_ARCHIVE)) == before
     for _ in range(2):
@@ -65,6 +102,15 @@ def test_an_old_pair_delivery_does_not_undo_a_newer_one(spark, tmp_path):
     assert tuples(merged.drop("scores")) == [(1, 2, True, "inserted")]
 
 
+def test_the_same_pair_lines_in_another_order_are_a_new_delivery(spark, tmp_path):
+    lines = [f"1,2,1,1,1,1,1,1,1,1,1,{flag}\n" for flag in ("true", "false")]
+    for day, order in enumerate([lines, lines[::-1], lines]):
+        files = {"a.csv": "id_1\n" * day, "block.csv": "".join(order)}
+        delivery = write_files(tmp_path / f"day{day}", files)
+        merged = merges.run_merge_pairs(spark, delivery, f"{tmp_path}/store")
+    assert tuples(merged.select("is_match")) == [(True,)]
+
+
 def test_a_play_file_is_added_once_wherever_it_is_offered(spark, tmp_path):
     alias_lines = [(1, "aliases.txt", "9\t2")]
     aliases = odd_tables.write_parquet(tmp_path / "alias.parquet", tables.ALIAS_LINES, alias_lines)
@@ -79,16 +125,30 @@ def test_a_play_file_is_added_once_wherever_it_is_offered(spark, tmp_path):
     assert tuples(merge(f"{tmp_path}/day[23]")) == [(1, 2, 17, "inserted"), (5, 6, 1, "inserted")]
     quarantine = Store(spark, f"{tmp_path}/store").quarantine()
     assert tuples(quarantine.select("raw_line")) == [("broken",)]
-    with pytest.raises(Exception, match="2.txt came with different contents"):
-        merge(write_files(tmp_path / "day4", {"2.txt": "7 7 7\n"}))
+    for day in (4, 5):
+        write_files(tmp_path / f"day{day}", {"2.txt": f"5 6 {day}\n"})
+    assert tuples(merge(f"{tmp_path}/day[45]"))[1] == (5, 6, 10, "inserted")
 
 
-def test_citation_files_merge_in_any_order_and_only_once(spark, tmp_path):
+def test_citation_files_with_ids_merge_in_any_order_and_only_once(spark, tmp_path):
     old = odd_tables.citation("1", "Old") + odd_tables.citation(None)
-    new = odd_tables.citation("1", "Newer") + odd_tables.citation("1")
+    new = (10, "c_10.xml", odd_tables.citation("1", "Newer") + odd_tables.citation("1"))
     store_path = f"{tmp_path}/store"
-    for files in ({"c_9.xml": "", "c_10.xml": new}, {"c_9.xml": old}):
-        merged = merges.run_merge_citations(spark, write_files(tmp_path / "in", files), store_path)
+    for day, text in enumerate(["", old]):
+        files, path = [(9, "c_9.xml", text), new], tmp_path / f"{day}.parquet"
+        delivery = odd_tables.write_parquet(path, tables.CITATION_FILES, files)
+        merged = merges.run_merge_citations(spark, delivery, store_path)
     assert tuples(merged) == [("1", 10, "c_10.xml", 2, 3, [])]
     rejected = Store(spark, store_path).quarantine().select("file_name", "record_no", "reason")
     assert tuples(rejected) == [("c_9.xml", 2, "the record has no PMID")]
+
+
+def test_files_of_a_folder_are_numbered_in_order_and_on_from_the_ledger(spark, tmp_path):
+    deliveries = [
+        ("d_20231231235959_00000001.xml", "d_20240101000000_00000002.xml"),
+        ("c_20240101_10.xml", "c_20240102_9.xml", "c_20240102_10.xml"),
+    ]
+    for names, n_versions in zip(deliveries, [2, 5]):
+        inbox = write_files(tmp_path / "in", {name: odd_tables.citation("1", name) for name in names})
+        merged = merges.run_merge_citations(spark, inbox, f"{tmp_path}/store")
+        assert tuples(merged) == [("1", n_versions, names[-1], 1, n_versions, [names[-1]])]

@@ -1,5 +1,6 @@
 """Streams end in the same state however rows are batched, even when stopped mid-batch."""
 
+import gzip
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -123,6 +124,29 @@ def test_a_connection_from_the_future_does_not_fade_the_others(spark, tmp_path):
     assert tuples(clusters.select("weight", "as_of")) == [(1.0, first[1])]
 
 
+def test_a_measure_that_first_varies_later_gets_its_own_center(spark, tmp_path):
+    feed = tmp_path / "feed.parquet"
+    deliveries = [(20, 0.0, 2024), (1, 5.0, 2999), (200, 1000.0, 2024)]
+    for part, (n_rows, f5, year) in enumerate(deliveries):
+        seen_at, rest = odd_tables.START.replace(year=year), [*[0.0] * 4, f5, *[0.0] * 32]
+        rows = [(i, seen_at, None, None, None, float(i % 2), *rest, None) for i in range(n_rows)]
+        odd_tables.write_parquet(feed / f"{part}.parquet", tables.NET_CONNECTIONS, rows)
+        clusters = traffic.run_online_cluster_stream(spark, str(feed), f"{tmp_path}/out", k=4)
+    found = clusters.selectExpr("round(center[5], 6)", "round(center[0], 6)", "weight")
+    assert tuples(found) == [(0, 0, 10), (0, 1, 10), (1000, 0, 100), (1000, 1, 100)]
+
+
+def test_plays_of_unknown_artists_count_and_earn_the_most_played_list(spark, tmp_path):
+    archived = [(user, artist, artist, None) for user in (1, 2) for artist in (10, 11)]
+    archive = odd_tables.write_parquet(tmp_path / "plays.parquet", tables.PLAYS, archived)
+    inbox = write_files(tmp_path / "in", {"1.txt": "8 99 1\n9 10 1\n9 99 1\n"})
+    aliases = write_files(tmp_path / "aliases", {"1.txt": "5\t6\n"})
+    paths = inbox, archive, aliases, f"{tmp_path}/out"
+    *_, stranger, mixed = sorted(listening.run_recommendation_refresh_stream(spark, *paths).collect())
+    assert stranger == (8, [11, 10], None, 1, True, False)
+    assert (mixed.user_id, mixed.n_ratings, mixed.is_personal) == (9, 2, True)
+
+
 def test_exactly_the_new_and_the_active_users_are_refreshed(interrupted, odd_dir):
     lists, _ = interrupted(listening.run_recommendation_refresh_stream)
     active = set(run_sql(odd_dir, ingest_sql.PLAYS)["user_id"].to_pylist())
@@ -145,11 +169,18 @@ def test_text_files_are_numbered_as_they_arrive(spark, odd_dir, tmp_path):
 
 
 def test_xml_files_stream_from_a_folder(spark, tmp_path):
-    files = {"c_2.xml": odd_tables.citation("1", "New"), "c_1.xml": odd_tables.citation("1", "Old")}
-    inbox = write_files(tmp_path / "in", files)
+    inbox = write_files(tmp_path / "in", {"c [9].xml": odd_tables.citation("1", "Old")})
+    packed = gzip.compress(odd_tables.citation("1", "New").strip().encode())
+    (tmp_path / "in" / "c [10].xml.gz").write_bytes(packed)
     assert tuples(citations.run_topic_count_stream(spark, inbox, f"{tmp_path}/out")) == [("New", 1)]
 
 
+def test_text_files_that_spark_would_read_twice_are_refused(spark, tmp_path):
+    inbox = write_files(tmp_path / "in", dict.fromkeys(["a[1].csv", "a[2].csv"], "1,2\n"))
+    with pytest.raises(StreamingQueryException, match="Rename"):
+        linkage.run_pair_profile_stream(spark, inbox, f"{tmp_path}/out")
+
+
 def test_a_lost_checkpoint_is_noticed_instead_of_doubling_rows(spark, tmp_path):
     with Store(spark, f"{tmp_path}/out").commit("an-earlier-query_0"):
         pass
@@ -168,7 +199,7 @@ def test_a_watching_stream_carries_on_after_a_compaction(spark, tmp_path):
         schedule = Schedule(every="1 second")
         watching = pool.submit(linkage.run_pair_match_stream, spark, inbox, store.path, schedule)
         deadline = time.monotonic() + 120
-        while len(store.labels()) < 2 and not watching.done() and time.monotonic() < deadline:
+        while store.manifest().version < 2 and not watching.done() and time.monotonic() < deadline:
             time.sleep(0.2)
         was_running = not watching.done()
         for query in spark.streams.active:
