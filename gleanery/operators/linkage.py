@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.arrays import array_sql, finite_values, sum_at
 from gleanery.operators.auc import count_ordered_pairs, share_of_pairs
 from gleanery.operators.graphs import connected_components
+from gleanery.operators.joins import lookup
 from gleanery.operators.metrics import ratio
 from gleanery.operators.ordering import running_totals, top_rows
 from gleanery.operators.profiling import (
@@ -194,3 +195,42 @@ def link_entities(scored: DataFrame, cutoff: float = LIKELY) -> DataFrame:
         F.coalesce("component", "node").alias("entity_id"),
         F.coalesce("component_size", F.lit(1)).alias("entity_size"),
     )
+
+
+def entity_conflicts(scored: DataFrame, cutoff: float = LIKELY) -> DataFrame:
+    """For each entity of several records, what the reviews say about its pairs.
+
+    A pair is rejected if any of its comparisons is, and else confirmed if any is. ``n_missed``
+    counts the confirmed pairs of which the entity holds just one record.
+    """
+    members = stage(connected_components(unordered_links(scored, cutoff).drop("score")))
+    verdicts = (
+        reviewed(scored)
+        .where(F.col("id_1") != F.col("id_2"))
+        .groupBy(F.least("id_1", "id_2").alias("low"), F.greatest("id_1", "id_2").alias("high"))
+        .agg(F.every("is_match").alias("confirmed"))
+    )
+    for end in ("low", "high"):
+        entities = members.selectExpr(f"node AS {end}", f"component AS {end}_entity")
+        verdicts = lookup(verdicts, entities, end, "left")
+    ends = F.array_compact(F.array_distinct(F.array("low_entity", "high_entity")))
+    counts = (
+        verdicts.withColumn("inside", F.expr("low_entity <=> high_entity"))
+        .withColumn("entity_id", F.explode(ends))
+        .groupBy("entity_id")
+        .agg(
+            F.expr("count_if(inside AND confirmed) AS n_confirmed"),
+            F.expr("count_if(inside AND NOT confirmed) AS n_rejected"),
+            F.expr("count_if(NOT inside AND confirmed) AS n_missed"),
+        )
+    )
+    firsts = members.where("node = component").drop("node").toDF("entity_id", "n_records")
+    return (
+        firsts.join(counts, "entity_id", "left")
+        .fillna(0)
+        .selectExpr(
+            "* EXCEPT (n_missed)",
+            "n_records * (n_records - 1) div 2 - n_confirmed - n_rejected AS n_unreviewed",
+            "n_missed",
+        )
+    )

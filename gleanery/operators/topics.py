@@ -5,13 +5,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators import networks
 from gleanery.operators.graphs import connected_components, cooccurrence
 from gleanery.operators.joins import lookup
 from gleanery.operators.ordering import ranked
+from gleanery.runtime.parallel import run_concurrently
 from gleanery.runtime.scratch import stage
 
 # Of two records of one citation, the one that is later by these columns is the revision.
 REVISION_ORDER = ("file_id", "file_name", "record_no")
+# Independent topics exceed this once in about 100,000 times.
+MIN_CHI_SQUARED = 19.5
 
 
 class TopicGraph(NamedTuple):
@@ -70,6 +74,53 @@ def topic_fields(citations: DataFrame) -> DataFrame:
     )
 
 
+def associated_topics(
+    edges: DataFrame, n_records: int, min_chi_squared: float = MIN_CHI_SQUARED
+) -> DataFrame:
+    """The edges of a ``topic_graph`` whose topics meet more often than chance would have it."""
+    n, a, b, together = (
+        value.cast("decimal(18, 0)")
+        for value in (F.lit(n_records), *map(F.col, ("n_a", "n_b", "n_together")))
+    )
+    excess = (n * together - a * b).cast("double")
+    margins = (a * b).cast("double") * ((n - a) * (n - b)).cast("double")
+    rated = edges.withColumn("chi_squared", F.try_divide(n_records * excess * excess, margins))
+    return rated.where((excess > 0) & (F.col("chi_squared") > min_chi_squared))
+
+
+def topic_standings(topics: DataFrame, links: DataFrame) -> DataFrame:
+    """Each topic's ``degree``, ``n_triangles``, ``clustering`` and ``influence`` among the links."""
+    edges = links.select("topic_a", "topic_b")
+    nodes = stage(networks.degrees(edges))
+    ranks, triangles = run_concurrently(
+        links.sparkSession,
+        lambda: networks.influence(edges, nodes),
+        lambda: stage(networks.triangles(edges, nodes)),
+    )
+    return (
+        topics.selectExpr("topic AS node")
+        .join(ranks, "node", "left")
+        .join(triangles, "node", "left")
+        .fillna({"degree": 0, "n_triangles": 0, "influence": networks.BASE_INFLUENCE})
+        .selectExpr(
+            "node AS topic",
+            "degree",
+            "n_triangles",
+            "zeroifnull(try_divide(2 * n_triangles, degree * (degree - 1))) AS clustering",
+            "influence",
+        )
+    )
+
+
+def topic_distances(citations: DataFrame) -> DataFrame:
+    """How many topics each one reaches through shared records, and about how many steps away."""
+    sets = _topic_sets(citations)
+    distances = networks.mean_distances(stage(cooccurrence(sets, "topics").drop("n")))
+    topics = _record_counts(sets).select("topic")
+    linked = distances.withColumnRenamed("node", "topic")
+    return topics.join(linked, "topic", "left").fillna(0, ["n_reachable"])
+
+
 def latest_revisions(versions: DataFrame) -> DataFrame:
     """One row per ``pmid``: its latest record, and the sum of its rows' ``n_versions``.
 

@@ -1,13 +1,14 @@
 """Citation records: their major topics, and the graph that the topics form."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.operators import topics
-from gleanery.runtime.scratch import scratch_path
-from gleanery.sources.citations import land_citations, parse_citations
-from gleanery.sources.sinks import write_table
+from gleanery.runtime.scratch import scratch_path, stage
+from gleanery.sources.citations import check_identified, land_citations, parse_citations
+from gleanery.sources.sinks import MALFORMED, SET_ASIDE, VALID, write_table
 from gleanery.sources.tables import CITATION_FILES
-from gleanery.sources.xml_records import read_records
+from gleanery.sources.xml_records import CITATION_TAGS, read_records, read_xml
 
 
 def run_major_topics(
@@ -27,6 +28,46 @@ def run_topic_graph(spark: SparkSession, input_path: str, output_path: str) -> D
     return write_table(graph.edges, f"{output_path}/edges")
 
 
+def run_topic_network_study(
+    spark: SparkSession, input_path: str, output_path: str, strict: bool = False
+) -> DataFrame:
+    """Link the topics that are associated beyond chance, and see where each stands among them.
+
+    Writes ``citations``, with the quarantine, the ``links`` with their chi-squared, and ``topics``.
+    """
+    citations = run_major_topics(spark, input_path, f"{output_path}/citations", strict)
+    graph = topics.topic_graph(citations)
+    links = topics.associated_topics(graph.edges, citations.count())
+    standings = topics.topic_standings(graph.topics, write_table(links, f"{output_path}/links"))
+    return write_table(standings, f"{output_path}/topics")
+
+
+def run_citation_audit(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Count in each XML file the citations that a run would reject, or lose without a word.
+
+    A start tag without attributes is passed over, and a record is cut off if it never ends. Writes
+    each ``rejected`` record with its file and reason, and the counts as ``files``.
+    """
+    files, records, gaps = read_xml(spark, input_path)
+    checked = stage(check_identified(records).drop("pmid", "topics"))
+    write_table(checked.where(F.col("status") != VALID), f"{output_path}/rejected")
+    is_malformed = F.col("status") == MALFORMED
+    inside = checked.groupBy("file_id").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(is_malformed).alias("n_malformed"),
+        F.min(F.when(is_malformed, F.col("record_no"))).alias("first_malformed"),
+        F.count_if(F.col("status") == SET_ASIDE).alias("n_without_id"),
+    )
+    bare_tag = F.lit(f"{CITATION_TAGS.start.rstrip()}>")
+    outside = gaps.groupBy("file_id").agg(
+        F.sum(F.regexp_count("text", bare_tag)).alias("n_passed_over"),
+        F.bool_or(F.col("text").contains(CITATION_TAGS.start)).alias("cut_off"),
+    )
+    audit = files.join(inside, "file_id", "left").join(outside, "file_id", "left")
+    counts = [name for name in audit.columns if name.startswith("n_")]
+    return write_table(audit.fillna(0, counts).fillna(False), f"{output_path}/files")
+
+
 def _citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_citations(read_records(spark, CITATION_FILES.path(data_dir)))
 
@@ -50,3 +91,19 @@ def topic_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected fields of the topic graph, and each topic's number of neighbors."""
     return topics.topic_fields(_citations(spark, data_dir))
+
+
+def approx_topic_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's estimated mean distance to all others, which tells central from remote ones."""
+    return topics.topic_distances(_citations(spark, data_dir))
+
+
+def topic_network_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's links beyond chance, with its triangles, clustering and influence."""
+    source, target = CITATION_FILES.path(data_dir), scratch_path(spark, "topic-network")
+    return run_topic_network_study(spark, source, target)
+
+
+def audit_citation_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every delivered XML file, its records and what is broken, nameless or lost in it."""
+    return run_citation_audit(spark, CITATION_FILES.path(data_dir), scratch_path(spark, "audit"))

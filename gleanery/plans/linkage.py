@@ -11,7 +11,7 @@ from gleanery.operators.features import FeatureSpace
 from gleanery.operators.linkage import CUTOFFS, N_SCORES, score_pairs
 from gleanery.operators.profiling import feature_stats
 from gleanery.operators.splits import TRAIN, TRAIN_TEST, in_splits, split_rows
-from gleanery.operators.trees import TreeSetting, fit_tree, predict
+from gleanery.operators.trees import TreeSetting, fit_tree, fold_equal, predict
 from gleanery.runtime.scratch import scratch_path
 from gleanery.sources import layouts
 from gleanery.sources.lines import read_lines
@@ -78,7 +78,7 @@ def classify_pairs(pairs: DataFrame) -> DataFrame:
             }
         )
     )
-    tree = fit_tree(in_splits(examples, TRAIN), SCORE_SPACE, MATCH_TREE)
+    tree = fit_tree(fold_equal(in_splits(examples, TRAIN)), SCORE_SPACE, MATCH_TREE)
     return predict(examples, SCORE_SPACE, tree).select(
         "id_1", "id_2", "is_match", "split", (F.col("prediction") == 1).alias("predicted")
     )
@@ -144,6 +144,11 @@ def linked_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.link_entities(_scored_archive(spark, data_dir))
 
 
+def linked_entity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before merging records: where chains join known non-matches, or leave known matches apart."""
+    return linkage.entity_conflicts(_scored_archive(spark, data_dir))
+
+
 def pair_match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned match decision for every archived pair."""
     return classify_pairs(COMPARED_PAIRS.read(spark, data_dir))

@@ -140,3 +140,19 @@ reached(record_id, source) AS (
 SELECT record_id, min(source) AS entity_id, count(*) OVER (PARTITION BY min(source)) AS entity_size
 FROM reached GROUP BY record_id
 """
+
+ENTITY_CONFLICTS = f"""
+WITH members AS MATERIALIZED ({ENTITIES}), verdicts AS (
+    SELECT a.entity_id, b.entity_id AS other_entity, bool_and(is_match) AS confirmed
+    FROM (FROM compared_pairs UNION ALL SELECT id_2, id_1, scores, is_match FROM compared_pairs)
+    JOIN members a ON a.record_id = id_1 JOIN members b ON b.record_id = id_2
+    WHERE id_1 != id_2 GROUP BY id_1, id_2, a.entity_id, b.entity_id
+)
+SELECT entity_id, entity_size AS n_records,
+    count(*) FILTER (entity_id = other_entity AND confirmed) // 2 AS n_confirmed,
+    count(*) FILTER (entity_id = other_entity AND NOT confirmed) // 2 AS n_rejected,
+    n_records * (n_records - 1) // 2 - n_confirmed - n_rejected AS n_unreviewed,
+    count(*) FILTER (entity_id != other_entity AND confirmed) AS n_missed
+FROM members JOIN verdicts USING (entity_id)
+WHERE record_id = entity_id AND entity_size > 1 GROUP BY entity_id, entity_size
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators import ratings
 from gleanery.operators.auc import mean_auc
+from gleanery.operators.audiences import similar_audiences
 from gleanery.operators.evaluation import Holdout, popularity_scorer, training_popularity
 from gleanery.operators.graphs import chain_ends
 from gleanery.operators.ordering import ranked
@@ -126,6 +127,11 @@ def popular_unheard_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_played_unheard(canonical_ratings(spark, data_dir))
 
 
+def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each artist, the five whose audiences overlap most with its own."""
+    return similar_audiences(canonical_ratings(spark, data_dir))
+
+
 def alias_chain_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each alias leads if followed to the end, which shows what one hop leaves split."""
     return chain_ends(read_aliases(spark, ALIAS_LINES.path(data_dir))).selectExpr(

@@ -105,3 +105,19 @@ SELECT user_id, any_value(len(scores)) AS n_positive, count(*) AS n_negative,
     n_correct / (n_positive * n_negative) AS auc
 FROM users JOIN catalogue ON NOT list_contains(artists, artist_id) GROUP BY user_id
 """
+
+SIMILAR_AUDIENCES = f"""
+WITH listens AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY artist_id) AS size
+    FROM (SELECT DISTINCT user_id, artist_id FROM ({RATINGS}))
+), shared AS (
+    SELECT a.artist_id, b.artist_id AS similar_id, count(*) AS n_shared,
+        n_shared / (a.size + b.size - n_shared) AS similarity
+    FROM listens a JOIN listens b ON a.user_id = b.user_id AND a.artist_id != b.artist_id
+    GROUP BY a.artist_id, b.artist_id, a.size, b.size HAVING n_shared >= 2
+)
+SELECT artist_id,
+    row_number() OVER (PARTITION BY artist_id ORDER BY similarity DESC, similar_id)::INT AS place,
+    similar_id, n_shared, similarity
+FROM shared QUALIFY place <= 5
+"""

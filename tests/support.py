@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -97,6 +98,28 @@ def components_of(edges: Iterable[tuple]) -> dict:
     return {node: labels[id(nodes)] for node, nodes in members.items()}
 
 
+def neighbors_of(edges: Iterable[tuple]) -> dict[object, set]:
+    """The neighbors of any node."""
+    neighbors = defaultdict(set)
+    for a, b in edges:
+        neighbors[a].add(b)
+        neighbors[b].add(a)
+    return neighbors
+
+
+def mean_distances_of(edges: Iterable[tuple]) -> dict:
+    """For each node with a neighbor: how many others it reaches, and in how many steps on average."""
+    neighbors, found = neighbors_of(edges), {}
+    for start in neighbors:
+        hops, queue = {start: 0}, [start]
+        for node in queue:
+            new = neighbors[node].difference(hops)
+            hops.update(dict.fromkeys(new, hops[node] + 1))
+            queue.extend(new)
+        found[start] = (len(hops) - 1, sum(hops.values()) / (len(hops) - 1))
+    return found
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan by which Spark would compute the rows."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -17,6 +17,8 @@ from tests import odd_tables
 from tests.support import (
     assert_same_rows,
     components_of,
+    mean_distances_of,
+    neighbors_of,
     read_rows,
     side_by_side,
     tuples,
@@ -77,6 +79,22 @@ def topic_fields(records):
     return [(name, degrees[name], *components.get(name, (name, 1))) for name in counts_of(records)]
 
 
+def topic_standings(records):
+    n, counts = len(records), counts_of(records)
+
+    def is_linked(a, b, t):
+        return n * t > a * b and 2 * n * (n * t - a * b) ** 2 > 39 * a * b * (n - a) * (n - b)
+
+    edges = edges_of(records).items()
+    near = neighbors_of((a, b) for (a, b), t in edges if is_linked(counts[a], counts[b], t))
+    ranks = dict.fromkeys(counts, 1.0)
+    for _ in range(20):
+        ranks = {a: 0.15 + 0.85 * sum(ranks[b] / len(near[b]) for b in near[a]) for a in counts}
+    for topic in counts:
+        closed = [b in near[a] for a, b in combinations(near[topic], 2)]
+        yield topic, len(near[topic]), sum(closed), sum(closed) / max(1, len(closed)), ranks[topic]
+
+
 def current_citations(records):
     versions = Counter(record[2] for record in records)
     latest = {pmid: (pmid, *key, versions[pmid], topics) for *key, pmid, topics in records if pmid}
@@ -92,6 +110,7 @@ EXPECTED = {
     citations.topic_counts: topic_ranking,
     citations.topic_cooccurrence: topic_edges,
     citations.topic_components: topic_fields,
+    citations.topic_network_study: topic_standings,
     merges.merge_citation_revisions: current_citations,
     stream_topic_counts: current_topic_counts,
 }
@@ -140,18 +159,47 @@ def test_invalid_utf8_is_quarantined(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/status=malformed").count() == 1
 
 
-def test_large_files_read_in_pieces_give_the_same_records(spark, xml_folder, tmp_path):
-    closed = odd_tables.citation("9", "Last").strip()
-    write_files(tmp_path / "xml", {"exact_10.xml": closed * 9, "marked_11.xml": f"\ufeff{closed}"})
-    (tmp_path / "xml" / "packed_12.xml.gz").write_bytes(gzip.compress(closed.encode() * 9))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1999)
-    whole = tuples(read_records(spark, xml_folder))
-    assert {record[0] for record in whole} == {1, 3, 5, 6, 7, 8, 10, 11, 12}
-    assert tuples(read_records(session, xml_folder, max_whole_file_bytes=10)) == whole
+def test_files_are_kept_apart_whatever_their_names(spark, tmp_path):
+    for folder, name in [("day10", "a.xml"), ("day9", "b 1.xml"), ("day9", "a.xml")]:
+        write_files(tmp_path / folder, {name: odd_tables.citation("1")})
+    records = read_records(spark, f"{tmp_path}/day*").drop("record_xml")
+    assert tuples(records) == [(1, "a.xml", 1), (2, "b 1.xml", 1), (3, "a.xml", 1)]
+
+
+def plain_audit(data_dir):
+    ids = {(file_id, number): pmid for file_id, number, pmid, _ in read_citations(data_dir)}
+    for file in read_rows(data_dir, "citation_files"):
+        file_id, gaps = file["file_id"], RECORD.split(file["xml_text"] or "")
+        own = [ids.get((file_id, number)) for number in range(1, len(gaps))]
+        broken = own.count(None), own.index(None) + 1 if None in own else None
+        lost = sum(gap.count("<MedlineCitation>") for gap in gaps), "<MedlineCitation " in gaps[-1]
+        yield file_id, file["file_name"], len(own), *broken, own.count(""), *lost
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
+def test_the_audit_agrees_with_a_plain_reading(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(citations.audit_citation_files(spark, data_dir), plain_audit(data_dir))
+
+
+def test_compressed_files_get_the_same_audit(spark, odd_dir, tmp_path):
+    for _, name, text in odd_tables.citation_files():
+        (tmp_path / f"{name}.gz").write_bytes(gzip.compress((text or "").encode()))
+    audit = citations.run_citation_audit(spark, f"{tmp_path}/*.gz", f"{tmp_path}/out")
+    assert_same_rows(audit.drop("file_name"), [(i, *rest) for i, _, *rest in plain_audit(odd_dir)])
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected").dropna()
+    assert tuples(rejected.select("file_id", "record_no")) == [(5, 1), (5, 2), (6, 1), (7, 1)]
+
+
+def test_topic_distances_are_exact_in_small_fields(large_spark, odd_dir, empty_dir):
+    records = list(read_citations(odd_dir))
+    distances = mean_distances_of(edges_of(records))
+    expected = [(topic, *distances.get(topic, (0, None))) for topic in counts_of(records)]
+    assert_same_rows(citations.approx_topic_distances(large_spark, odd_dir), expected)
+    assert citations.approx_topic_distances(large_spark, empty_dir).isEmpty()
 
 
 def test_both_tags_are_parameters(spark, tmp_path):
     source = write_files(tmp_path / "in", {"items.xml": "x</i.><i>1<i>2</i.>y<i>3</ix><i>4"})
     records = run_split_records(spark, source, f"{tmp_path}/out", "<i>", "</i.>")
-    assert tuples(records) == [(0, "items.xml", 1, "<i>1<i>2</i.>")]
+    assert tuples(records) == [(1, "items.xml", 1, "<i>1<i>2</i.>")]

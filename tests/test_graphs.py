@@ -7,8 +7,9 @@ from itertools import combinations, pairwise
 import pytest
 
 from gleanery.operators.graphs import chain_ends, connected_components, cooccurrence
+from gleanery.operators.networks import mean_distances
 from gleanery.runtime.frames import small_frame
-from tests.support import components_of, tuples
+from tests.support import components_of, mean_distances_of, tuples
 
 
 @pytest.mark.parametrize(
@@ -43,3 +44,12 @@ def test_tiles_cover_each_pair_of_a_large_set_once(spark):
     expected = Counter(pair for members in sets for pair in combinations(sorted(members), 2))
     counted = cooccurrence(small_frame(spark, zip(sets), "items array<int>"), "items", tile=4)
     assert tuples(counted) == sorted((*pair, n) for pair, n in expected.items())
+
+
+def test_mean_distances_take_more_sources_until_they_are_precise(spark):
+    rng = random.Random(5)
+    edges = [(node, rng.randrange(1 + node // 20)) for node in range(1, 900)] + [(-1, -2)]
+    found = mean_distances(small_frame(spark, edges, "a int, b int"), first_sources=128).collect()
+    exact = mean_distances_of(edges)
+    assert {node: n for node, n, _ in found} == {node: n for node, (n, _) in exact.items()}
+    assert 0 < max(abs(hops / exact[node][1] - 1) for node, _, hops in found) < 0.05
