@@ -74,18 +74,21 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
 
 
 def _telling_subwords(examples: DataFrame, n: int) -> DataFrame:
-    """The ``n`` buckets with the greatest ``contrast``, a z-score of their shares of the classes."""
+    """The ``n`` buckets with the greatest ``contrast`` between the classes.
+
+    That is the log ratio of the shares of each class's texts that have the subword, less its
+    standard error. So neither a common subword nor a chance one is chosen.
+    """
     sizes = dict(examples.groupBy("label").count().collect())
-    n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
+    odds = sizes.get(0, 1) / sizes.get(1, 1)
     counts = (
         examples.mapInArrow(_count_buckets, "bucket bigint, clean int, toxic int")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
-    pooled = (F.col("clean") + F.col("toxic") + 1) / (n_clean + n_toxic + 2)
-    # Subwords of different lengths may share a bucket, which can push its share over 1.
-    spread = F.sqrt(F.greatest(pooled * (1 - pooled), pooled / 4))
-    contrast = F.abs(F.col("toxic") * n_clean - F.col("clean") * n_toxic) / spread
+    toxic, clean = F.col("toxic") + 1, F.col("clean") + odds
+    contrast = F.abs(F.log(odds * toxic / clean)) - F.sqrt(1 / toxic + 1 / clean)
+    contrast = F.when(F.lit(len(sizes) == N_CLASSES), contrast)
     ranked = counts.select("bucket", contrast.alias("contrast")).where("contrast > 0")
     return ranked.orderBy(F.desc("contrast"), "bucket").limit(n)
 
