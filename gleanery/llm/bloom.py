@@ -55,5 +55,6 @@ class BloomFilter(NamedTuple):
         probes = rows.withColumn(digest, F.xxhash64(column))
         probes = probes.withColumn(number, _block_number(digest, self.n_blocks))
         found = probes.join(F.broadcast(self.blocks.toDF(number, words)), number, "left")
-        has_bits = (F.col(words)[i].bitwiseAND(m).eqNullSafe(m) for i, m in enumerate(_masks(digest)))
+        masks = enumerate(_masks(digest))
+        has_bits = (F.col(words)[i].bitwiseAND(mask).eqNullSafe(mask) for i, mask in masks)
         return found.withColumn(flag, reduce(and_, has_bits)).drop(digest, number, words)

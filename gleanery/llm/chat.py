@@ -133,7 +133,7 @@ def read_back(examples: DataFrame) -> DataFrame:
 
     ``n_turns`` and ``turns_sha256`` cover the role and text, each followed by a line break, of the
     turns parsed from the whole example. ``loss_chars`` and ``loss_sha256`` cover the unescaped
-    trainable text of all examples in order. ``formatted_chars`` is the length of all ``n_examples``.
+    trainable text of the ``n_examples`` in order, and ``formatted_chars`` is their total length.
     A digest is sequential, so a conversation streams through one task, but is never held there.
     """
     lines = F.transform(

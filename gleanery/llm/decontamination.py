@@ -46,7 +46,7 @@ def find_leaks(
     Case, and everything but letters and digits, is ignored within words.
 
     An index goes to every task and holds at most ``shingles_per_index`` shingles and one more item.
-    A benchmark that fits one index takes one scan and no shuffle; each further index, one more scan.
+    A benchmark that fits one index takes one scan and no shuffle; each further index adds a scan.
 
     Texts and items that are null or have fewer than ``shingle_words`` words match nothing. Every
     document row stays, with an empty list if it is clean or the benchmark is empty. Repeated

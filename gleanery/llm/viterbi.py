@@ -134,7 +134,7 @@ class Segmenter:
         self._scores = np.array(scores, np.float32) * (not model.is_bpe)
 
     def _index_prefixes(self, ids: dict[str, int]) -> None:
-        """Key every beginning of a piece, so that a substring grows only while it may become one."""
+        """Key every beginning of a piece; a substring then grows only while it may become one."""
         prefixes = list({piece[:n] for piece in ids for n in range(1, len(piece) + 1)})
         points = np.array(prefixes, f"<U{self._longest}").view(np.uint32).reshape(-1, self._longest)
         lengths, keys = np.array(list(map(len, prefixes))), np.zeros(len(prefixes), np.uint64)
@@ -167,7 +167,7 @@ class Segmenter:
         return np.flatnonzero(is_end), ids[is_end]
 
     def _lattice(self, words: np.ndarray) -> np.ndarray:
-        """For words as columns: ``[end, n - 1, word]`` is the piece of ``n`` characters to there."""
+        """For words as columns: ``[end, n - 1, word]`` is the piece of ``n`` characters."""
         (length, n_words), points = words.shape, words.ravel()
         lattice = np.full((min(length, self._longest), length * n_words), NO_PIECE, np.int32)
         ends, hashes = np.arange(len(points)), np.zeros(len(points), np.uint64)
@@ -182,7 +182,7 @@ class Segmenter:
         return lattice[:n].reshape(n, length, n_words).swapaxes(0, 1)
 
     def _advance(self, lattice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each character: the last piece of the best path to its end, and the piece's length."""
+        """For each character: the last piece of the best path to its end, and its length."""
         length, longest, n_words = lattice.shape
         best = np.zeros((length + 1, n_words))
         last = np.full((length + 1, n_words), NO_PIECE, np.int32)

@@ -48,7 +48,7 @@ def odd_rows() -> list[tuple]:
     ]
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple], clashing: Iterable[str] = ()) -> DataFrame:
+def documents(spark: SparkSession, rows: Iterable, clashing: Iterable[str] = ()) -> DataFrame:
     """Documents in several partitions, with extra columns whose names an operator might want."""
     frame = small_frame(spark, rows, "doc_id bigint, text string").repartition(3)
     return with_extras(frame, clashing)

@@ -26,7 +26,8 @@ TEXTS = {
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
-    rows = [(i, text, None, "made up", len(text or "")) for i, text in [*TEXTS.items(), *odd_rows()]]
+    texts = [*TEXTS.items(), *odd_rows()]
+    rows = [(i, text, None, "made up", len(text or "")) for i, text in texts]
     labels = [(i, None, int(i >= 100)) for i in range(1, 130)]
     contents = {DOCUMENTS: rows, LABELS: labels, BENCHMARK: [(1, ITEM)]}
     return write_tables(tmp_path_factory.mktemp("corpus"), contents)

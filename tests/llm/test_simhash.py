@@ -37,9 +37,9 @@ def plain_groups(rows):
 
 
 def corpus():
-    base = prose("base", 1500)
+    base, copied = prose("base", 1500), prose("copied", 40)
     edited = [(100 + i, f"{base} {prose(i, 1 + i // 4)}") for i in range(60)]
-    copies = [(i, prose("copied", 40).replace("k", "K", i).replace(" ", "\n ", i)) for i in range(40)]
+    copies = [(i, copied.replace("k", "K", i).replace(" ", "\n ", i)) for i in range(40)]
     return [*edited, *copies, *odd_rows()]
 
 
