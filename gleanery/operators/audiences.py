@@ -57,12 +57,13 @@ def similar_audiences(
 def _count_pairs(listens: DataFrame, tile: int) -> DataFrame:
     """For artists ``a < b``: ``n``, the number of users who have both among ``listens``."""
     chunks = stage(
-        listens.withColumn("n_chunks", F.ceil(F.col("load") / tile))
-        .groupBy("user_id", "n_chunks", hash_below(F.col("n_chunks"), "artist_id").alias("own"))
+        listens.withColumn("parts", F.ceil(F.col("load") / tile))
+        .groupBy("user_id", "parts", hash_below(F.col("parts"), "artist_id").alias("own"))
         .agg(F.collect_list("artist_id").alias("ids"))
     )
-    rows = chunks.selectExpr("user_id", "own AS i", "explode(sequence(own, n_chunks - 1)) AS j", "ids")
-    columns = chunks.selectExpr("user_id", "explode(sequence(0L, own)) AS i", "own AS j", "ids AS more")
+    rows = chunks.selectExpr("user_id", "own AS i", "explode(sequence(own, parts - 1)) AS j", "ids")
+    columns = chunks.selectExpr("user_id", "explode(sequence(0L, own)) AS i", "own AS j", "ids")
+    columns = columns.withColumnRenamed("ids", "more")
     key, width = ["user_id", "i", "j"], shuffle_width(listens.sparkSession)
     return (
         rows.repartition(width, *key)

@@ -37,8 +37,8 @@ def triangles(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     more than the square root of twice the edges (Suri and Vassilvitskii, 2011).
     """
     arcs = lookup(lookup(_arcs(edges), nodes, "node"), nodes.toDF("neighbor", "other"), "neighbor")
-    is_upward = "degree < other OR degree = other AND node < neighbor"
-    upward = stage(arcs.where(is_upward).groupBy("node").agg(F.collect_list("neighbor").alias("up")))
+    rising = arcs.where("degree < other OR degree = other AND node < neighbor")
+    upward = stage(rising.groupBy("node").agg(F.collect_list("neighbor").alias("up")))
     steps = upward.withColumn("neighbor", F.explode("up"))
     closed = lookup(steps, upward.toDF("neighbor", "further"), "neighbor")
     return (
@@ -104,7 +104,7 @@ def _hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     while not (state := relay.stage(state)).where("new != 0").isEmpty():
         hops += 1
         front = state.where("new != 0").select("node", "mask_no", "new")
-        offers = lookup(_arcs(edges), front, "node").selectExpr("neighbor AS node", "mask_no", "new")
+        offers = lookup(_arcs(edges), front, "node").drop("node").toDF("node", "mask_no", "new")
         arrived = "coalesce(bit_or(new), 0) & ~coalesce(bit_or(seen), 0)"
         state = (
             state.drop("new")
@@ -123,5 +123,6 @@ def _hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
         .agg(*map(F.expr, ("sum(bit_count(seen)) AS n", "sum(total) AS t", "sum(squares) AS s")))
         .join(n_own, "node", "left")
         .selectExpr("*", "n - zeroifnull(n_own) AS n_seen", "t / n_seen AS mean_hops")
-        .selectExpr("node", "n_seen", "mean_hops", "greatest(s / n_seen - pow(mean_hops, 2), 0) AS variance")
+        .withColumn("variance", F.expr("greatest(s / n_seen - pow(mean_hops, 2), 0)"))
+        .select("node", "n_seen", "mean_hops", "variance")
     )

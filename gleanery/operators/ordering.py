@@ -65,7 +65,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, n: int) -> D
 
 
 def in_order(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Sort into about equally large blocks, adding a ``GROUP`` hash that is equal within a group."""
+    """Sort into about equally large blocks, and add the hash of the keys ``by`` as ``GROUP``."""
     return rows.orderBy(*by, *order).withColumn(GROUP, F.xxhash64(F.lit(0), *by))
 
 
@@ -105,7 +105,7 @@ def running_totals(
     schema = StructType([*ordered.schema, *(StructField(name, LongType()) for name in totals)])
     blocks = stage(ordered.mapInArrow(sum_block, schema))
     blocks = blocks.withColumn(BLOCK, F.shiftright(ROW, ROW_BITS).cast("int"))
-    groups, *carries = (long_array(column)[F.col(BLOCK)] for column in _carried_sums(blocks, totals))
+    groups, *carries = (long_array(each)[F.col(BLOCK)] for each in _carried_sums(blocks, totals))
     carried = (F.when(F.col(GROUP) == groups, carry).otherwise(0) for carry in carries)
     return blocks.withColumns(
         {name: F.col(name) + carry for name, carry in zip(totals, carried)}

@@ -89,7 +89,7 @@ def associated_topics(
 
 
 def topic_standings(topics: DataFrame, links: DataFrame) -> DataFrame:
-    """Each topic's ``degree``, ``n_triangles``, ``clustering`` and ``influence`` among the links."""
+    """Each topic's ``degree``, ``n_triangles``, ``clustering`` and ``influence``."""
     edges = links.select("topic_a", "topic_b")
     nodes = stage(networks.degrees(edges))
     ranks, triangles = run_concurrently(

@@ -35,7 +35,8 @@ def run_traffic_classification(
     captured = land_lines(lines, layouts.CONNECTIONS, f"{output_path}/lines", strict)
     archive = NET_CONNECTIONS.read_path(spark, archive_path).fillna("", TEXT_FIELDS)
     labelled = with_features(archive.where(all_finite(CONNECTION_MEASURES) & F.isnotnull(LABEL)))
-    examples = stage(labelled.groupBy("features", *TEXT_FIELDS, LABEL).agg(F.count("*").alias(WEIGHT)))
+    equal_rows = labelled.groupBy("features", *TEXT_FIELDS, LABEL)
+    examples = stage(equal_rows.agg(F.count("*").alias(WEIGHT)))
     if examples.isEmpty():
         predictions = small_frame(spark, [], PREDICTION_SCHEMA)
     else:

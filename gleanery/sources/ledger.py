@@ -46,7 +46,8 @@ def claim_new_records(commit: Commit, *paths: str) -> DataFrame:
     last_id = commit.store.read(MERGED_XML_FILES).agg(F.max("file_id")).first()[0] or 0
     records = read_xml(commit.store.spark, *paths, first_id=last_id + 1).records
     name = ["file_id", "file_name"] if is_table_path(paths[0]) else ["file_name"]
-    claimed = _claim(commit, MERGED_XML_FILES, records, "file_id", name, ["record_no", "record_xml"])
+    content = ["record_no", "record_xml"]
+    claimed = _claim(commit, MERGED_XML_FILES, records, "file_id", name, content)
     return lookup(records, claimed, "file_id", "left_semi")
 
 

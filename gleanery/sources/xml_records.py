@@ -160,7 +160,9 @@ def _count_records(pieces: DataFrame, paths: Sequence[str], tags: Tags) -> DataF
     )
 
 
-def _not_ending_in(spark: SparkSession, paths: Sequence[str], files: list[str], tag: str) -> set[str]:
+def _not_ending_in(
+    spark: SparkSession, paths: Sequence[str], files: list[str], tag: str
+) -> set[str]:
     """A scan doesn't tell whether a file's last piece was closed, so these files are read again.
 
     Cut at all of the tag but its last character, a file that ends in the tag leaves just that.

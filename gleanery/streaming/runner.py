@@ -152,7 +152,8 @@ class StreamJob:
             return stream
         address = F.col("_metadata.file_path")
         refusal = F.raise_error(F.format_string("Rename %s without any of *?[]{}\\", address))
-        return stream.where(F.when(address.rlike(ENCODED_PATTERN_CHARACTER), refusal).otherwise(True))
+        is_odd = address.rlike(ENCODED_PATTERN_CHARACTER)
+        return stream.where(F.when(is_odd, refusal).otherwise(True))
 
     def _watched(self, path: str) -> str:
         """A file source wants a folder or a pattern, so one file becomes a pattern for itself."""
@@ -166,7 +167,7 @@ def admit_batch(lines: DataFrame, layout: Layout, commit: Commit) -> DataFrame:
 
 
 def batch_records(files: DataFrame, commit: Commit) -> DataFrame:
-    """The records in a micro-batch of ``xml_files``. Files are read in pieces, as in a batch job."""
+    """The records in a micro-batch of ``xml_files``. No file of a folder is read whole."""
     if files.columns != ["path"]:
         return split_table(files).records
     # Spark lists a file several times if its path holds pattern characters.

@@ -108,7 +108,7 @@ def neighbors_of(edges: Iterable[tuple]) -> dict[object, set]:
 
 
 def mean_distances_of(edges: Iterable[tuple]) -> dict:
-    """For each node with a neighbor: how many others it reaches, and in how many steps on average."""
+    """For each node with a neighbor: how many others it reaches, and in how many mean steps."""
     neighbors, found = neighbors_of(edges), {}
     for start in neighbors:
         hops, queue = {start: 0}, [start]

@@ -149,6 +149,6 @@ def test_files_of_a_folder_are_numbered_in_order_and_on_from_the_ledger(spark, t
         ("c_20240101_10.xml", "c_20240102_9.xml", "c_20240102_10.xml"),
     ]
     for names, n_versions in zip(deliveries, [2, 5]):
-        inbox = write_files(tmp_path / "in", {name: odd_tables.citation("1", name) for name in names})
+        inbox = write_files(tmp_path / "in", {own: odd_tables.citation("1", own) for own in names})
         merged = merges.run_merge_citations(spark, inbox, f"{tmp_path}/store")
         assert tuples(merged) == [("1", n_versions, names[-1], 1, n_versions, [names[-1]])]

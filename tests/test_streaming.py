@@ -142,7 +142,8 @@ def test_plays_of_unknown_artists_count_and_earn_the_most_played_list(spark, tmp
     inbox = write_files(tmp_path / "in", {"1.txt": "8 99 1\n9 10 1\n9 99 1\n"})
     aliases = write_files(tmp_path / "aliases", {"1.txt": "5\t6\n"})
     paths = inbox, archive, aliases, f"{tmp_path}/out"
-    *_, stranger, mixed = sorted(listening.run_recommendation_refresh_stream(spark, *paths).collect())
+    lists = listening.run_recommendation_refresh_stream(spark, *paths)
+    *_, stranger, mixed = sorted(lists.collect())
     assert stranger == (8, [11, 10], None, 1, True, False)
     assert (mixed.user_id, mixed.n_ratings, mixed.is_personal) == (9, 2, True)
 
