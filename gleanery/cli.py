@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Iterator, Sequence
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery import plans, streaming
 from gleanery.streaming.runner import CATCH_UP, Schedule
 
+JOB_PACKAGES = (plans, streaming)
 ROWS_SHOWN = 50
 
 
-def commands() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
+def commands(packages: Sequence[ModuleType]) -> Iterator[tuple[str, Callable[..., DataFrame]]]:
     """The jobs, which are named ``run_*``, and the queries, which take a data folder."""
-    for package in (plans, streaming):
+    for package in packages:
         for found in iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in vars(import_module(found.name)).items():
                 is_own = inspect.isfunction(function) and function.__module__ == found.name
@@ -26,15 +28,19 @@ def commands() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
 
 
 def _is_query(function: Callable) -> bool:
-    parameters = list(inspect.signature(function).parameters)
-    return parameters == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    signature = inspect.signature(function)
+    return (
+        list(signature.parameters) == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+        and not function.__name__.startswith("_")
+    )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job and query, described by its docstring."""
     parser = argparse.ArgumentParser(prog="gleanery")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands():
+    for name, function in commands(packages):
         description = inspect.getdoc(function).replace("``", "")
         command = subparsers.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -72,9 +78,11 @@ class _Entry(argparse.Action):
         setattr(namespace, self.dest, {**(getattr(namespace, self.dest) or {}), key: value})
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES
+) -> None:
     """Run one command, then save its result or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     function, save = options.pop("function"), options.pop("save")
     if "every" in options:
         options["schedule"] = Schedule(options.pop("every"), options.pop("files_per_batch"))
