@@ -62,12 +62,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     content = F.struct("record_id", "fetched_at", "payload_digest", "status", "headers", "payload")
 
     with releasing_shuffles(records.sparkSession):
-        timeline = located.where(is_full | is_revisit).select(f"{moment}.*", is_full.alias("is_full"))
+        # The first of two scans keeps the revisits whole, and of the responses just their moments.
+        revisit = F.when(is_revisit, F.struct("*")).alias("revisit")
+        heads = stage(located.where(is_full | is_revisit).select(moment, revisit))
+        timeline = heads.selectExpr(f"{moment}.*", "isnull(revisit.record_type) AS is_full")
         sources = stage(_latest_earlier(timeline.dropna()).toDF(moment, source))
-        responses = located.where(is_full).select(F.col(moment).alias(source), content.alias(original))
+        responses = located.where(is_full).select(moment, content).toDF(source, original)
         latest = one_per_key(responses, source, order=[F.desc(f"{original}.record_id")])
         originals = stage(latest.join(sources.select(source).distinct(), source, "left_semi"))
-    revisits = lookup(located.where(is_revisit), sources, moment, "left")
+    revisits = heads.where(F.isnotnull("revisit")).select("revisit.*")
+    revisits = lookup(revisits, sources, moment, "left")
     paired = lookup(revisits, originals, source, "left")
     return paired.withColumns(_filled_in(F.col(original))).drop(moment, source, original)
 
@@ -103,7 +107,7 @@ def _latest_earlier(timeline: DataFrame) -> DataFrame:
 def _filled_in(original: Column) -> dict[str, Column]:
     agrees = _validators_agree(original)
     is_usable = original.isNotNull() & F.coalesce(agrees, F.lit(True))
-    replacements = {
+    content = {
         "status": original["status"],
         "headers": merge_headers(original["headers"], F.col("headers")),
         "payload": original["payload"],
@@ -115,7 +119,7 @@ def _filled_in(original: Column) -> dict[str, Column]:
         .otherwise("unvalidated"),
         "original_id": original["record_id"],
         "original_fetched_at": original["fetched_at"],
-        **{name: F.when(is_usable, new).otherwise(F.col(name)) for name, new in replacements.items()},
+        **{name: F.when(is_usable, new).otherwise(F.col(name)) for name, new in content.items()},
     }
 
 
@@ -143,7 +147,8 @@ def header_value(headers: Column, name: str) -> Column:
 
 def merge_headers(stored: Column, fresh: Column) -> Column:
     """The ``stored`` headers, with all of a name replaced by the permitted ``fresh`` ones."""
-    hop_by_hop = F.split(F.lower(F.coalesce(header_value(fresh, "connection"), F.lit(""))), r"[,\s]+")
+    connection = F.coalesce(header_value(fresh, "connection"), F.lit(""))
+    hop_by_hop = F.split(F.lower(connection), r"[,\s]+")
     updates = F.filter(
         F.coalesce(fresh, F.array()),
         lambda new: ~new["name"].isin(*FIXED_HEADERS) & ~F.array_contains(hop_by_hop, new["name"]),
