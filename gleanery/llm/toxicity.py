@@ -23,6 +23,7 @@ from gleanery.llm.words import as_lists, bounded_slices
 from gleanery.runtime.scratch import stage
 
 EXAMPLES_PER_CLASS = 5000
+SAMPLING_MARGIN = 4
 N_EMBEDDINGS = 2048
 THRESHOLD = 0.7
 EXAMPLE_TASKS = 8
@@ -64,8 +65,13 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
         classes = (rows.where(F.col("label") == label) for label in range(N_CLASSES))
         return reduce(DataFrame.union, (of.orderBy(order).limit(per_class) for of in classes))
 
-    marks = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label")).distinct()
-    sample = F.broadcast(first_of_each_class(marks, F.xxhash64("doc_id")))
+    marks = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label")).dropna()
+    sizes = marks.agg(*(F.count_if(F.col("label") == label) for label in range(N_CLASSES))).first()
+    # Thinned by the same hash first, so that the task which picks the smallest gets few rows.
+    shares = F.lit([SAMPLING_MARGIN * per_class / max(size, 1) for size in sizes])
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    thinned = marks.where(draw <= F.get(shares, F.col("label"))).distinct()
+    sample = F.broadcast(first_of_each_class(thinned, draw))
     texts = docs.select("doc_id", whole_text().alias("text")).join(sample, "doc_id")
     examples = stage(texts.select("text", "label", F.xxhash64("text").alias("digest")).distinct())
     # One id may stand for any number of texts, so the bound is applied to the texts as well.
