@@ -79,7 +79,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _latest_earlier(timeline: DataFrame) -> DataFrame:
     """For each URL and time of a revisit, the URL and time of the last full response before it.
 
-    Equal times are merged first, and a URL's history is ordered day by day, with one row per day
+    Equal times are merged first, and a URL's history is ordered hour by hour, with one row for each
     carrying the last response forward. So not even a URL with most of the records fills one task.
     """
     moments = stage(
@@ -87,18 +87,18 @@ def _latest_earlier(timeline: DataFrame) -> DataFrame:
             F.max(F.when(F.col("is_full"), F.col("fetched_at"))).alias("full_at"),
             F.bool_or(~F.col("is_full")).alias("has_revisit"),
         )
-    ).withColumn("day", F.to_date("fetched_at"))
+    ).withColumn("hour", F.expr("unix_seconds(fetched_at) div 3600"))
 
     def last_before(by: list[str], order: str) -> Column:
         earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.max("full_at").over(earlier)
 
-    days = moments.groupBy("url", "day").agg(F.max("full_at").alias("full_at"))
-    # A day's opening row has no time of its own, and so comes first within the day.
-    openings = days.withColumn("full_at", last_before(["url"], "day"))
+    hours = moments.groupBy("url", "hour").agg(F.max("full_at").alias("full_at"))
+    # An hour's opening row has no time of its own, and so comes first within the hour.
+    openings = hours.withColumn("full_at", last_before(["url"], "hour"))
     return (
         moments.unionByName(openings, allowMissingColumns=True)
-        .withColumn("source_at", last_before(["url", "day"], "fetched_at"))
+        .withColumn("source_at", last_before(["url", "hour"], "fetched_at"))
         .where("has_revisit AND source_at IS NOT NULL")
         .selectExpr("struct(url, fetched_at)", "struct(url, source_at AS fetched_at)")
     )
