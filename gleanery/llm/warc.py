@@ -62,13 +62,16 @@ def parse_records(rows: DataFrame) -> DataFrame:
     fields replace input columns of the same names.
     """
     heads = unused_name("heads", rows)
-    rows = rows.withColumn(heads, once(_heads(F.decode("record", BYTES))))
+    rows = rows.withColumn(heads, once(_heads(F.col("record"))))
     warc, http = F.get(heads, 0), F.get(heads, 1)
     http = F.when(http.startswith("HTTP/"), http)
 
     def field(name: str) -> Column:
-        values = F.regexp_extract_all(warc, F.lit(rf"\n(?i:{name}):[ \t]*([^\r\n]*[^\s])"))
-        return F.make_valid_utf8(F.encode(F.get(values, 0), BYTES).cast("string"))
+        return F.regexp_extract(warc, rf"\n(?i:{name}):[ \t]*([^\r\n]*[^\s])", 1)
+
+    def text(name: str, padding: str = " ") -> Column:
+        value = F.make_valid_utf8(F.encode(field(name), BYTES).cast("string"))
+        return F.get(F.array_remove(F.array(F.btrim(value, F.lit(padding))), ""), 0)
 
     block_start = F.length(warc) + len(BLANK_LINE)
     block_size = field("Content-Length").try_cast("int")
@@ -76,13 +79,13 @@ def parse_records(rows: DataFrame) -> DataFrame:
     has_all_bytes = block_size.between(0, F.length("record") - block_start)
     payload_size = F.greatest(block_size, http_size) - http_size
     fields = {
-        "record_id": field("WARC-Record-ID"),
-        "record_type": F.lower(field("WARC-Type")),
-        "url": F.btrim(field("WARC-Target-URI"), F.lit("<>")),
+        "record_id": text("WARC-Record-ID"),
+        "record_type": F.lower(text("WARC-Type")),
+        "url": text("WARC-Target-URI", "<>"),
         "fetched_at": F.try_to_timestamp(field("WARC-Date")),
-        "profile": F.btrim(field("WARC-Profile"), F.lit("<>")),
-        "payload_digest": field("WARC-Payload-Digest"),
-        "is_complete": has_all_bytes.eqNullSafe(True) & field("WARC-Truncated").isNull(),
+        "profile": text("WARC-Profile", "<>"),
+        "payload_digest": text("WARC-Payload-Digest"),
+        "is_complete": has_all_bytes.eqNullSafe(True) & (field("WARC-Truncated") == ""),
         "status": F.regexp_extract(http, r"\A\S+ +([0-9]{3})", 1).try_cast("int"),
         "headers": _headers(http),
         "payload": F.substring("record", block_start + http_size + 1, payload_size),
@@ -91,8 +94,9 @@ def parse_records(rows: DataFrame) -> DataFrame:
 
 
 def _heads(record: Column) -> Column:
-    """The record's header and what stands before the next blank line, if the block is HTTP."""
-    return F.split(F.substring_index(record, BLANK_LINE, 2), BLANK_LINE)
+    """The record's header, and what stands before the next blank line. Only these are decoded."""
+    both = F.substring_index(record.cast("string"), BLANK_LINE, 2).cast("binary")
+    return F.split(F.decode(both, BYTES), BLANK_LINE)
 
 
 def _headers(head: Column) -> Column:
