@@ -13,6 +13,7 @@ from gleanery.functions.hashing import row_hash
 from gleanery.functions.once import once
 from gleanery.llm.words import SLICE_BYTES, bounded_slices
 from gleanery.runtime.frames import unused_name
+from gleanery.runtime.scratch import scratch_path, scratch_scope
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -76,3 +77,12 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def stage_alone(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of several steps, and free all their own working tables and shuffles."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark), releasing_shuffles(spark):
+        result = steps()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)

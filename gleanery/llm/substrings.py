@@ -24,7 +24,7 @@ from gleanery.llm.documents import (
     document_key,
     one_per_key,
     per_text,
-    releasing_shuffles,
+    stage_alone,
     whole_text,
     with_fields,
 )
@@ -67,10 +67,13 @@ def remove_repeated_spans(
         raise ValueError("A window needs at least one word.")
     key, spans = unused_name("key", docs), unused_name("spans", docs)
     texts = docs.select(document_key().alias("key"), "text")
-    with releasing_shuffles(docs.sparkSession):
+
+    def spans_by_text() -> DataFrame:
         anchor_words = math.ceil(window * ANCHOR_SHARE)
         found = _repeated_spans(texts, window, anchor_words, block_codes, max_passages_per_anchor)
-        by_text = stage(found.groupBy("key").agg(F.collect_list(F.struct("start", "end"))))
+        return found.groupBy("key").agg(F.collect_list(F.struct("start", "end")))
+
+    by_text = stage_alone(docs.sparkSession, spans_by_text)
     marked = docs.withColumn(key, document_key()).join(by_text.toDF(key, spans), key, "left")
     return with_fields(marked, _without_spans(F.col(spans))).drop(key, spans)
 
@@ -79,14 +82,9 @@ def _repeated_spans(
     texts: DataFrame, window: int, anchor_words: int, block_codes: int, max_per_anchor: int
 ) -> DataFrame:
     """``key``, ``start`` and ``end`` of overlapping spans that cover the repeated windows."""
-    cut = per_text(
-        partial(_cut_passages, window, anchor_words),
-        "passages array<struct<anchor: bigint, digest: bigint, start: int, end: int>>",
-    )
-    passages = stage(texts.select("key", F.inline(cut["passages"])))
-    repeated = passages.groupBy("anchor").count().where("count > 1").select("anchor")
-    occurrences = stage(lookup(passages, repeated, "anchor", "left_semi"))
-    reference = stage(_distinct_passages(occurrences, texts, max_per_anchor))
+    spark = texts.sparkSession
+    occurrences = stage_alone(spark, partial(_candidate_passages, texts, window, anchor_words))
+    reference = stage_alone(spark, partial(_distinct_passages, occurrences, texts, max_per_anchor))
 
     n_passages, n_crowded = reference.agg(F.count("*"), F.count_if("is_crowded")).first()
     n_blocks = 1 + n_passages * window**2 // block_codes
@@ -106,6 +104,17 @@ def _repeated_spans(
     )
 
 
+def _candidate_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    """The hashes and places of the passages whose anchor occurs more than once."""
+    cut = per_text(
+        partial(_cut_passages, window, anchor_words),
+        "passages array<struct<anchor: bigint, digest: bigint, start: int, end: int>>",
+    )
+    passages = stage(texts.select("key", F.inline(cut["passages"])))
+    repeated = passages.groupBy("anchor").count().where("count > 1").select("anchor")
+    return lookup(passages, repeated, "anchor", "left_semi")
+
+
 def _cut_passages(window: int, anchor_words: int, texts: pa.Array) -> list[pa.Array]:
     words = Words.of(texts)
     phrases = words.rolling_hashes(np.arange(len(words.values) - anchor_words + 1), anchor_words)
