@@ -71,12 +71,15 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     Otherwise they stay until a garbage collection, and a job of several staged steps holds the
     shuffles of all of them at once.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    # Only the block that switches it on switches it off, so blocks may overlap in any order.
+    was_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+    if was_off:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, False)
 
 
 def stage_alone(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
