@@ -4,11 +4,13 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the labels and the benchmark. All but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.decontamination import drop_contaminated
-from gleanery.llm.documents import releasing_shuffles
+from gleanery.llm.documents import stage_alone
 from gleanery.llm.pieces import encode_and_verify, load_model
 from gleanery.llm.queries import toxicity_model
 from gleanery.llm.simhash import drop_near_duplicates
@@ -16,7 +18,6 @@ from gleanery.llm.substrings import remove_repeated_spans
 from gleanery.llm.tables import BENCHMARK, DOCUMENTS, spread
 from gleanery.llm.toxicity import drop_toxic
 from gleanery.runtime.frames import quoted
-from gleanery.runtime.scratch import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,10 +73,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     A stage's shuffles and working tables are freed as soon as its own table is written.
     """
     docs = DOCUMENTS.read(spark, sf_dir)
-    for name, apply in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark), releasing_shuffles(spark):
-            result = apply(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+    for _, apply in STAGES:
+        docs = stage_alone(spark, partial(apply, spark, docs, sf_dir))
     return docs
