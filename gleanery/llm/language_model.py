@@ -6,6 +6,7 @@ have their own outputs in the softmax. All others, and the unknown token, share
 told apart by their counts in that table.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -22,6 +23,7 @@ from gleanery.llm.maxent import HASH_BITS, MaxEntModel
 from gleanery.llm.words import SLICE_BYTES, Words, as_lists, bounded_slices, offsets_of
 from gleanery.operators.joins import lookup
 from gleanery.runtime.frames import unused_name
+from gleanery.runtime.parallel import MIN_TASKS
 from gleanery.runtime.scratch import stage
 
 VOCABULARY_SIZE = 2**16
@@ -31,10 +33,10 @@ N_STEPS = 4
 SMOOTHING = 0.5
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
-# A task's gradient is summed with the others' in stripes of this many cells, as whole multiples of
-# a unit, so that the sum doesn't depend on the order in which they arrive.
-STRIPE_CELLS = 2**12
-COUNT_UNIT = 2.0**-8
+# A gradient is as large as the model, so a task reads about this many tokens before it sends one.
+TOKENS_PER_GRADIENT = 2**21
+# The tasks' gradients are cut into at most this many stripes, which are summed side by side.
+MAX_STRIPES = 256
 
 
 class Vocabulary(NamedTuple):
@@ -69,28 +71,39 @@ def fit_language_model(
     """Learn from the whole texts of all rows, in one pass of ``n_steps`` gradient updates.
 
     In each update, the tasks compute the gradient on their share of the step's documents, and the
-    cluster sums it. The weights that go to every task take ``2 ** hash_bits`` times 64 bytes. A null
-    text is empty, repeated rows count each time, and no rows give a model that knows no token.
+    cluster sums it. The weights that go to every task take ``2 ** hash_bits`` times 64 bytes. A
+    null text is empty, repeated rows count each time, and no rows give a model that knows no token.
     """
-    texts = docs.select(whole_text().alias("text"), hash_below(n_steps, "doc_id", "text").alias("step"))
+    turn = hash_below(n_steps, "doc_id", "text").alias("step")
+    texts = docs.select(whole_text().alias("text"), turn)
     with releasing_shuffles(docs.sparkSession):
         partial_counts = texts.select("text").mapInArrow(_count_tokens, "token string, n bigint")
         counts = stage(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
         n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-        frequent = counts.where(F.col("n") >= MIN_VOCABULARY_COUNT)
-        top = frequent.orderBy(F.desc("n"), "token").limit(vocabulary_size).toArrow()
-        vocabulary = Vocabulary(top["token"].combine_chunks(), top["n"].to_numpy())
+        vocabulary = _most_frequent(counts, vocabulary_size)
 
         masses = vocabulary.counts + SMOOTHING
         rare_mass = _total_mass(n_tokens, n_distinct) - float(masses.sum())
         network = MaxEntModel(np.append(masses, rare_mass), hash_bits)
-        evidence = np.zeros(network.weights.shape)
+        evidence = np.zeros_like(network.weights)
+        n_tasks = max(MIN_TASKS, math.ceil(n_tokens / n_steps / TOKENS_PER_GRADIENT))
         for step in range(n_steps):
-            batch = texts.where(F.col("step") == step).select("text")
+            batch = texts.where(F.col("step") == step).select("text").coalesce(n_tasks)
             network.ascend(_summed_counts(batch, network, vocabulary), evidence)
     return LanguageModel(network, vocabulary, counts, n_tokens, n_distinct, rare_mass)
 
 
+def _most_frequent(counts: DataFrame, size: int) -> Vocabulary:
+    """The lowest count that is needed is found first, so that few other tokens are ranked."""
+    levels = counts.where(F.col("n") >= MIN_VOCABULARY_COUNT).groupBy("n").count()
+    lowest, n_taken = MIN_VOCABULARY_COUNT, 0
+    for n, n_tokens in levels.orderBy(F.desc("n")).take(size):
+        if n_taken < size:
+            lowest, n_taken = n, n_taken + n_tokens
+    top = counts.where(F.col("n") >= lowest).orderBy(F.desc("n"), "token").limit(size).toArrow()
+    return Vocabulary(top["token"].combine_chunks(), top["n"].to_numpy())
+
+
 def _total_mass(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + SMOOTHING * (n_distinct + 1)
 
@@ -111,29 +124,25 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _summed_counts(texts: DataFrame, network: MaxEntModel, vocabulary: Vocabulary) -> np.ndarray:
     """The observed and expected counts of every weight, over all the texts."""
-    shape = (2, *network.weights.shape)
+    n_stripes = min(MAX_STRIPES, len(network.weights))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
+        counts = network.zero_counts()
         for batch in batches:
-            for rows in bounded_slices(batch["text"]):
+            for rows in bounded_slices(batch["text"], 2 * SLICE_BYTES):
                 tokens = _tokens(batch["text"][rows])
                 network.add_counts(vocabulary.ids(tokens), tokens.counts, counts)
-        stripes = np.rint(counts / COUNT_UNIT, out=counts).reshape(-1, _stripe_cells(counts))
+        stripes = counts.reshape(n_stripes, -1)
         numbers = np.flatnonzero(stripes.any(axis=1))
-        cells = pa.array((stripes[n].astype(np.float32).tobytes() for n in numbers), pa.binary())
+        cells = pa.array((stripes[number].tobytes() for number in numbers), pa.binary())
         yield pa.record_batch([numbers, cells], ["stripe", "cells"])
 
     schema = "stripe bigint, cells binary"
     sums = texts.mapInArrow(count, schema).groupBy("stripe").applyInArrow(_add_stripes, schema)
-    total = np.zeros(shape)
-    for number, cells in sums.collect():
-        total.reshape(-1, _stripe_cells(total))[number] = np.frombuffer(cells, np.float32)
-    return total * COUNT_UNIT
-
-
-def _stripe_cells(counts: np.ndarray) -> int:
-    return min(STRIPE_CELLS, counts.size)
+    total = network.zero_counts()
+    for number, cells in zip(*sums.toArrow().to_pydict().values()):
+        total.reshape(n_stripes, -1)[number] = np.frombuffer(cells, np.float32)
+    return total
 
 
 def _add_stripes(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,9 +169,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = stage(numbered.drop("text"))
 
     tokens = scored.select(row, F.explode(f"{own}.rare").alias("token"))
-    known = lookup(tokens, model.counts, "token")
-    gain = F.sum(F.log10(F.col("n") / SMOOTHING + 1))
-    gains = known.groupBy(row).agg(F.struct(F.count("*").alias("n"), gain.alias("gain")).alias(rare))
+    known = lookup(tokens, model.counts, "token", strategy="shuffle_hash")
+    gain = F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain")
+    gains = known.groupBy(row).agg(F.struct(F.count("*").alias("n"), gain).alias(rare))
 
     n_tokens, n_rare = F.col(f"{own}.n_tokens"), F.col(f"{own}.n_rare")
     rare_log_mass = n_rare * np.log10(SMOOTHING) + F.zeroifnull(f"{rare}.gain")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gleanery.llm.words import GOLDEN_GAMMA, mix, ranges
+from gleanery.llm.words import GOLDEN_GAMMA, mix
 
 CLASS_SIZE = 16
 HASH_BITS = 17
@@ -23,15 +23,20 @@ TEMPLATES = ((1,), (1, 2), (2,))
 STEP_SIZE = 1.8
 # A weight moves at half its full step once it has been in play this often.
 PRIOR_COUNT = 2.0
+# A word's features add up to no more than this, so that single precision holds every softmax.
+MAX_LOGIT = 24.0
+# The softmaxes of this many tokens fit into a processor's cache.
+TOKENS_PER_BATCH = 2**13
 
 
 class Choices(NamedTuple):
-    """One softmax for each of some ``tokens``: the table ``rows`` of its features, the
-    ``probabilities`` of the class's members, and the member that was ``chosen``."""
+    """One softmax for each of some ``tokens``: the table ``rows`` of its features, the ``odds``
+    of the class's members with their ``totals``, and the member that was ``chosen``."""
 
     tokens: np.ndarray
     rows: np.ndarray
-    probabilities: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
     chosen: np.ndarray
 
 
@@ -49,56 +54,68 @@ class MaxEntModel:
     ):
         self._n_words, self._hash_bits, self._templates = len(frequencies), hash_bits, templates
         self._form_classes(frequencies)
-        self.weights = np.zeros((CLASS_SIZE, 2**hash_bits), np.float32)
+        self.weights = np.zeros((2**hash_bits, CLASS_SIZE), np.float32)
 
     def _form_classes(self, frequencies: np.ndarray) -> None:
         """Make a class of the rarest words and classes, until one class holds all the others."""
         n_classes = max(1, -(-(self._n_words - 1) // (CLASS_SIZE - 1)))
         self._class_of = np.full(self._n_words + n_classes, -1)
-        self._member_no = np.zeros(self._n_words + n_classes, np.int64)
-        self._bias = np.full((CLASS_SIZE, n_classes), -np.inf, np.float32)
+        self._member_no = np.zeros(self._n_words + n_classes, np.int8)
+        self._bias = np.full((n_classes, CLASS_SIZE), -np.inf, np.float32)
         waiting = sorted(zip(frequencies.tolist(), range(self._n_words)))
         for number in range(n_classes):
             size = len(waiting) - (n_classes - 1 - number) * (CLASS_SIZE - 1)
             masses, members = map(np.array, zip(*(heapq.heappop(waiting) for _ in range(size))))
             self._class_of[members], self._member_no[members] = number, np.arange(size)
-            self._bias[:size, number] = np.log(masses / masses.sum())
+            self._bias[number, :size] = np.log(masses / masses.sum())
             heapq.heappush(waiting, (masses.sum(), self._n_words + number))
 
     def _contexts(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each template and token, a hash of the earlier words; none crosses a text's start."""
-        places = ranges(np.zeros_like(lengths), lengths)
+        reach = max(map(max, self._templates))
+        # Each text is preceded by enough copies of an id that no word has.
+        places = np.arange(len(ids)) + reach * np.repeat(np.arange(len(lengths)), lengths)
+        padded = np.full(len(ids) + reach * len(lengths), self._n_words, np.uint64)
+        padded[reach:][places] = ids
         contexts = np.empty((len(self._templates), len(ids)), np.uint64)
         for number, template in enumerate(self._templates):
-            contexts[number] = number + 1
+            digits = np.array([number + 1], np.uint64)
             for distance in template:
-                earlier = np.where(places >= distance, np.roll(ids, distance), self._n_words)
-                contexts[number] = mix(contexts[number] * GOLDEN_GAMMA + earlier.astype(np.uint64))
+                digits = digits * GOLDEN_GAMMA + padded[reach - distance :][places]
+            contexts[number] = mix(digits)
         return contexts
 
     def _choices(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[Choices]:
         """The choices of all words within their classes, then of those classes, up to the top."""
-        contexts, tokens, members = self._contexts(ids, lengths), np.arange(len(ids)), ids
-        while len(tokens):
-            classes = self._class_of[members]
-            hashes = (contexts.take(tokens, axis=1) + classes.view(np.uint64)) * GOLDEN_GAMMA
-            rows = (hashes >> (64 - self._hash_bits)).view(np.int64)
-            logits = self._bias.take(classes, axis=1)
-            for member_logits, member_weights in zip(logits, self.weights):
-                for feature_rows in rows:
-                    member_logits += member_weights.take(feature_rows)
-            odds = np.exp(logits - logits.max(axis=0), out=logits)
-            odds /= odds.sum(axis=0)
-            yield Choices(tokens, rows, odds, self._member_no[members])
-            has_class = self._class_of[self._n_words + classes] >= 0
-            tokens, members = tokens[has_class], self._n_words + classes[has_class]
+        contexts = self._contexts(ids, lengths)
+        for start in range(0, len(ids), TOKENS_PER_BATCH):
+            members = ids[start : start + TOKENS_PER_BATCH]
+            tokens = start + np.arange(len(members))
+            while len(tokens):
+                classes = self._class_of[members]
+                hashes = (contexts.take(tokens, axis=1) + classes.view(np.uint64)) * GOLDEN_GAMMA
+                rows = (hashes >> (64 - self._hash_bits)).view(np.int64)
+                odds, chosen = self._odds(classes, rows), self._member_no[members]
+                yield Choices(tokens, rows, odds, np.einsum("ij->i", odds), chosen)
+                below_top = np.flatnonzero(classes < len(self._bias) - 1)
+                tokens, members = tokens[below_top], self._n_words + classes[below_top]
+
+    def _odds(self, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        logits = self._bias.take(classes, axis=0)
+        for feature_rows in rows:
+            logits += self.weights.take(feature_rows, axis=0)
+        return np.exp(logits, out=logits)
 
     def log10_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """One for each word, given the ids of several texts end to end and the texts' lengths."""
-        total = np.zeros(len(ids))
-        for tokens, _, probabilities, chosen in self._choices(ids, lengths):
-            total[tokens] += np.log10(probabilities[chosen, np.arange(len(tokens))], dtype=float)
-        return total
+        product = np.ones(len(ids))
+        for tokens, _, odds, totals, chosen in self._choices(ids, lengths):
+            product[tokens] *= odds.take(np.arange(0, odds.size, CLASS_SIZE) + chosen) / totals
+        return np.log10(product)
+
+    def zero_counts(self) -> np.ndarray:
+        """Counts for ``add_counts`` to begin with."""
+        return np.zeros((2, *self.weights.shape), np.float32)
 
     def add_counts(self, ids: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> None:
         """Add to ``counts`` how often each weight was observed, and how often it was expected.
@@ -106,13 +123,16 @@ class MaxEntModel:
         Their difference is the gradient of the log-likelihood.
         """
         observed, expected = counts
-        for _, rows, probabilities, chosen in self._choices(ids, lengths):
-            cells = (chosen << self._hash_bits | rows).ravel()
-            np.add.at(observed.ravel(), cells, counts.dtype.type(1))
-            for member_expected, member_probabilities in zip(expected, probabilities):
-                shares = member_probabilities.astype(counts.dtype, copy=False)
-                for feature_rows in rows:
-                    np.add.at(member_expected, feature_rows, shares)
+        # Scattering costs the same for a complex number as for a real one, so members go in pairs.
+        pairs = np.zeros((len(self.weights), CLASS_SIZE // 2), np.complex64)
+        for _, rows, odds, totals, chosen in self._choices(ids, lengths):
+            np.add.at(observed.ravel(), (rows * CLASS_SIZE + chosen).ravel(), np.float32(1))
+            scale = (1 / totals).astype(np.complex64)
+            probabilities = np.multiply(odds.view(np.complex64).T, scale, order="C")
+            for feature_rows in rows:
+                for sums, shares in zip(pairs.T, probabilities):
+                    np.add.at(sums, feature_rows, shares)
+        expected += pairs.view(np.float32)
 
     def ascend(self, counts: np.ndarray, evidence: np.ndarray) -> None:
         """Take a gradient step from the summed ``add_counts`` of a batch.
@@ -122,5 +142,6 @@ class MaxEntModel:
         """
         observed, expected = counts
         evidence += (observed + expected) / 2
-        rate = STEP_SIZE / len(self._templates)
+        rate, bound = STEP_SIZE / len(self._templates), MAX_LOGIT / len(self._templates)
         self.weights += rate * (observed - expected) / (PRIOR_COUNT + evidence)
+        self.weights.clip(-bound, bound, out=self.weights)
