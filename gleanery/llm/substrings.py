@@ -30,7 +30,7 @@ from gleanery.llm.documents import (
 )
 from gleanery.llm.relative_lz import ReferenceBlock
 from gleanery.llm.words import Words, as_lists, bounded_slices
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import lookup, salted_join
 from gleanery.runtime.frames import unused_name
 from gleanery.runtime.scratch import stage
 
@@ -99,7 +99,7 @@ def _repeated_spans(
         copies = crowded.unionByName(crowded.where("is_repeated")).select("key", "text")
         more = _repeated_spans(copies, window, window, block_codes, max_per_anchor)
         factors = factors.unionByName(more.selectExpr("key.*", "start AS low", "end AS high"))
-    return lookup(occurrences, factors, PASSAGE).selectExpr(
+    return salted_join(occurrences, stage(factors), PASSAGE, "inner").selectExpr(
         "key", "start + low AS start", "start + high AS end"
     )
 
@@ -112,7 +112,7 @@ def _candidate_passages(texts: DataFrame, window: int, anchor_words: int) -> Dat
     )
     passages = stage(texts.select("key", F.inline(cut["passages"])))
     repeated = passages.groupBy("anchor").count().where("count > 1").select("anchor")
-    return lookup(passages, repeated, "anchor", "left_semi")
+    return salted_join(passages, stage(repeated), ["anchor"], "left_semi")
 
 
 def _cut_passages(window: int, anchor_words: int, texts: pa.Array) -> list[pa.Array]:
