@@ -27,8 +27,7 @@ class PieceModel(NamedTuple):
 
     @classmethod
     def parse(cls, serialized: bytes) -> "PieceModel":
-        """Read a unigram or BPE model that marks spaces before words and has no special pieces
-        other than the unknown, control and byte pieces."""
+        """Read a unigram or BPE model that marks spaces before words and has no unused pieces."""
         model = _fields(serialized)
         trainer, normalizer = (_fields(b"".join(model[part])) for part in (TRAINER, NORMALIZER))
         entries = [_fields(entry) for entry in model[PIECES]]
@@ -36,8 +35,8 @@ class PieceModel(NamedTuple):
         model_kind = _last(trainer[MODEL_KIND], UNIGRAM)
         if model_kind not in (UNIGRAM, BPE) or _last(trainer[SPACE_AS_SUFFIX], False):
             raise ValueError("Only unigram and BPE models with leading spaces are supported.")
-        if {USER_DEFINED, UNUSED} & set(kinds):
-            raise ValueError("Models with user-defined or unused pieces are not supported.")
+        if UNUSED in kinds:
+            raise ValueError("Models with unused pieces are not supported.")
         return cls(
             [entry[PIECE_TEXT][-1].decode() for entry in entries],
             [struct.unpack("<f", _last(entry[PIECE_SCORE], bytes(4)))[0] for entry in entries],

@@ -2,6 +2,7 @@
 library gives. That library only normalizes the text here; ``viterbi`` finds the pieces."""
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from gleanery.llm.documents import per_text, whole_text, with_fields
-from gleanery.llm.piece_model import BYTE, CONTROL, SPACE_MARK, UNKNOWN, PieceModel
+from gleanery.llm.piece_model import BYTE, CONTROL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 from gleanery.llm.viterbi import NO_PIECE, Segmenter
 from gleanery.llm.words import (
     SLICE_BYTES,
@@ -84,6 +85,9 @@ class Encoder:
         self._byte_ids = np.array([own for _, own in sorted(model.ids_of_kind(BYTE).items())])
         self._unknown_id = model.kinds.index(UNKNOWN)
         self._serialized, self._normalizer = model.serialized, None
+        # BPE sets user-defined pieces apart before it merges, from the left and the longest first.
+        fixed = sorted(model.ids_of_kind(USER_DEFINED), key=len, reverse=True)
+        self._fixed_pieces = "|".join(map(re.escape, fixed)) if model.is_bpe else ""
 
     def __call__(self, texts: pa.Array) -> list:
         words, n_words = self._split(self._normalize(texts))
@@ -107,6 +111,11 @@ class Encoder:
         points, lengths = code_points(texts)
         is_start, text_starts = self._segmenter.word_starts(points), offsets_of(lengths)
         is_start[text_starts[:-1][lengths > 0]] = True
+        for text, origin in zip(texts.to_pylist() if self._fixed_pieces else (), text_starts):
+            for found in re.finditer(self._fixed_pieces, text):
+                flags = is_start[origin + found.start() : origin + found.end() + 1]
+                flags[:] = True
+                flags[1 : len(found[0])] = False
         starts = np.flatnonzero(is_start)
         data = texts.buffers()[2]
         # Every byte of UTF-8 but those of the form 10xxxxxx begins a character.

@@ -10,14 +10,23 @@ from itertools import pairwise
 
 import numpy as np
 
-from gleanery.llm.piece_model import NORMAL, PieceModel
-from gleanery.llm.words import GOLDEN_GAMMA, offsets_of, slices_by_size
+from gleanery.llm.piece_model import NORMAL, USER_DEFINED, PieceModel
+from gleanery.llm.words import GOLDEN_GAMMA, offsets_of, ranges, slices_by_size
 
 NO_PIECE = -1
+# A path has a piece's id at its last character, and this mark at the others.
+INSIDE = -2
 # The lattice of one search has a row for each of about this many characters.
 LATTICE_CHARS = 2**18
+# The windows of a very long word. Most piece lengths divide the stride, so that in a run of one
+# character the windows stay in step.
+WINDOW_STRIDE = 840
+WINDOW_OVERLAP = 120
+MAX_WINDOWS = LATTICE_CHARS // (WINDOW_STRIDE + WINDOW_OVERLAP)
 VERDICT_CACHE_BITS = 20
 CODE_POINT_BITS = 21
+# What a unigram model scores a user-defined piece for each byte after its first.
+USER_BONUS_PER_BYTE = 0.1
 
 
 def _extend(hashes: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -124,14 +133,16 @@ class Segmenter:
             for piece, own in model.ids_of_kind(NORMAL).items()
             if self._rule is None or self._rule.is_reachable[own]
         }
+        # The last score is that of a character without a piece, which SentencePiece sets so low.
+        scores = [*model.scores, min(model.scores[own] for own in usable.values()) - 10]
+        for piece, own in model.ids_of_kind(USER_DEFINED).items():
+            usable[piece], scores[own] = own, USER_BONUS_PER_BYTE * (len(piece.encode()) - 1)
+        self._scores = np.array(scores, np.float32) * (not model.is_bpe)
         self._longest = max(map(len, usable))
         self._index_prefixes(usable)
         inside = {(ord(a), ord(b)) for piece in usable for a, b in pairwise(piece)}
         firsts, seconds = np.array(list(inside), np.uint64).reshape(-1, 2).T
         self._inner_pairs = SortedKeys(np.sort(self._character_pairs(firsts, seconds)))
-        # The last score is that of a character without a piece, which SentencePiece sets so low.
-        scores = [*model.scores, min(model.scores[own] for own in usable.values()) - 10]
-        self._scores = np.array(scores, np.float32) * (not model.is_bpe)
 
     def _index_prefixes(self, ids: dict[str, int]) -> None:
         """Key every beginning of a piece; a substring then grows only while it may become one."""
@@ -156,15 +167,45 @@ class Segmenter:
 
     def segment(self, points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For words end to end: at which character each piece ends, and its id or ``NO_PIECE``."""
-        is_end, ids = np.zeros(len(points), bool), np.zeros(len(points), np.int32)
-        starts = offsets_of(lengths)[:-1]
+        path, starts = np.empty(len(points), np.int32), offsets_of(lengths)[:-1]
+        is_long = (lengths > 4 * WINDOW_STRIDE) & (self._rule is not None)
+        self._search(points, starts[~is_long], lengths[~is_long], path)
+        for start, end in zip(starts[is_long], (starts + lengths)[is_long]):
+            self._search_by_windows(points[start:end], path[start:end])
+        ends = np.flatnonzero(path != INSIDE)
+        return ends, path[ends]
+
+    def _search(
+        self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, path: np.ndarray
+    ) -> None:
+        """Fill in the best ``path`` through each of some words among the ``points``."""
         for length in np.unique(lengths).tolist():
             equal = starts[lengths == length]
             for some in slices_by_size(np.full(len(equal), length), LATTICE_CHARS):
                 places = np.arange(length)[:, None] + equal[some]
-                ids[places], backpointers = self._advance(self._lattice(points[places]))
-                is_end[places] = _trace_back(backpointers)
-        return np.flatnonzero(is_end), ids[is_end]
+                ids, backpointers = self._advance(self._lattice(points[places]))
+                path[places] = np.where(_trace_back(backpointers), ids, INSIDE)
+
+    def _search_by_windows(self, word: np.ndarray, path: np.ndarray) -> None:
+        """Fill in the BPE ``path`` of a long word, whose overlapping windows advance together.
+
+        Two paths that are joined at a piece they share have no forbidden neighbors either, so the
+        result is exact. After a window that shares none, the windows begin anew at a piece's end.
+        """
+        start, reached, n_windows = 0, 0, 1
+        while reached < len(word):
+            limit = min(start + n_windows * WINDOW_STRIDE, len(word) - WINDOW_OVERLAP)
+            starts = np.arange(start, limit, WINDOW_STRIDE)
+            lengths = np.minimum(WINDOW_STRIDE + WINDOW_OVERLAP, len(word) - starts)
+            found, offsets = np.empty(lengths.sum(), np.int32), offsets_of(lengths)
+            self._search(word[ranges(starts, lengths)], offsets[:-1], lengths, found)
+            before, reached = reached, _join(path, reached, starts, np.split(found, offsets[1:-1]))
+            if reached <= before:
+                return self._search(word, np.array([0]), np.array([len(word)]), path)
+            n_windows = min(((reached - before) // WINDOW_STRIDE + 2) ** 2, MAX_WINDOWS)
+            start = reached - WINDOW_OVERLAP
+            while start and path[start - 1] == INSIDE:
+                start -= 1
 
     def _lattice(self, words: np.ndarray) -> np.ndarray:
         """For words as columns: ``[end, n - 1, word]`` is the piece of ``n`` characters."""
@@ -204,6 +245,19 @@ class Segmenter:
         return last[1:], backpointers
 
 
+def _join(path: np.ndarray, reached: int, starts: np.ndarray, windows: list[np.ndarray]) -> int:
+    """Extend a path by those of windows while each shares a piece with it; give its new length."""
+    for start, own in zip(starts.tolist(), windows):
+        overlap = path[start:reached][: len(own)]
+        is_shared = (overlap == own[: len(overlap)]) & (overlap > NO_PIECE)
+        if start and not is_shared.any():
+            break
+        seam = is_shared.argmax() if start else 0
+        reached = start + len(own)
+        path[start + seam : reached] = own[seam:]
+    return reached
+
+
 def _trace_back(backpointers: np.ndarray) -> np.ndarray:
     """Flags for the characters at which a piece of each word's best path ends."""
     length, n_words = backpointers.shape
