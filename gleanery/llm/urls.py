@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Query parameters that say where a click came from, not what is asked for.
 TRACKING_PARAMETERS = ("utm_[a-z]+", "fbclid", "gclid", "msclkid")
+# Characters that mean the same with and without an escape (RFC 3986, section 2.3).
+UNRESERVED = "[A-Za-z0-9._~-]"
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -35,12 +37,38 @@ def canonical_url(url: Column) -> Column:
 
     The scheme, credentials, ``www.``, the host's final dot, ports 80 and 443, the fragment and
     tracking parameters go. The host is in lower case, the path is at least ``/``, and the remaining
-    parameters are sorted.
+    parameters are sorted. Needless escapes are undone, the others are in upper case, and the path's
+    ``.`` and ``..`` are resolved.
     """
+    url = F.when(url.contains("%"), _with_normal_escapes(url)).otherwise(url)
     host = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|\.?(:80|:443|:)?\z", "")
     path = F.regexp_replace(url_path(url), r"\A\z", "/")
+    path = F.when(url.contains("/."), _without_dot_segments(path)).otherwise(path)
     parameters = F.split(_part(url, r"://[^?#]*\??([^#]*)"), "&")
     unwanted = rf"(?i)\A(({'|'.join(TRACKING_PARAMETERS)})(=|\z)|\z)"
     query = F.array_join(F.sort_array(F.filter(parameters, lambda p: ~p.rlike(unwanted))), "&")
     whole = F.concat(host, path, F.regexp_replace(query, r"\A(?!\z)", "?"))
     return F.when(_part(url, "://([^/?#]?)") != "", whole)
+
+
+def _with_normal_escapes(url: Column) -> Column:
+    def normal(part: Column) -> Column:
+        digits = F.upper(F.substring(part, 2, 2))
+        character = F.char(F.conv(digits, 16, 10).cast("int"))
+        escape = F.concat(F.lit("%"), digits)
+        start = F.when(character.rlike(UNRESERVED), character).otherwise(escape)
+        respelt = F.concat(start, F.substr(part, F.lit(4)))
+        return F.when(part.rlike(r"\A%\p{XDigit}{2}"), respelt).otherwise(part)
+
+    return F.array_join(F.transform(F.split(url, "(?=%)"), normal), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
+        child = F.concat(so_far, segment)
+        return F.when(segment == "/.", so_far).when(segment == "/..", parent).otherwise(child)
+
+    # A path that ends in dots names a folder.
+    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "(?=/)")
+    return F.aggregate(segments, F.lit(""), follow)

@@ -1,6 +1,8 @@
 """URL parts, rules and the Bloom-filtered list. All URLs are made up for the tests."""
 
 import re
+from itertools import product
+from urllib.parse import urljoin
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ def test_parts_and_canonical_forms(spark):
         "https://a.test:8080?z=1&&UTM_source=x&b=2#c": ("a.test:8080", "", "a.test:8080/?b=2&z=1"),
         "http://a.test/?gclid=1": ("a.test", "/", "a.test/"),
         "http://a.test/?why?": ("a.test", "/", "a.test/?why?"),
+        "http://%41.test/%7e%2f?%62=%c3%a9": ("%41.test", "/%7e%2f", "a.test/~%2F?b=%C3%A9"),
+        "http://a.test/%%zz%2541%4": ("a.test", "/%%zz%2541%4", "a.test/%%zz%2541%4"),
+        "http://a.test/a//%2E%2e/b?c/../d": ("a.test", "/a//%2E%2e/b", "a.test/a/b?c/../d"),
         "x/y://a.test/http://b/\n": ("a.test", "/http://b/\n", "a.test/http://b/\n"),
         f"http://a.test{long_path}": ("a.test", long_path, f"a.test{long_path}"),
     }
@@ -43,6 +48,14 @@ def test_parts_and_canonical_forms(spark):
     assert {row[0]: row[1:] for row in rows} == expected
 
 
+def test_dot_segments_are_resolved_as_a_browser_resolves_them(spark):
+    segments = (own for n in range(5) for own in product(["é", ".a", "...", ".", ".."], repeat=n))
+    paths = ["/" + "/".join(own) for own in segments]
+    found = urls(spark, [f"http://a.test{path}" for path in paths])
+    expected = [(path, urljoin("http://a.test", path).removeprefix("http://")) for path in paths]
+    assert_same_rows(found.select(url_path(found.url), canonical_url(found.url)), expected)
+
+
 def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
     expected = [
         ("http://x.test/", "test/", "block"),
