@@ -71,7 +71,8 @@ def remove_repeated_spans(
     def spans_by_text() -> DataFrame:
         anchor_words = math.ceil(window * ANCHOR_SHARE)
         found = _repeated_spans(texts, window, anchor_words, block_codes, max_passages_per_anchor)
-        return found.groupBy("key").agg(F.collect_list(F.struct("start", "end")))
+        # Repeated rows share a key. As a set, their spans are no more than those of one of them.
+        return found.groupBy("key").agg(F.collect_set(F.struct("start", "end")))
 
     by_text = stage_alone(docs.sparkSession, spans_by_text)
     marked = docs.withColumn(key, document_key()).join(by_text.toDF(key, spans), key, "left")
