@@ -1,13 +1,17 @@
 """Components, chain ends and co-occurrence, for graphs with long paths and very large hubs."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import lookup, stage_if_large
 from gleanery.runtime.parallel import shuffle_width
 from gleanery.runtime.scratch import stage
 
 JUMPS_PER_STEP = 3
+# The labels of this many merge steps are chained in one pass over the earliest and largest.
+MERGES_PER_PASS = 4
 # A set's members are paired in tiles of this side, which bounds what one row expands to.
 MEMBERS_PER_TILE = 32
 
@@ -26,11 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stage(_simple_graph(edges.toDF("a", "b")))
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(stage(_choose_leaders(edges, seed=len(merges))))
+        merges.append(stage_if_large(_choose_leaders(edges, seed=len(merges))))
         edges = stage(_simple_graph(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])))
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = stage(_follow(merge, "leader", labels))
+    while len(merges) > 1:
+        last = merges[-MERGES_PER_PASS:]
+        chained = reduce(lambda labels, later: _follow(labels, "leader", later), last)
+        merges[-MERGES_PER_PASS:] = [stage(chained)]
+    (labels,) = merges
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )

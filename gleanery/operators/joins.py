@@ -40,9 +40,7 @@ def lookup(
     is joined by a salted shuffle and ``strategy``. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if estimated_bytes(table) > threshold and needs_shuffle(table):
-        table = stage(table)
+    table, threshold = stage_if_large(table), _broadcast_threshold(table)
     if estimated_bytes(table) <= threshold or (
         threshold > 0 and _measured_bytes(table) <= threshold * MEASURED_SIZE_ALLOWANCE
     ):
@@ -50,6 +48,16 @@ def lookup(
     return salted_join(rows, table, keys, how, strategy)
 
 
+def stage_if_large(table: DataFrame) -> DataFrame:
+    """A table for several lookups: staged, unless it is small or takes just a scan to compute."""
+    is_large = estimated_bytes(table) > _broadcast_threshold(table)
+    return stage(table) if is_large and needs_shuffle(table) else table
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, strategy: Strategy = "merge"
 ) -> DataFrame:
