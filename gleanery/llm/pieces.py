@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from gleanery.llm.documents import per_text, whole_text, with_fields
+from gleanery.llm.documents import per_text, with_fields
 from gleanery.llm.piece_model import BYTE, CONTROL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 from gleanery.llm.viterbi import NO_PIECE, Segmenter
 from gleanery.llm.words import (
@@ -27,6 +27,7 @@ from gleanery.llm.words import (
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # What SentencePiece writes for the unknown piece.
 UNKNOWN_SURFACE = " ⁇ "
+TOKEN_FIELDS = "token_ids array<int>, n_tokens bigint"
 
 
 def load_model(path: str | None = None) -> PieceModel:
@@ -46,7 +47,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     rows stay, repeated ones too, and nothing is shuffled. Added columns replace input columns of
     the same names.
     """
-    return with_fields(docs, per_text(Encoder(model), "token_ids array<int>, n_tokens bigint"))
+    return with_fields(docs, per_text(Encoder(model), TOKEN_FIELDS))
 
 
 def decode_pieces(token_ids: Column | str, model: PieceModel) -> Column:
@@ -71,10 +72,15 @@ def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``encode_pieces``, and ``round_trip``: whether decoding gives the text back.
 
     It doesn't where the model normalizes the text, or where the text holds U+2581, which
-    SentencePiece takes for a space.
+    SentencePiece takes for a space. Both directions share one Python worker per task.
     """
-    is_same = decode_pieces("token_ids", model) == whole_text()
-    return encode_pieces(docs, model).withColumn("round_trip", is_same)
+    encode, decode = Encoder(model), Decoder(model)
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids, n_tokens = encode(texts)
+        return [ids, n_tokens, pc.equal(decode(ids), texts)]
+
+    return with_fields(docs, per_text(there_and_back, f"{TOKEN_FIELDS}, round_trip boolean"))
 
 
 class Encoder:
