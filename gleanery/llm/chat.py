@@ -64,6 +64,8 @@ def expand_replies(
     columns are ignored, and no rows give no rows.
     """
     rows = turns.select(
+        "conv_id",
+        # Inside a struct, a null id joins like any other.
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
@@ -77,17 +79,17 @@ def expand_replies(
     has_long = not long_ones.isEmpty()
 
     short = lookup(rows, long_ones, "conversation", "left_anti") if has_long else rows
-    parts = _gather(short, ["conversation"], order)
+    parts = _gather(short, ["conv_id"], order)
     parts = parts.selectExpr("*", "0L AS part_no", "bigint(size(turns)) AS n_all")
     examples = _closing_parts(parts, keep_unanswered, turns_per_part)
     if has_long:
         long_rows = lookup(rows, long_ones, "conversation").withColumn("one", F.lit(1))
         numbered = running_totals(long_rows, order, {"place": "one"}, ["conversation"])
         numbered = numbered.withColumn("part_no", F.expr(f"(place - 1) div {turns_per_part}"))
-        parts = stage(_gather(numbered, ["conversation", "part_no", "n_all"], ["place", "role"]))
+        parts = stage(_gather(numbered, ["conv_id", "part_no", "n_all"], ["place", "role"]))
         closing = _closing_parts(parts, keep_unanswered, turns_per_part)
         examples = examples.unionByName(closing).unionByName(_earlier_parts(closing, parts))
-    return examples.select("conversation.conv_id", *examples.columns[1:])
+    return examples
 
 
 def _gather(rows: DataFrame, by: list[str], order: list[str]) -> DataFrame:
@@ -109,7 +111,7 @@ def _closing_parts(parts: DataFrame, keep_unanswered: bool, turns_per_part: int)
     targets = parts.select("*", F.posexplode("turns")).where(is_reply | is_whole & keep_unanswered)
     loss_end = F.length("text") - len(TURN_END)
     return targets.withColumn("text", _formatted(F.slice("turns", 1, F.col("pos") + 1))).select(
-        "conversation",
+        "conv_id",
         n_turns.alias("n_turns"),
         is_whole.alias("is_whole"),
         "part_no",
@@ -121,10 +123,11 @@ def _closing_parts(parts: DataFrame, keep_unanswered: bool, turns_per_part: int)
 
 def _earlier_parts(closing: DataFrame, parts: DataFrame) -> DataFrame:
     wanted = closing.where("part_no > 0").selectExpr(
-        "conversation", "n_turns", "is_whole", "explode(sequence(0L, part_no - 1)) AS part_no"
+        "conv_id", "n_turns", "is_whole", "explode(sequence(0L, part_no - 1)) AS part_no"
     )
-    texts = parts.select("conversation", "part_no", _formatted(F.col("turns")).alias("text"))
-    context = lookup(wanted, texts, ["conversation", "part_no"])
+    part = F.struct("conv_id", "part_no").alias("part")
+    texts = parts.select(part, _formatted(F.col("turns")).alias("text"))
+    context = lookup(wanted.select("*", part), texts, "part").drop("part")
     return context.selectExpr("*", "0 AS loss_start", "0 AS loss_end")
 
 
@@ -135,6 +138,7 @@ def read_back(examples: DataFrame) -> DataFrame:
     turns parsed from the whole example. ``loss_chars`` and ``loss_sha256`` cover the unescaped
     trainable text of the ``n_examples`` in order, and ``formatted_chars`` is their total length.
     A digest is sequential, so a conversation streams through one task, but is never held there.
+    Examples that are still partitioned by conversation are not shuffled again.
     """
     lines = F.transform(
         parse_turns(F.col("text")),
