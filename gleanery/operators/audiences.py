@@ -1,17 +1,29 @@
-"""Artists whose audiences overlap most, by the exact Jaccard similarity of their listeners."""
+"""Artists whose audiences overlap most, by the exact Jaccard similarity of their listeners.
 
-from pyspark.sql import DataFrame
+Artists go by a ``code`` that rises with the size of their audience. A pair is counted by the task
+of its rarer artist, which each listener sends one array of their more popular artists. So the
+pairs with a single listener, which are most, are never shuffled, and a hit is sent next to nothing.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.functions.hashing import hash_below
 from gleanery.operators.joins import lookup
-from gleanery.operators.ordering import top_per_group
+from gleanery.operators.ordering import numbered, top_per_group
 from gleanery.operators.ratings import user_artists
 from gleanery.runtime.parallel import shuffle_width
 from gleanery.runtime.scratch import stage
 
-# A user's artists are paired in tiles of about this side, which bounds what one row expands to.
+# A user's list is paired in tiles of this many artists, which spreads a long list over tasks.
 ARTISTS_PER_TILE = 128
+# A task counts about this many pairs, so that their counts fit its memory.
+PAIRS_PER_TASK = 2_000_000
+# A code's remainder tells who was left out of the artist's audience.
+NOBODY, HEAVY_USER, HEAVIEST_USER = range(N_MARKS := 3)
 
 
 def similar_audiences(
@@ -21,56 +33,100 @@ def similar_audiences(
 
     Gives ``artist_id``, ``place``, ``similar_id``, ``n_shared`` and ``similarity``; the smaller id
     wins a tie. Two shared listeners are needed, so each artist's busiest listener can be left out
-    while pairs are counted, and looked up afterwards. A user who has played everything then forms
+    while pairs are counted, and added afterwards. A user who has played everything then forms
     no pairs at all. The cost is the sum of the squares of what is left of the other users' lists.
     """
     pairs = stage(user_artists(ratings))
-    loads = pairs.groupBy("user_id").agg(F.count("*").alias("load"))
-    listens = stage(lookup(pairs, loads, "user_id"))
-    busiest = F.max(F.struct("load", "user_id")).alias("busiest")
-    artists = stage(listens.groupBy("artist_id").agg(F.count("*").alias("size"), busiest))
-    others = lookup(listens, artists, "artist_id").where("user_id != busiest.user_id")
-
-    counted = _count_pairs(others, artists_per_tile)
-    for end in "ab":
-        counted = lookup(counted, artists.toDF(end, f"size_{end}", f"busiest_{end}"), end)
-    # The busier of the two who were left out cannot be a listener of the other artist.
-    asked = counted.selectExpr(
-        "a",
-        "b",
-        "n",
-        "size_a + size_b AS sizes",
-        "least(busiest_a, busiest_b).user_id AS user_id",
-        "if(busiest_a < busiest_b, b, a) AS artist_id",
-    )
-    answered = lookup(asked, pairs.withColumn("more", F.lit(1)), pairs.columns, "left")
-    both_ways = (
-        answered.withColumn("n_shared", F.col("n") + F.zeroifnull("more"))
-        .where("n_shared >= 2")
-        .withColumn("similarity", F.expr("n_shared / (sizes - n_shared)"))
-        .selectExpr("stack(2, a, b, b, a) AS (artist_id, similar_id)", "n_shared", "similarity")
+    artists = _coded_artists(pairs)
+    listens = lookup(pairs, artists.drop("size"), "artist_id")
+    listens = stage(listens.selectExpr("user_id", "code", "user_id <=> left_out AS is_left_out"))
+
+    counted = _count_pairs(listens.where("NOT is_left_out"), artists_per_tile)
+    n_either = _summed_sizes(artists, "a", "b") - F.col("n_shared")
+    by_similarity = Window.partitionBy("code").orderBy(F.desc("similarity"))
+    # Ties are all kept until the ids are back to decide them.
+    leading = (
+        _with_left_out(counted, artists, listens)
+        .withColumn("similarity", F.col("n_shared") / n_either)
+        .selectExpr("stack(2, a, b, b, a) AS (code, other)", "n_shared", "similarity")
+        .withColumn("place", F.rank().over(by_similarity))
+        .where(F.col("place") <= n)
     )
-    best = top_per_group(both_ways, ["artist_id"], [F.desc("similarity"), "similar_id"], n)
+    ids = artists.select("code", "artist_id")
+    named = lookup(lookup(leading, ids, "code"), ids.toDF("other", "similar_id"), "other")
+    best = top_per_group(named, ["artist_id"], [F.desc("similarity"), "similar_id"], n)
     return best.select("artist_id", "place", "similar_id", "n_shared", "similarity")
 
 
-def _count_pairs(listens: DataFrame, tile: int) -> DataFrame:
-    """For artists ``a < b``: ``n``, the number of users who have both among ``listens``."""
-    chunks = stage(
-        listens.withColumn("parts", F.ceil(F.col("load") / tile))
-        .groupBy("user_id", "parts", hash_below(F.col("parts"), "artist_id").alias("own"))
-        .agg(F.collect_list("artist_id").alias("ids"))
+def _coded_artists(pairs: DataFrame) -> DataFrame:
+    """The ``code``, ``size`` and ``left_out`` listener of each artist with two listeners or more.
+
+    The busiest listener is left out only if heavy: if their list, squared, exceeds the whole input.
+    """
+    loads = pairs.groupBy("user_id").agg(F.count("*").alias("load"))
+    heavy = stage(loads.where(F.col("load") > math.isqrt(pairs.count())))
+    busiest = F.max(F.when(F.isnotnull("load"), F.struct("load", "user_id")))["user_id"]
+    (heaviest,) = heavy.agg(busiest).first()
+    audiences = (
+        lookup(pairs, heavy, "user_id", "left")
+        .groupBy("artist_id")
+        .agg(F.count("*").alias("size"), busiest.alias("left_out"))
     )
-    rows = chunks.selectExpr("user_id", "own AS i", "explode(sequence(own, parts - 1)) AS j", "ids")
-    columns = chunks.selectExpr("user_id", "explode(sequence(0L, own)) AS i", "own AS j", "ids")
-    columns = columns.withColumnRenamed("ids", "more")
-    key, width = ["user_id", "i", "j"], shuffle_width(listens.sparkSession)
+    artists, n_artists = numbered(audiences.where("size >= 2"), ["size", "artist_id"], "code")
+    mark = F.when(F.isnull("left_out"), NOBODY).when(F.col("left_out") == heaviest, HEAVIEST_USER)
+    code = F.col("code") * N_MARKS + mark.otherwise(HEAVY_USER)
+    return artists.withColumn("code", code.cast("int" if n_artists * N_MARKS < 2**31 else "bigint"))
+
+
+def _count_pairs(listens: DataFrame, tile: int) -> DataFrame:
+    """For codes ``a < b``: ``n``, the number of users who have both among ``listens``."""
+    lists = listens.groupBy("user_id").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    lists = stage(lists.selectExpr("codes", "size(codes) AS length").where("length >= 2"))
+    n_pairs = lists.agg(F.expr("sum(bigint(length) * (length - 1) div 2)")).first()[0] or 0
+    width = shuffle_width(listens.sparkSession)
     return (
-        rows.repartition(width, *key)
-        .join(columns.repartition(width, *key).hint("merge"), key)
-        .selectExpr("i != j AS is_apart", "explode(ids) AS x", "more")
-        .selectExpr("is_apart", "x", "explode(more) AS y")
-        .where("is_apart OR x < y")
-        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        lists.withColumn("start", F.expr(f"explode(sequence(1, length - 1, {tile}))"))
+        .selectExpr("slice(codes, start, length) AS codes")
+        .repartition(width)
+        .selectExpr("codes", f"posexplode(slice(codes, 1, least({tile}, size(codes) - 1)))")
+        .selectExpr("col AS a", "slice(codes, pos + 2, size(codes)) AS later")
+        .repartition(max(width, math.ceil(n_pairs / PAIRS_PER_TASK)), "a")
+        .selectExpr("a", "explode_outer(later) AS b")
+        .groupBy("a", "b")
         .agg(F.count("*").alias("n"))
     )
+
+
+def _with_left_out(counted: DataFrame, artists: DataFrame, listens: DataFrame) -> DataFrame:
+    """The pairs with ``n_shared`` of at least 2, once the left-out listeners count again.
+
+    Of two different ones, the busier cannot be a listener of the other artist, so a pair gains one
+    listener at most. The marks settle it, unless a lesser heavy user has to be looked up.
+    """
+    mark = F.least(F.col("a") % N_MARKS, F.col("b") % N_MARKS)
+    marked = counted.withColumn("n", F.col("n") + (mark == HEAVIEST_USER).cast("int"))
+    marked = stage(marked.where((F.col("n") >= 2) | (mark == HEAVY_USER)))
+    shared, asked = marked.where(mark != HEAVY_USER), marked.where(mark == HEAVY_USER)
+    if not artists.where(F.col("code") % N_MARKS == HEAVY_USER).isEmpty():
+        for end, other in ("ab", "ba"):
+            left_out = artists.selectExpr(f"code AS {end}", "left_out AS user_id")
+            heard = listens.selectExpr("user_id", f"code AS {other}", f"1 AS from_{end}")
+            asked = lookup(lookup(asked, left_out, end), heard, ["user_id", other], "left")
+            asked = asked.drop("user_id")
+        shared = shared.union(asked.selectExpr("a", "b", "n + coalesce(from_a, from_b, 0)"))
+    return shared.where("n >= 2").withColumnRenamed("n", "n_shared")
+
+
+def _summed_sizes(artists: DataFrame, *codes: str) -> Column:
+    """The sum of some artists' audience sizes, read from their codes without a join.
+
+    Listens that number n make fewer than the square root of 2n different sizes.
+    """
+    runs = artists.groupBy("size").agg(F.min("code")).collect()
+    sizes, starts = np.array(sorted(runs), np.int64).reshape(-1, 2).T.copy()
+
+    def add(*columns: pa.Array) -> pa.Array:
+        found = (np.searchsorted(starts, column.to_numpy(), "right") - 1 for column in columns)
+        return pa.array(sum(sizes[run] for run in found))
+
+    return F.arrow_udf(add, "bigint")(*codes)
