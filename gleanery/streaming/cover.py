@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.operators.trees import Tree, fit_tree, predict
+from gleanery.operators.trees import fit_tree, load_tree, predict
 from gleanery.plans.cover import ONE_HOT, labelled_plots
 from gleanery.plans.cover_models import TUNED_TREE
 from gleanery.runtime.scratch import scratch_path
@@ -33,7 +33,7 @@ def run_cover_prediction_stream(
 
     job = StreamJob(spark, output_path, schedule)
     job.prepare(save_model)
-    tree = Tree.load(job.store.attachment(MODEL))
+    tree = load_tree(spark, job.store.attachment(MODEL))
 
     def classify(lines: DataFrame, commit: Commit) -> None:
         plots = admit_batch(lines, layouts.COVER, commit)
